@@ -20,12 +20,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabulon.functions.missing import present
+from tabulon.functions.missing import clean, present
+from tabulon.operators import aggregates, distributions, features, joins, profile, relational, sparse, stats
 from tabulon.operators.aggregates import first_by_order, group_max
-from tabulon.operators.joins import join_lookups
 from tabulon.operators.relational import filter_required_cutoff
-from tabulon.session import shared_path
+from tabulon.session import fresh_shared_path, shared_path
+from tabulon.sources.csv import read_csv, write_csv
 from tabulon.sources.extract import cached_extract, input_digest
+from tabulon.sources.jdbc import quote_identifier, read_jdbc_query
 from tabulon.sources.schemas import HOUSING_TABLES, LOOKUPS, PREDICTIONS, PROPERTIES
 from tabulon.sources.tables import read_table, read_tables, table_path
 
@@ -73,7 +75,7 @@ def latest_enriched(tables: dict[str, DataFrame], cutoff: str = CUTOFF) -> DataF
     best = best_group_per_parcel(transaction_groups(tables["predictions"]), cutoff)
     records = newest_record_per_parcel(located_properties(tables["properties"]))
     joined = records.join(best, "parcelid", "inner").select(*PROPERTIES.fieldNames(), "logerror", "transactiondate")
-    return join_lookups(joined, lookup_specs(tables))
+    return joins.join_lookups(joined, lookup_specs(tables))
 
 
 def housing_query(tables: dict[str, DataFrame], cutoff: str = CUTOFF) -> DataFrame:
@@ -85,7 +87,7 @@ def housing_query(tables: dict[str, DataFrame], cutoff: str = CUTOFF) -> DataFra
     groups = filter_required_cutoff(transaction_groups(tables["predictions"]), [], "transactiondate", cutoff)
     joined = located_properties(tables["properties"]).join(groups, "parcelid", "inner")
     joined = joined.select(*PROPERTIES.fieldNames(), "logerror", "transactiondate")
-    return join_lookups(joined, lookup_specs(tables))
+    return joins.join_lookups(joined, lookup_specs(tables))
 
 
 def extract_path(spark: SparkSession, data_dir: str) -> str:
@@ -124,3 +126,258 @@ def properties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "predictions")
+
+
+# ---------------------------------------------------------------------------
+# Jobs over the raw property records and transactions.
+
+
+def join_aggregated_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Property records inner-joined to transactions aggregated per (parcel, logerror), no filters."""
+    t = read_tables(spark, data_dir, "properties", "predictions")
+    return joins.join_aggregated_facts(t["properties"], transaction_groups(t["predictions"]), "parcelid")
+
+
+def join_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every property record with the seven code descriptions."""
+    t = read_tables(spark, data_dir, "properties", *[name for name, _, _ in LOOKUPS])
+    return joins.join_lookups(t["properties"], lookup_specs(t))
+
+
+def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Property records projected to a feature subset."""
+    cols = ["id", "parcelid", "bedroomcnt", "bathroomcnt", "calculatedfinishedsquarefeet", "taxvaluedollarcnt"]
+    return relational.select_columns(properties(spark, data_dir), cols)
+
+
+# Columns the housing preparation drops: derived, mostly empty or replaced by features.
+PREP_DROP = ["censustractandblock", "finishedsquarefeet12", "buildingqualitytypeid", "heatingorsystemtypeid", "propertyzoningdesc", "unitcnt"]
+
+
+def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Property records without the preparation's drop list (an unknown name fails)."""
+    return relational.drop_columns(properties(spark, data_dir), PREP_DROP)
+
+
+def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.table_shape(properties(spark, data_dir))
+
+
+def column_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.column_info(properties(spark, data_dir))
+
+
+def missing_per_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.missing_per_column(properties(spark, data_dir))
+
+
+def missing_per_row(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.missing_per_row(properties(spark, data_dir))
+
+
+def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land-use code frequencies, most frequent first."""
+    return profile.value_counts(properties(spark, data_dir), "propertylandusetypeid")
+
+
+def approx_unique_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.approx_unique_counts(properties(spark, data_dir))
+
+
+def drop_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sparse.drop_sparse_columns(properties(spark, data_dir), 0.5)
+
+
+def drop_sparse_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sparse.drop_sparse_rows(properties(spark, data_dir), 0.7)
+
+
+def handle_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sparse.handle_missing_values(properties(spark, data_dir), 0.5, 0.5)
+
+
+# Land-use codes of single-unit homes.
+SINGLE_UNIT_CODES = (261, 262, 263, 264, 265, 266, 268, 273, 275, 276, 279)
+
+
+def filter_in_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    return relational.filter_in_list(properties(spark, data_dir), "propertylandusetypeid", SINGLE_UNIT_CODES)
+
+
+def filter_null_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
+    return relational.filter_null_tolerant(properties(spark, data_dir))
+
+
+def single_units(df: DataFrame) -> DataFrame:
+    """Single-unit land use, bedrooms and bathrooms, at most one unit (or unknown), over 400 square feet."""
+    return relational.filter_null_tolerant(relational.filter_in_list(df, "propertylandusetypeid", SINGLE_UNIT_CODES))
+
+
+def single_unit_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    return single_units(housing_extract(spark, data_dir))
+
+
+def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Property records by tax value, highest first, missing last, with their position."""
+    df = properties(spark, data_dir).select("id", "parcelid", "taxvaluedollarcnt")
+    return relational.sort_rows(df, "taxvaluedollarcnt", ascending=False, tiebreak="id")
+
+
+def head(spark: SparkSession, data_dir: str) -> DataFrame:
+    df = properties(spark, data_dir)
+    return relational.head(df, [F.col("id").asc()], 5).withColumn("position", F.col("position").cast("int"))
+
+
+def head_transposed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return relational.head_transposed(properties(spark, data_dir), [F.col("id").asc()], 5)
+
+
+def cut_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    df = properties(spark, data_dir).select("id", "bedroomcnt")
+    return features.cut_bins(df, "bedroomcnt", features.ROOM_EDGES, features.BEDROOM_LABELS, "bedroom_bins")
+
+
+def derive_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    df = properties(spark, data_dir).select("id", "bedroomcnt", "bathroomcnt")
+    return features.derive_sum(df, "bedroomcnt", "bathroomcnt", "total_rooms")
+
+
+def cast_to_int(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zip codes of the records that have one, truncated to whole numbers."""
+    df = properties(spark, data_dir).select("id", "regionidzip")
+    return features.cast_to_int(df.where(present(df, "regionidzip")), "regionidzip")
+
+
+def attach_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per parcel: property-record count and transaction count side by side (parcels of either table)."""
+    t = read_tables(spark, data_dir, "properties", "predictions")
+    records = aggregates.key_counts(t["properties"], "parcelid", "n_records")
+    trans = aggregates.key_counts(t["predictions"], "parcelid", "n_transactions")
+    return joins.attach_columns(records, trans, "parcelid")
+
+
+def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the property records as a headed CSV folder and read them back with their schema."""
+    target = fresh_shared_path(spark, "csv-properties")
+    write_csv(properties(spark, data_dir), target)
+    return read_csv(spark, target, PROPERTIES)
+
+
+# ---------------------------------------------------------------------------
+# Jobs over the one-row-per-parcel extract.
+
+
+def with_county(df: DataFrame) -> DataFrame:
+    return features.county_code_bin(df)
+
+
+HISTOGRAM_BINS = {"bedroomcnt": 10, "calculatedfinishedsquarefeet": 100, "logerror": 100, "taxvaluedollarcnt": 100}
+
+
+def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distributions.histogram(housing_extract(spark, data_dir), HISTOGRAM_BINS)
+
+
+def boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot numbers of logerror per county."""
+    return distributions.boxplot_stats(with_county(housing_extract(spark, data_dir)), "logerror", "county_code_bin")
+
+
+def scatter_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finished area against logerror by county on a 50 x 50 grid."""
+    df = with_county(housing_extract(spark, data_dir))
+    return distributions.scatter_density(df, "calculatedfinishedsquarefeet", "logerror", "county_code_bin", 50)
+
+
+def _zip(df: DataFrame) -> DataFrame:
+    """Rows with a zip code, the code truncated to a whole number."""
+    return features.cast_to_int(df.where(present(df, "regionidzip")), "regionidzip")
+
+
+def group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean logerror per zip code."""
+    return aggregates.group_mean(_zip(housing_extract(spark, data_dir)), "regionidzip", "logerror", "mean_logerror")
+
+
+def pearson_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.pearson_test(housing_extract(spark, data_dir), "calculatedfinishedsquarefeet", "logerror")
+
+
+def county_pearson(spark: SparkSession, data_dir: str) -> DataFrame:
+    df = housing_extract(spark, data_dir)
+    df = df.withColumn("fips", clean(df, "fips"))
+    return stats.pearson_test(df, "calculatedfinishedsquarefeet", "logerror", by=["fips"])
+
+
+def zip_logerror_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zip, a one-sample t test of its logerror against the overall mean."""
+    df = housing_extract(spark, data_dir)
+    zip_code = F.when(present(df, "regionidzip"), F.col("regionidzip").cast("long"))
+    return stats.group_ttest(df, "logerror", zip_code, "regionidzip")
+
+
+def county_logerror_anova(spark: SparkSession, data_dir: str) -> DataFrame:
+    df = housing_extract(spark, data_dir)
+    return stats.one_way_anova(df.withColumn("fips", clean(df, "fips")), "logerror", "fips")
+
+
+def logerror_age_partial_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    df = housing_extract(spark, data_dir)
+    return stats.partial_correlation(df, "logerror", "yearbuilt", "calculatedfinishedsquarefeet")
+
+
+def housing_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile the extract, keep single-unit homes, drop sparse columns then rows, profile again.
+
+    The profiles of the raw extract and the cleaned rows are saved as report
+    tables; the cleaned rows are saved as a table and re-read. Returns the
+    missing-value profile per column of the cleaned rows.
+    """
+    raw = housing_extract(spark, data_dir)
+    folder = shared_path(spark, "reports", f"housing-cleaning-{input_digest(data_dir, EXTRACT_VERSION)}")
+    save_reports(
+        folder,
+        {
+            "raw_summary_info": profile.summary_info(raw),
+            "raw_missing_per_column": profile.missing_per_column(raw),
+            "raw_missing_per_row": profile.missing_per_row(raw),
+        },
+    )
+    cleaned = sparse.handle_missing_values(single_units(raw), 0.5, 0.5)
+    cleaned.write.mode("overwrite").parquet(f"{folder}/cleaned")
+    kept = spark.read.parquet(f"{folder}/cleaned")
+    save_reports(folder, {"cleaned_missing_per_row": profile.missing_per_row(kept)})
+    return profile.missing_per_column(kept)
+
+
+def save_reports(folder: str, tables: dict[str, DataFrame]) -> None:
+    """Save small report tables side by side under ``folder``."""
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{folder}/{name}")
+
+
+def housing_database_query(cutoff: str = CUTOFF) -> str:
+    """The nine-table housing query in standard SQL, for a database holding the raw tables.
+
+    Column names are delimited (case-preserving), as Spark's JDBC writer creates them.
+    """
+    q = quote_identifier
+    props = ", ".join(f"p.{q(c)}" for c in PROPERTIES.fieldNames())
+    descs = ", ".join(f"l{i}.{q(desc)}" for i, (_, _, desc) in enumerate(LOOKUPS))
+    lookups = "\n".join(
+        f"LEFT JOIN {table} l{i} ON l{i}.{q(key)} = p.{q(key)}" for i, (table, key, _) in enumerate(LOOKUPS)
+    )
+    return (
+        f"SELECT {props}, g.{q('logerror')}, g.{q('transactiondate')}, {descs}\n"
+        f"FROM properties p\n"
+        f"JOIN (SELECT {q('parcelid')}, {q('logerror')}, MAX({q('transactiondate')}) AS {q('transactiondate')}\n"
+        f"      FROM predictions GROUP BY {q('parcelid')}, {q('logerror')}) g ON g.{q('parcelid')} = p.{q('parcelid')}\n"
+        f"{lookups}\n"
+        f"WHERE p.{q('latitude')} IS NOT NULL AND p.{q('longitude')} IS NOT NULL\n"
+        f"  AND g.{q('transactiondate')} <= DATE('{cutoff}')"
+    )
+
+
+def read_housing_query(spark: SparkSession, url: str, properties: dict[str, str] | None = None, partitions: int = 4) -> DataFrame:
+    """Run the housing query inside the database at ``url``; read the result in parallel ranges of ``id``."""
+    return read_jdbc_query(spark, url, housing_database_query(), "id", partitions, properties)
