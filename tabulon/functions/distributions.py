@@ -12,10 +12,12 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabulon.session import ship_package
+
 _TINY = 1e-300
 _EPS = 1e-15
 _lgamma = np.frompyfunc(math.lgamma, 1, 1)
@@ -109,11 +111,19 @@ def _f_p_udf(f: pd.Series, d1: pd.Series, d2: pd.Series) -> pd.Series:
     )
 
 
+def _ship() -> None:
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        ship_package(spark)
+
+
 def t_test_p(t: Column, dof: Column) -> Column:
     """Two-sided p-value of ``t`` with ``dof`` degrees of freedom (NULL when either is NULL)."""
+    _ship()
     return F.when(t.isNotNull() & dof.isNotNull(), _t_p_udf(t.cast("double"), dof.cast("double")))
 
 
 def f_test_p(f: Column, d1: Column, d2: Column) -> Column:
     """Upper-tail p-value of ``f`` with ``(d1, d2)`` degrees of freedom (NULL when any is NULL)."""
+    _ship()
     return F.when(f.isNotNull() & d1.isNotNull() & d2.isNotNull(), _f_p_udf(f.cast("double"), d1.cast("double"), d2.cast("double")))

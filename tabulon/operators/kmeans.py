@@ -42,9 +42,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabulon.functions.missing import clean, present
+from tabulon.session import ship_package
 
 MAX_ITER = 300
 N_INIT = 10
+# Unconverged starts this much worse than a converged one stop iterating.
+PRUNE_RATIO = 1.05
 
 
 @dataclass
@@ -116,97 +119,201 @@ def complete_points(df: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
+def feature_points(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Feature values as doubles ``_x0..`` (missing as NULL) of rows with at least one feature present."""
+    any_present = F.lit(False)
+    for f in features:
+        any_present = any_present | present(df, f)
+    return df.where(any_present).select(*[clean(df, f).cast("double").alias(f"_x{i}") for i, f in enumerate(features)])
+
+
 @dataclass
-class _Run:
+class FitSpec:
+    """One model to fit: ``k`` clusters over ``features``, optionally in an affine space ``(x - offset) / scale``."""
+
     key: Hashable
     k: int
+    features: list[str]
+    offset: list[float] | None = None
+    scale: list[float] | None = None
+
+
+@dataclass
+class _Run:
+    spec: FitSpec
+    cols: list[int]
     seed: int
     centres: list[list[float]] = field(default_factory=list)
+    pending: list[list[float]] | None = None
     prev: list[list[float]] | None = None
     counts: list[int] = field(default_factory=list)
     inertia: float = float("nan")
     iterations: int = 0
     converged: bool = False
     failed: bool = False
+    pruned: bool = False
     keep_order: bool = False
 
+    @property
+    def k(self) -> int:
+        return self.spec.k
+
 
 def _partition_pass(points: DataFrame, d: int, step, schema: str) -> DataFrame:
     """Run ``step`` over each partition's points (numpy) and merge the small per-partition rows in Spark."""
 
+    ship_package(points.sparkSession)
+
     def per_partition(batches):
-        xs = [b.to_numpy(dtype="float64") for b in batches]
+        xs = [b.to_numpy(dtype="float64", na_value=np.nan) for b in batches]
         x = np.concatenate(xs) if xs else np.empty((0, d))
         yield step(x)
 
     return points.mapInPandas(per_partition, schema)
 
 
+def _space(x: np.ndarray, run: _Run) -> np.ndarray:
+    """The run's complete points in its own feature space."""
+    sub = x[:, run.cols]
+    sub = sub[np.isfinite(sub).all(axis=1)]
+    if run.spec.offset is not None:
+        sub = (sub - np.asarray(run.spec.offset)) / np.asarray(run.spec.scale)
+    return sub
+
+
+def _draw(x: np.ndarray, weights: np.ndarray | None, seed: int, slot: int, trial: int):
+    """Index of the point winning the exponential race (weights = squared distances), or None."""
+    u = _uniform_np(x, seed, slot, trial)
+    if weights is None:
+        key = u
+    else:
+        with np.errstate(divide="ignore"):
+            key = np.where(weights > 0, -np.log(u) / np.where(weights > 0, weights, 1.0), np.inf)
+    i = int(np.argmin(key))
+    return (i, float(key[i])) if np.isfinite(key[i]) else None
+
+
+def _row(d: int, *head, coords=()) -> tuple:
+    coords = [float(v) for v in coords]
+    return (*head, *coords, *([None] * (d - len(coords))))
+
+
+def _merge(points: DataFrame, d: int, step, keys: list[str], extra: str) -> list:
+    """One pass: per-partition candidate rows, merged per ``keys`` (smallest key wins, potentials summed)."""
+    cols = [f"x{i}" for i in range(d)]
+    schema = ", ".join(f"{k} int" for k in keys) + f", {extra}, " + ", ".join(f"{c} double" for c in cols)
+    aggs = [F.min_by(F.array(*[F.col(c) for c in cols]), F.col("key")).alias("x")]
+    if "pot" in extra:
+        aggs.append(F.sum("pot").alias("pot"))
+    return _partition_pass(points, d, step, schema).groupBy(*keys).agg(*aggs).collect()
+
+
 def _seed(points: DataFrame, d: int, runs: list[_Run], trials_of) -> None:
-    """Greedy k-means++ seeding of every run: per round one pass draws candidates, one scores them."""
-    xcols = ", ".join(f"x{i} double" for i in range(d))
-    for r in range(max(run.k for run in runs)):
-        todo = [run for run in runs if run.k > r and not run.failed]
-        if not todo:
+    """Greedy k-means++ seeding of every run in ``k + 1`` passes.
+
+    The first pass draws each run's first centre uniformly, the second draws
+    candidates for the next centre. Every later pass scores a run's pending
+    candidates (total squared distance if added) and, for each candidate, also
+    draws the next slot's candidates as if it were chosen, so scoring and
+    drawing share one pass.
+    """
+    live = [run for run in runs if not run.failed]
+
+    def first(x, plan=live):
+        out = []
+        for m, run in enumerate(plan):
+            p = _space(x, run)
+            hit = _draw(p, None, run.seed, 0, 0) if len(p) else None
+            if hit:
+                out.append(_row(d, m, hit[1], coords=p[hit[0]]))
+        return pd.DataFrame(out, columns=["m", "key", *[f"x{i}" for i in range(d)]])
+
+    got = {r["m"]: r["x"] for r in _merge(points, d, first, ["m"], "key double")}
+    for m, run in enumerate(live):
+        if got.get(m) is None:
+            run.failed = True
+        else:
+            run.centres = [[float(v) for v in got[m][: len(run.cols)]]]
+    _draw_candidates(points, d, runs, trials_of, 1)
+    slot = 1
+    while True:
+        plan = [run for run in runs if not run.failed and run.pending]
+        if not plan:
             break
-        chosen = [np.array(run.centres, dtype="float64").reshape(-1, d) for run in todo]
-        seeds = [run.seed for run in todo]
-        trials = [1 if r == 0 else trials_of(run.k) for run in todo]
+        specs = [
+            (run, np.array(run.centres, dtype="float64"), np.array(run.pending, dtype="float64"), len(run.centres) + 1 < run.k, trials_of(run.k))
+            for run in plan
+        ]
 
-        def draw(x, chosen=chosen, seeds=seeds, trials=trials, r=r):
+        def score(x, specs=specs, slot=slot):
             out = []
-            if len(x):
-                for m, (cen, sd, nt) in enumerate(zip(chosen, seeds, trials)):
-                    w = _min_sq_dist(x, cen) if len(cen) else None
-                    for t in range(nt):
-                        u = _uniform_np(x, sd, r, t)
-                        key = u if w is None else np.where(w > 0, -np.log(u) / np.where(w > 0, w, 1.0), np.inf)
-                        i = int(np.argmin(key))
-                        if np.isfinite(key[i]):
-                            out.append((m, t, float(key[i]), *map(float, x[i])))
-            return pd.DataFrame(out, columns=["m", "t", "key", *[f"x{i}" for i in range(d)]])
-
-        cands = (
-            _partition_pass(points, d, draw, f"m int, t int, key double, {xcols}")
-            .groupBy("m", "t")
-            .agg(F.min_by(F.array(*[F.col(f"x{i}") for i in range(d)]), F.col("key")).alias("p"))
-            .collect()
-        )
-        picks: dict[int, dict[int, list[float]]] = {}
-        for row in cands:
-            picks.setdefault(row["m"], {})[row["t"]] = [float(v) for v in row["p"]]
-        if r == 0:
-            best = {m: ts[0] for m, ts in picks.items()}
-        else:
-            best = _best_candidates(points, d, chosen, picks)
-        for m, run in enumerate(todo):
-            if m in best:
-                run.centres.append(best[m])
-            else:
+            for m, (run, chosen, pending, more, trials) in enumerate(specs):
+                p = _space(x, run)
+                if not len(p):
+                    continue
+                base = _min_sq_dist(p, chosen)
+                for t, cand in enumerate(pending):
+                    w = np.minimum(base, _sq_dist(p, cand))
+                    out.append(_row(d, m, t, -1, float(w.sum()), None))
+                    for trial in range(trials if more else 0):
+                        hit = _draw(p, w, run.seed, slot + 1, t * 64 + trial)
+                        if hit:
+                            out.append(_row(d, m, t, trial, None, hit[1], coords=p[hit[0]]))
+            return pd.DataFrame(out, columns=["m", "t", "l", "pot", "key", *[f"x{i}" for i in range(d)]])
+
+        merged = _merge(points, d, score, ["m", "t", "l"], "pot double, key double")
+        pots: dict[int, list[tuple[float, int]]] = {}
+        draws: dict[tuple[int, int], list] = {}
+        for r in merged:
+            if r["l"] == -1:
+                pots.setdefault(r["m"], []).append((r["pot"], r["t"]))
+            elif r["x"] is not None:
+                draws.setdefault((r["m"], r["t"]), []).append((r["l"], r["x"]))
+        for m, (run, _, _, more, _) in enumerate(specs):
+            if m not in pots:
+                run.failed = True
+                continue
+            best_t = min(pots[m])[1]
+            run.centres.append(list(run.pending[best_t]))
+            nxt = sorted(draws.get((m, best_t), []))
+            run.pending = [[float(v) for v in c[: len(run.cols)]] for _, c in nxt] if more else None
+            if more and not run.pending:
                 run.failed = True
+        slot += 1
     for run in runs:
         if not run.keep_order:
             run.centres.sort()
 
 
-def _best_candidates(points, d, chosen, picks) -> dict[int, list[float]]:
-    """For every model, the candidate centre that leaves the smallest total squared distance."""
-    cand = {m: (sorted(ts), np.array([ts[t] for t in sorted(ts)], dtype="float64")) for m, ts in picks.items()}
+def _draw_candidates(points: DataFrame, d: int, runs: list[_Run], trials_of, slot: int) -> None:
+    """One pass drawing candidates for the next centre of every run that needs more centres."""
+    plan = [run for run in runs if not run.failed and not run.pending and len(run.centres) < run.k]
+    if not plan:
+        return
+    specs = [(run, np.array(run.centres, dtype="float64"), trials_of(run.k)) for run in plan]
 
-    def score(x, chosen=chosen, cand=cand):
+    def step(x, specs=specs, slot=slot):
         out = []
-        if len(x):
-            for m, (ts, cs) in cand.items():
-                w = _min_sq_dist(x, chosen[m])
-                for t, c in zip(ts, cs):
-                    out.append((m, t, float(np.minimum(w, _sq_dist(x, c)).sum())))
-        return pd.DataFrame(out, columns=["m", "t", "pot"])
-
-    rows = _partition_pass(points, d, score, "m int, t int, pot double").groupBy("m", "t").agg(F.sum("pot").alias("pot")).collect()
-    pots: dict[int, list[tuple[float, int]]] = {}
-    for row in rows:
-        pots.setdefault(row["m"], []).append((row["pot"], row["t"]))
-    return {m: picks[m][min(p)[1]] for m, p in pots.items()}
+        for m, (run, chosen, trials) in enumerate(specs):
+            p = _space(x, run)
+            if not len(p):
+                continue
+            w = _min_sq_dist(p, chosen)
+            for trial in range(trials):
+                hit = _draw(p, w, run.seed, slot, trial)
+                if hit:
+                    out.append(_row(d, m, trial, hit[1], coords=p[hit[0]]))
+        return pd.DataFrame(out, columns=["m", "l", "key", *[f"x{i}" for i in range(d)]])
+
+    got: dict[int, list] = {}
+    for r in _merge(points, d, step, ["m", "l"], "key double"):
+        got.setdefault(r["m"], []).append((r["l"], r["x"]))
+    for m, (run, _, _) in enumerate(specs):
+        cands = sorted(got.get(m, []))
+        if cands:
+            run.pending = [[float(v) for v in c[: len(run.cols)]] for _, c in cands]
+        else:
+            run.failed = True
 
 
 def _sq_dist(x: np.ndarray, c: np.ndarray) -> np.ndarray:
@@ -225,9 +332,6 @@ def _min_sq_dist(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return _all_sq_dist(x, centres).min(axis=1)
 
 
-_MASK = np.uint64(0xFFFFFFFFFFFFFFFF)
-
-
 def _mix(z: np.ndarray) -> np.ndarray:
     """SplitMix64 finaliser, vectorised (uint64 arithmetic wraps modulo 2^64)."""
     z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -235,30 +339,35 @@ def _mix(z: np.ndarray) -> np.ndarray:
     return z ^ (z >> np.uint64(31))
 
 
-def _uniform_np(x: np.ndarray, seed: int, round_: int, trial: int) -> np.ndarray:
+def _uniform_np(x: np.ndarray, seed: int, slot: int, trial: int) -> np.ndarray:
     """A uniform (0, 1) draw per point from a seeded hash of its coordinates (equal points draw alike)."""
     with np.errstate(over="ignore"):
-        h = np.full(len(x), np.uint64((seed * 0x9E3779B97F4A7C15 + round_ * 0x632BE59BD9B4E019 + trial) & 0xFFFFFFFFFFFFFFFF))
+        h = np.full(len(x), np.uint64((seed * 0x9E3779B97F4A7C15 + slot * 0x632BE59BD9B4E019 + trial) & 0xFFFFFFFFFFFFFFFF))
         for f in range(x.shape[1]):
             h = _mix(h ^ np.ascontiguousarray(x[:, f]).view(np.uint64))
     return ((h >> np.uint64(11)).astype("float64") + 0.5) / float(2**53)
 
 
 def _lloyd_pass(points: DataFrame, d: int, runs: list[_Run]) -> dict[int, dict[int, tuple]]:
-    cur = [np.array(run.centres, dtype="float64") for run in runs]
-    prev = [None if run.prev is None else np.array(run.prev, dtype="float64") for run in runs]
+    plan = [
+        (run, np.array(run.centres, dtype="float64"), None if run.prev is None else np.array(run.prev, dtype="float64"))
+        for run in runs
+    ]
 
-    def step(x, cur=cur, prev=prev):
+    def step(x, plan=plan):
         out = []
-        if len(x):
-            for m, (c, p) in enumerate(zip(cur, prev)):
-                dist = _all_sq_dist(x, c)
-                a = dist.argmin(axis=1)
-                dmin = dist[np.arange(len(x)), a]
-                changed = np.ones(len(x), dtype=bool) if p is None else (_all_sq_dist(x, p).argmin(axis=1) != a)
-                for j in np.unique(a):
-                    sel = a == j
-                    out.append((m, int(j), int(sel.sum()), float(dmin[sel].sum()), int(changed[sel].sum()), *map(float, x[sel].sum(axis=0))))
+        for m, (run, c, p) in enumerate(plan):
+            pts = _space(x, run)
+            if not len(pts):
+                continue
+            dist = _all_sq_dist(pts, c)
+            a = dist.argmin(axis=1)
+            dmin = dist[np.arange(len(pts)), a]
+            changed = np.ones(len(pts), dtype=bool) if p is None else (_all_sq_dist(pts, p).argmin(axis=1) != a)
+            pad = [None] * (d - pts.shape[1])
+            for j in np.unique(a):
+                sel = a == j
+                out.append((m, int(j), int(sel.sum()), float(dmin[sel].sum()), int(changed[sel].sum()), *map(float, pts[sel].sum(axis=0)), *pad))
         return pd.DataFrame(out, columns=["m", "j", "n", "sd", "sc", *[f"sx{f}" for f in range(d)]])
 
     schema = "m int, j int, n long, sd double, sc long, " + ", ".join(f"sx{f} double" for f in range(d))
@@ -267,11 +376,32 @@ def _lloyd_pass(points: DataFrame, d: int, runs: list[_Run]) -> dict[int, dict[i
     )
     out: dict[int, dict[int, tuple]] = {}
     for r in agg.collect():
-        out.setdefault(r["m"], {})[r["j"]] = (r["n"], r["sd"], r["sc"], [r[f"sx{f}"] for f in range(d)])
+        width = len(runs[r["m"]].cols)
+        out.setdefault(r["m"], {})[r["j"]] = (r["n"], r["sd"], r["sc"], [r[f"sx{f}"] for f in range(width)])
     return out
 
 
-def _iterate(points: DataFrame, d: int, runs: list[_Run], max_iter: int) -> None:
+def _prune(runs: list[_Run], active: list[_Run], ratio: float | None) -> list[_Run]:
+    """Stop starts that can no longer matter: an unconverged start whose inertia already exceeds
+    ``ratio`` times the best converged start of the same model (Lloyd inertia only decreases)."""
+    if ratio is None:
+        return active
+    best: dict[int, float] = {}
+    for run in runs:
+        if run.converged and all(run.counts):
+            key = id(run.spec)
+            best[key] = min(best.get(key, float("inf")), run.inertia)
+    keep = []
+    for run in active:
+        limit = best.get(id(run.spec))
+        if limit is not None and run.iterations >= 3 and run.inertia > ratio * limit:
+            run.pruned = True
+        else:
+            keep.append(run)
+    return keep
+
+
+def _iterate(points: DataFrame, d: int, runs: list[_Run], max_iter: int, prune_ratio: float | None = None) -> None:
     active = [run for run in runs if not run.failed]
     while active:
         stats = _lloyd_pass(points, d, active)
@@ -283,7 +413,7 @@ def _iterate(points: DataFrame, d: int, runs: list[_Run], max_iter: int) -> None
             for j, c in enumerate(run.centres):
                 n, _, _, sums = groups.get(j, (0, 0.0, 0, None))
                 counts.append(n)
-                new.append([s / n for s in sums] if n else list(c))
+                new.append([v / n for v in sums] if n else list(c))
             changed = sum(g[2] for g in groups.values())
             run.inertia = float(sum(g[1] for g in groups.values()))
             run.counts = counts
@@ -292,17 +422,12 @@ def _iterate(points: DataFrame, d: int, runs: list[_Run], max_iter: int) -> None
                 run.converged = True
                 continue
             run.prev = run.centres
-            if run.keep_order:
-                run.centres = new
-            else:
-                order = sorted(range(len(new)), key=lambda j: new[j])
-                run.centres = [new[j] for j in order]
-            if run.iterations >= max_iter:
-                continue
-            still.append(run)
-        active = still
+            run.centres = new if run.keep_order else sorted(new)
+            if run.iterations < max_iter:
+                still.append(run)
+        active = _prune(runs, still, prune_ratio)
     # Runs stopped by the iteration cap: measure counts and inertia at the final centres.
-    capped = [run for run in runs if not run.failed and not run.converged]
+    capped = [run for run in runs if not run.failed and not run.converged and not run.pruned]
     if capped:
         for run in capped:
             run.prev = None
@@ -313,37 +438,51 @@ def _iterate(points: DataFrame, d: int, runs: list[_Run], max_iter: int) -> None
             run.inertia = float(sum(g[1] for g in groups.values()))
 
 
-def fit_kmeans_many(
-    df: DataFrame,
-    features: Sequence[str],
-    ks: Sequence[int],
-    seed: int = 0,
-    n_init: int = N_INIT,
-    max_iter: int = MAX_ITER,
-) -> dict[int, KMeansModel]:
-    """Fit k-means for every ``k`` in ``ks`` on the complete rows of ``df``, all in shared passes.
+def fit_kmeans_specs(
+    df: DataFrame, specs: Sequence[FitSpec], seed: int = 0, n_init: int = N_INIT, max_iter: int = MAX_ITER
+) -> dict[Hashable, KMeansModel]:
+    """Fit every spec on the rows of ``df`` complete for its features, all in shared passes.
 
-    Each k gets ``n_init`` seeded k-means++ starts; the fixed point with the
-    lowest inertia and no empty cluster is returned.
+    Each spec gets ``n_init`` seeded greedy k-means++ starts; the fixed point
+    with the lowest inertia and no empty cluster is returned. A model fitted in
+    a scaled space labels rows of the equally scaled table.
     """
-    features = list(features)
-    points = complete_points(df, features).persist(StorageLevel.MEMORY_AND_DISK)
+    columns: list[str] = []
+    for sp in specs:
+        columns += [f for f in sp.features if f not in columns]
+    points = feature_points(df, columns).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        runs = [_Run(k, k, seed * 1_000_003 + k * 101 + s) for k in ks for s in range(n_init)]
-        _seed(points, len(features), runs, lambda k: 2 + int(math.log(k)))
-        _iterate(points, len(features), runs, max_iter)
+        runs = [
+            _Run(sp, [columns.index(f) for f in sp.features], seed * 1_000_003 + i * 7919 + s)
+            for i, sp in enumerate(specs)
+            for s in range(n_init)
+        ]
+        _seed(points, len(columns), runs, lambda k: 2 + int(math.log(k)))
+        _iterate(points, len(columns), runs, max_iter, PRUNE_RATIO)
     finally:
         points.unpersist()
     out = {}
-    for k in ks:
-        good = [r for r in runs if r.key == k and not r.failed and all(r.counts)]
+    for sp in specs:
+        good = [r for r in runs if r.spec is sp and not r.failed and not r.pruned and r.counts and all(r.counts)]
         if not good:
-            raise ValueError(f"no k-means start with {k} non-empty clusters (too few distinct points?)")
+            raise ValueError(f"no k-means start with {sp.k} non-empty clusters for {sp.key!r} (too few distinct points?)")
         best = min(good, key=lambda r: (r.inertia, r.seed))
-        out[k] = KMeansModel(features, best.centres, best.counts, best.inertia, best.iterations, best.converged)
+        out[sp.key] = KMeansModel(list(sp.features), best.centres, best.counts, best.inertia, best.iterations, best.converged)
     return out
 
 
+def fit_kmeans_many(
+    df: DataFrame,
+    features: Sequence[str],
+    ks: Sequence[int],
+    seed: int = 0,
+    n_init: int = N_INIT,
+    max_iter: int = MAX_ITER,
+) -> dict[int, KMeansModel]:
+    """Fit k-means for every ``k`` in ``ks`` on the complete rows of ``df``, all in shared passes."""
+    return fit_kmeans_specs(df, [FitSpec(k, k, list(features)) for k in ks], seed, n_init, max_iter)
+
+
 def fit_kmeans(df: DataFrame, features: Sequence[str], k: int, seed: int = 0, n_init: int = N_INIT, max_iter: int = MAX_ITER) -> KMeansModel:
     """Seeded, repeatable Euclidean k-means on the complete rows of ``df``."""
     return fit_kmeans_many(df, features, [k], seed, n_init, max_iter)[k]
@@ -357,7 +496,8 @@ def lloyd_from_centres(df: DataFrame, features: Sequence[str], centres: Sequence
     features = list(features)
     points = complete_points(df, features).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        run = _Run("given", len(centres), 0, [list(map(float, c)) for c in centres], keep_order=True)
+        spec = FitSpec("given", len(centres), features)
+        run = _Run(spec, list(range(len(features))), 0, [list(map(float, c)) for c in centres], keep_order=True)
         _iterate(points, len(features), [run], max_iter)
     finally:
         points.unpersist()
@@ -374,5 +514,3 @@ def multi_k_labels(df: DataFrame, models: dict[int, KMeansModel], keep: Sequence
     return df.select(*keep, F.explode(labels).alias("_l")).select(*keep, F.col("_l.k").cast("int").alias("k"), F.col(f"_l.{name}").cast("int").alias(name))
 
 
-def same_fixed_point(model: KMeansModel, tol: float = 1e-9) -> bool:
-    return model.converged and all(n > 0 for n in model.counts) and not math.isnan(model.inertia)

@@ -205,8 +205,18 @@ def summary_info(df: DataFrame) -> DataFrame:
     return out.select(*cols)
 
 
-def approx_unique_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct present values per column (HyperLogLog++, relative std ``rsd``)."""
-    values = {f"_c{i}": F.approx_count_distinct(clean(df, c), rsd) for i, c in enumerate(df.columns)}
+def approx_unique_counts(df: DataFrame, lg_config_k: int = 15) -> DataFrame:
+    """Estimated distinct present values per column, from one HyperLogLog sketch per column.
+
+    Values are hashed to 64 bits (exact comparison: text case and white space
+    count) and fed to DataSketches HLL sketches of ``2^lg_config_k`` buckets;
+    at 15 the relative standard error is about 0.6%. Sketches are small
+    binary buffers merged across tasks, so the cost does not grow with the
+    number of distinct values.
+    """
+    values = {
+        f"_c{i}": F.hll_sketch_estimate(F.hll_sketch_agg(F.when(present(df, c), F.xxhash64(F.col(c))), lg_config_k))
+        for i, c in enumerate(df.columns)
+    }
     rows = [[("column", F.lit(c)), ("approx_unique", F.col(f"_c{i}").cast("long"))] for i, c in enumerate(df.columns)]
     return _per_column(df, values, rows)

@@ -11,6 +11,8 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -71,3 +73,25 @@ def shared_path(spark: SparkSession, *parts: str) -> str:
 def fresh_shared_path(spark: SparkSession, prefix: str) -> str:
     """A new, unused path below the shared folder for one run's output."""
     return shared_path(spark, f"{prefix}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers (once per application).
+
+    Stages that run Python code on executors (``mapInPandas``, pandas UDFs)
+    unpickle functions by module reference. When the package is not installed
+    on the executors, a zip of it is distributed with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    root = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="tabulon-code-")) / "tabulon.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for f in sorted(root.rglob("*.py")):
+            z.write(f, f.relative_to(root.parent).as_posix())
+    sc.addPyFile(str(archive))
+    _SHIPPED.add(sc.applicationId)
