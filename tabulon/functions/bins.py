@@ -34,10 +34,9 @@ def equal_width_index(value: Column, lo: Column | float, hi: Column | float, bin
     lo_c = lo if isinstance(lo, Column) else F.lit(float(lo))
     hi_c = hi if isinstance(hi, Column) else F.lit(float(hi))
     b_c = bins if isinstance(bins, Column) else F.lit(int(bins))
-    width = (hi_c - lo_c) / b_c
 
     def edge(i: Column) -> Column:
-        return lo_c + i * width
+        return lo_c + i * (hi_c - lo_c) / b_c
 
     guess = F.least(F.greatest(F.floor((value - lo_c) / (hi_c - lo_c) * b_c), F.lit(0)), b_c - 1).cast("int")
     down = F.when((guess > 0) & (value < edge(guess)), guess - 1).otherwise(guess)
