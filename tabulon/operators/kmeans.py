@@ -159,6 +159,12 @@ class _Run:
         return self.spec.k
 
 
+def _spread(points: DataFrame) -> DataFrame:
+    """Spread an input with fewer partitions than cores over all of them (one small shuffle of the features)."""
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    return points.repartition(cores) if points.rdd.getNumPartitions() < cores else points
+
+
 def _partition_pass(points: DataFrame, d: int, step, schema: str) -> DataFrame:
     """Run ``step`` over each partition's points (numpy) and merge the small per-partition rows in Spark."""
 
@@ -172,18 +178,39 @@ def _partition_pass(points: DataFrame, d: int, step, schema: str) -> DataFrame:
     return points.mapInPandas(per_partition, schema)
 
 
-def _space(x: np.ndarray, run: _Run) -> np.ndarray:
-    """The run's complete points in its own feature space."""
-    sub = x[:, run.cols]
-    sub = sub[np.isfinite(sub).all(axis=1)]
-    if run.spec.offset is not None:
-        sub = (sub - np.asarray(run.spec.offset)) / np.asarray(run.spec.scale)
-    return sub
+class _Spaces:
+    """Per-partition cache of each feature space's complete points and their coordinate hashes."""
+
+    def __init__(self, x: np.ndarray):
+        self.x = x
+        self._points: dict[tuple, np.ndarray] = {}
+        self._hashes: dict[tuple, np.ndarray] = {}
+
+    @staticmethod
+    def _key(run: _Run) -> tuple:
+        spec = run.spec
+        return (tuple(run.cols), None if spec.offset is None else tuple(spec.offset), None if spec.scale is None else tuple(spec.scale))
 
+    def points(self, run: _Run) -> np.ndarray:
+        key = self._key(run)
+        if key not in self._points:
+            sub = self.x[:, run.cols]
+            sub = sub[np.isfinite(sub).all(axis=1)]
+            if run.spec.offset is not None:
+                sub = (sub - np.asarray(run.spec.offset)) / np.asarray(run.spec.scale)
+            self._points[key] = sub
+        return self._points[key]
 
-def _draw(x: np.ndarray, weights: np.ndarray | None, seed: int, slot: int, trial: int):
+    def hashes(self, run: _Run) -> np.ndarray:
+        key = self._key(run)
+        if key not in self._hashes:
+            self._hashes[key] = _coordinate_hash(self.points(run))
+        return self._hashes[key]
+
+
+def _draw(hashes: np.ndarray, weights: np.ndarray | None, seed: int, slot: int, trial: int):
     """Index of the point winning the exponential race (weights = squared distances), or None."""
-    u = _uniform_np(x, seed, slot, trial)
+    u = _uniform_np(hashes, seed, slot, trial)
     if weights is None:
         key = u
     else:
@@ -202,10 +229,43 @@ def _merge(points: DataFrame, d: int, step, keys: list[str], extra: str) -> list
     """One pass: per-partition candidate rows, merged per ``keys`` (smallest key wins, potentials summed)."""
     cols = [f"x{i}" for i in range(d)]
     schema = ", ".join(f"{k} int" for k in keys) + f", {extra}, " + ", ".join(f"{c} double" for c in cols)
+    parts = _partition_pass(points, d, step, schema)
+    if _few_partitions(points):
+        return _merge_on_driver(parts.toPandas(), keys, cols, "pot" in extra)
     aggs = [F.min_by(F.array(*[F.col(c) for c in cols]), F.col("key")).alias("x")]
     if "pot" in extra:
         aggs.append(F.sum("pot").alias("pot"))
-    return _partition_pass(points, d, step, schema).groupBy(*keys).agg(*aggs).collect()
+    return parts.groupBy(*keys).agg(*aggs).collect()
+
+
+# Up to this many partitions, per-partition statistics (a few rows per model
+# and cluster each) are merged on the driver instead of through a shuffle.
+DRIVER_MERGE_PARTITIONS = 16
+
+
+def _few_partitions(points: DataFrame) -> bool:
+    return points.rdd.getNumPartitions() <= DRIVER_MERGE_PARTITIONS
+
+
+def _merge_on_driver(pdf: pd.DataFrame, keys: list[str], cols: list[str], with_pot: bool) -> list[dict]:
+    """Vectorised merge: the smallest-key row per group, and summed potentials."""
+    if pdf.empty:
+        return []
+    groups = pdf[keys].drop_duplicates()
+    keyed = pdf[pdf["key"].notna()].sort_values("key", kind="stable").drop_duplicates(keys)
+    merged = groups.merge(keyed[keys + cols], on=keys, how="left")
+    if with_pot:
+        pots = pdf.groupby(keys, as_index=False)["pot"].sum(min_count=1)
+        merged = merged.merge(pots, on=keys, how="left")
+    out = []
+    for rec in merged.to_dict("records"):
+        row = {k: int(rec[k]) for k in keys}
+        xs = [rec[c] for c in cols]
+        row["x"] = None if any(v != v for v in xs[:1]) else [float(v) for v in xs]
+        if with_pot:
+            row["pot"] = None if rec["pot"] != rec["pot"] else float(rec["pot"])
+        out.append(row)
+    return out
 
 
 def _seed(points: DataFrame, d: int, runs: list[_Run], trials_of) -> None:
@@ -221,9 +281,10 @@ def _seed(points: DataFrame, d: int, runs: list[_Run], trials_of) -> None:
 
     def first(x, plan=live):
         out = []
+        spaces = _Spaces(x)
         for m, run in enumerate(plan):
-            p = _space(x, run)
-            hit = _draw(p, None, run.seed, 0, 0) if len(p) else None
+            p = spaces.points(run)
+            hit = _draw(spaces.hashes(run), None, run.seed, 0, 0) if len(p) else None
             if hit:
                 out.append(_row(d, m, hit[1], coords=p[hit[0]]))
         return pd.DataFrame(out, columns=["m", "key", *[f"x{i}" for i in range(d)]])
@@ -247,16 +308,18 @@ def _seed(points: DataFrame, d: int, runs: list[_Run], trials_of) -> None:
 
         def score(x, specs=specs, slot=slot):
             out = []
+            spaces = _Spaces(x)
             for m, (run, chosen, pending, more, trials) in enumerate(specs):
-                p = _space(x, run)
+                p = spaces.points(run)
                 if not len(p):
                     continue
+                hashes = spaces.hashes(run)
                 base = _min_sq_dist(p, chosen)
                 for t, cand in enumerate(pending):
                     w = np.minimum(base, _sq_dist(p, cand))
                     out.append(_row(d, m, t, -1, float(w.sum()), None))
                     for trial in range(trials if more else 0):
-                        hit = _draw(p, w, run.seed, slot + 1, t * 64 + trial)
+                        hit = _draw(hashes, w, run.seed, slot + 1, t * 64 + trial)
                         if hit:
                             out.append(_row(d, m, t, trial, None, hit[1], coords=p[hit[0]]))
             return pd.DataFrame(out, columns=["m", "t", "l", "pot", "key", *[f"x{i}" for i in range(d)]])
@@ -294,13 +357,14 @@ def _draw_candidates(points: DataFrame, d: int, runs: list[_Run], trials_of, slo
 
     def step(x, specs=specs, slot=slot):
         out = []
+        spaces = _Spaces(x)
         for m, (run, chosen, trials) in enumerate(specs):
-            p = _space(x, run)
+            p = spaces.points(run)
             if not len(p):
                 continue
             w = _min_sq_dist(p, chosen)
             for trial in range(trials):
-                hit = _draw(p, w, run.seed, slot, trial)
+                hit = _draw(spaces.hashes(run), w, run.seed, slot, trial)
                 if hit:
                     out.append(_row(d, m, trial, hit[1], coords=p[hit[0]]))
         return pd.DataFrame(out, columns=["m", "l", "key", *[f"x{i}" for i in range(d)]])
@@ -339,12 +403,20 @@ def _mix(z: np.ndarray) -> np.ndarray:
     return z ^ (z >> np.uint64(31))
 
 
-def _uniform_np(x: np.ndarray, seed: int, slot: int, trial: int) -> np.ndarray:
-    """A uniform (0, 1) draw per point from a seeded hash of its coordinates (equal points draw alike)."""
+def _coordinate_hash(x: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each point's coordinates (equal points hash alike)."""
     with np.errstate(over="ignore"):
-        h = np.full(len(x), np.uint64((seed * 0x9E3779B97F4A7C15 + slot * 0x632BE59BD9B4E019 + trial) & 0xFFFFFFFFFFFFFFFF))
+        h = np.full(len(x), np.uint64(0x243F6A8885A308D3))
         for f in range(x.shape[1]):
             h = _mix(h ^ np.ascontiguousarray(x[:, f]).view(np.uint64))
+    return h
+
+
+def _uniform_np(hashes: np.ndarray, seed: int, slot: int, trial: int) -> np.ndarray:
+    """A uniform (0, 1) draw per point from its coordinate hash and the (seed, slot, trial) stream."""
+    with np.errstate(over="ignore"):
+        stream = _mix(np.array([(seed * 0x9E3779B97F4A7C15 + slot * 0x632BE59BD9B4E019 + trial) & 0xFFFFFFFFFFFFFFFF], dtype=np.uint64))
+        h = _mix(hashes ^ stream[0])
     return ((h >> np.uint64(11)).astype("float64") + 0.5) / float(2**53)
 
 
@@ -356,8 +428,9 @@ def _lloyd_pass(points: DataFrame, d: int, runs: list[_Run]) -> dict[int, dict[i
 
     def step(x, plan=plan):
         out = []
+        spaces = _Spaces(x)
         for m, (run, c, p) in enumerate(plan):
-            pts = _space(x, run)
+            pts = spaces.points(run)
             if not len(pts):
                 continue
             dist = _all_sq_dist(pts, c)
@@ -371,30 +444,46 @@ def _lloyd_pass(points: DataFrame, d: int, runs: list[_Run]) -> dict[int, dict[i
         return pd.DataFrame(out, columns=["m", "j", "n", "sd", "sc", *[f"sx{f}" for f in range(d)]])
 
     schema = "m int, j int, n long, sd double, sc long, " + ", ".join(f"sx{f} double" for f in range(d))
-    agg = _partition_pass(points, d, step, schema).groupBy("m", "j").agg(
-        F.sum("n").alias("n"), F.sum("sd").alias("sd"), F.sum("sc").alias("sc"), *[F.sum(f"sx{f}").alias(f"sx{f}") for f in range(d)]
-    )
+    parts = _partition_pass(points, d, step, schema)
+    sums = ["n", "sd", "sc", *[f"sx{f}" for f in range(d)]]
+    if _few_partitions(points):
+        rows = parts.toPandas().groupby(["m", "j"], as_index=False)[sums].sum(min_count=1).to_dict("records")
+    else:
+        rows = parts.groupBy("m", "j").agg(*[F.sum(c).alias(c) for c in sums]).collect()
     out: dict[int, dict[int, tuple]] = {}
-    for r in agg.collect():
-        width = len(runs[r["m"]].cols)
-        out.setdefault(r["m"], {})[r["j"]] = (r["n"], r["sd"], r["sc"], [r[f"sx{f}"] for f in range(width)])
+    for r in rows:
+        m, j = int(r["m"]), int(r["j"])
+        width = len(runs[m].cols)
+        out.setdefault(m, {})[j] = (int(r["n"]), float(r["sd"]), int(r["sc"]), [float(r[f"sx{f}"]) for f in range(width)])
     return out
 
 
 def _prune(runs: list[_Run], active: list[_Run], ratio: float | None) -> list[_Run]:
-    """Stop starts that can no longer matter: an unconverged start whose inertia already exceeds
-    ``ratio`` times the best converged start of the same model (Lloyd inertia only decreases)."""
+    """Stop starts that can no longer matter.
+
+    Lloyd inertia only decreases, so an unconverged start whose inertia already
+    exceeds ``ratio`` times the best converged start of its model, or (after a
+    few steps) ``2 x ratio - 1`` times the best current inertia of any start of
+    its model, is very unlikely to end up the best; it stops iterating.
+    """
     if ratio is None:
         return active
-    best: dict[int, float] = {}
+    best_done: dict[int, float] = {}
+    best_now: dict[int, float] = {}
     for run in runs:
+        if run.failed or run.pruned or not run.counts:
+            continue
+        key = id(run.spec)
+        best_now[key] = min(best_now.get(key, float("inf")), run.inertia)
         if run.converged and all(run.counts):
-            key = id(run.spec)
-            best[key] = min(best.get(key, float("inf")), run.inertia)
+            best_done[key] = min(best_done.get(key, float("inf")), run.inertia)
     keep = []
     for run in active:
-        limit = best.get(id(run.spec))
-        if limit is not None and run.iterations >= 3 and run.inertia > ratio * limit:
+        key = id(run.spec)
+        done = best_done.get(key)
+        if (done is not None and run.iterations >= 3 and run.inertia > ratio * done) or (
+            run.iterations >= 5 and run.inertia > (2 * ratio - 1) * best_now.get(key, float("inf"))
+        ):
             run.pruned = True
         else:
             keep.append(run)
@@ -450,7 +539,7 @@ def fit_kmeans_specs(
     columns: list[str] = []
     for sp in specs:
         columns += [f for f in sp.features if f not in columns]
-    points = feature_points(df, columns).persist(StorageLevel.MEMORY_AND_DISK)
+    points = _spread(feature_points(df, columns)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         runs = [
             _Run(sp, [columns.index(f) for f in sp.features], seed * 1_000_003 + i * 7919 + s)
@@ -494,7 +583,7 @@ def lloyd_from_centres(df: DataFrame, features: Sequence[str], centres: Sequence
     Stops after the first iteration that changes no assignment, or after ``max_iter``.
     """
     features = list(features)
-    points = complete_points(df, features).persist(StorageLevel.MEMORY_AND_DISK)
+    points = _spread(complete_points(df, features)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         spec = FitSpec("given", len(centres), features)
         run = _Run(spec, list(range(len(features))), 0, [list(map(float, c)) for c in centres], keep_order=True)
