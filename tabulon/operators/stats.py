@@ -31,9 +31,13 @@ def _corr(cov: Column, sa: Column, sb: Column) -> Column:
     return _clamp(F.when((sa > 0) & (sb > 0), cov / (sa * sb)))
 
 
+# A correlation within this distance of +-1 is an exact linear relation up to rounding.
+UNIT_TOLERANCE = 1e-14
+
+
 def _clamp(r: Column) -> Column:
-    """Clip rounding noise to [-1, 1]; NULL stays NULL (``least`` alone would skip it)."""
-    return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    """Snap rounding noise at +-1 to exactly +-1; NULL stays NULL (``least`` alone would skip it)."""
+    return F.when(F.abs(r) >= F.lit(1.0 - UNIT_TOLERANCE), F.signum(r)).when(r.isNotNull(), r)
 
 
 def _t_from_r(r: Column, dof: Column) -> Column:

@@ -81,11 +81,13 @@ CSV_WRITE_OPTIONS = {
     "emptyValue": '""',
     "encoding": "UTF-8",
 }
+# On read, an unquoted empty field becomes the null sentinel (then NULL) while a
+# quoted empty field stays an empty string; with nullValue "" both would be NULL.
 CSV_READ_OPTIONS = {
     "header": "true",
     "multiLine": "true",
     "escape": '"',
-    "nullValue": "",
+    "nullValue": "\u0000",
     "emptyValue": "",
     "encoding": "UTF-8",
 }

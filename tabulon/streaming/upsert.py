@@ -57,7 +57,10 @@ def merge_into_current(
         keyed = batch.withColumn(BUCKET, _bucket_expr(key, buckets))
         touched = [r[BUCKET] for r in keyed.select(BUCKET).distinct().collect()]
         merged = keyed
-        if is_complete(spark, data_dir) and touched:
+        # Publishing is a dynamic partition overwrite, which leaves no root marker:
+        # the table exists once its folder does (each batch is republished from a
+        # complete staging folder if a publish was interrupted).
+        if path_exists(spark, data_dir) and touched:
             current = spark.read.parquet(data_dir).where(F.col(BUCKET).isin(touched))
             merged = keyed.unionByName(current.select(*keyed.columns))
         newest = _newest(merged, key, order_col)
