@@ -140,21 +140,31 @@ def faceted_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.faceted_histogram(shoppers(spark, data_dir), MEASURES)
 
 
-def _comparison(df: DataFrame) -> DataFrame:
-    raw = kmeans.fit_kmeans(df, CLUSTER_FEATURES, 3, seed=KMEANS_SEED)
-    scaled_df = scaling.minmax_scale(df, CLUSTER_FEATURES)
-    scaled = kmeans.fit_kmeans(scaled_df, CLUSTER_FEATURES, 3, seed=KMEANS_SEED)
-    return scaled_df.select(
-        "customer_id",
-        raw.cluster_expr(df).alias("cluster_raw"),
-        scaled.cluster_expr(scaled_df).alias("cluster_scaled"),
+def fit_raw_and_scaled(df: DataFrame, ks: list[int]) -> tuple[dict[int, kmeans.KMeansModel], kmeans.KMeansModel, scaling.FittedScaler]:
+    """k-means on the raw features for every k in ``ks`` and k = 3 on min-max scaled features, in shared passes."""
+    scaler = scaling.fit_minmax(df, CLUSTER_FEATURES)
+    specs = [kmeans.FitSpec(k, k, CLUSTER_FEATURES) for k in ks]
+    specs.append(
+        kmeans.FitSpec(
+            "scaled", 3, CLUSTER_FEATURES,
+            offset=[scaler.offsets[c] for c in CLUSTER_FEATURES], scale=[scaler.scales[c] for c in CLUSTER_FEATURES],
+        )
     )
+    models = kmeans.fit_kmeans_specs(df, specs, seed=KMEANS_SEED)
+    return {k: models[k] for k in ks}, models["scaled"], scaler
+
+
+def _comparison(df: DataFrame, raw: kmeans.KMeansModel, scaled: kmeans.KMeansModel, scaler: scaling.FittedScaler) -> DataFrame:
+    labelled = df.withColumn("cluster_raw", raw.cluster_expr(df))
+    scaled_df = scaler.transform(labelled)
+    return scaled_df.select("customer_id", "cluster_raw", scaled.cluster_expr(scaled_df).alias("cluster_scaled"))
 
 
 def cluster_scaling_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster labels from raw and from min-max scaled features, row by row; the cross-tab is saved."""
     df = shoppers(spark, data_dir)
-    labels = _comparison(df)
+    raw, scaled, scaler = fit_raw_and_scaled(df, [3])
+    labels = _comparison(df, raw[3], scaled, scaler)
     folder = shared_path(spark, "reports", f"shopper-scaling-{input_digest(data_dir)}")
     save_reports(folder, {"crosstab": labels.groupBy("cluster_raw", "cluster_scaled").agg(F.count(F.lit(1)).alias("n"))})
     return labels
@@ -163,7 +173,7 @@ def cluster_scaling_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def shopper_kmeans_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """k = 3 labels on raw income, spending and age, with centres, elbow, multi-k labels and comparisons saved."""
     df = shoppers(spark, data_dir)
-    models = kmeans.fit_kmeans_many(df, CLUSTER_FEATURES, list(range(2, 12)), seed=KMEANS_SEED)
+    models, scaled, scaler = fit_raw_and_scaled(df, list(range(2, 12)))
     model = models[3]
     labelled = df.select("customer_id", "gender", *CLUSTER_FEATURES, model.cluster_expr(df).alias("cluster"))
     folder = shared_path(spark, "reports", f"shopper-kmeans-{input_digest(data_dir)}")
@@ -173,7 +183,9 @@ def shopper_kmeans_report(spark: SparkSession, data_dir: str) -> DataFrame:
             "centroids": model.centres_frame(spark),
             "elbow": spark.createDataFrame(kmeans.elbow(models), "k int, inertia double"),
             "multi_k_labels": kmeans.multi_k_labels(df, {k: models[k] for k in range(2, 6)}, ["customer_id"]),
-            "scaling_comparison": _comparison(df).groupBy("cluster_raw", "cluster_scaled").agg(F.count(F.lit(1)).alias("n")),
+            "scaling_comparison": _comparison(df, model, scaled, scaler)
+            .groupBy("cluster_raw", "cluster_scaled")
+            .agg(F.count(F.lit(1)).alias("n")),
             "cluster_gender": labelled.groupBy("cluster", "gender").agg(F.count(F.lit(1)).alias("n")),
         },
     )
