@@ -13,9 +13,12 @@ optionally per group, by narrowing a value range:
 3. once a range holds at most ``EXACT_LIMIT`` distinct values, one
    ``groupBy(range, value).count()`` settles the rank exactly.
 
-Every pass is a distributed aggregation whose output is bounded by the bucket
-count or the exact limit, never by the row count; heavy repeats of one value
-collapse in the map-side combine. Spark's ``percentile`` keeps every distinct
+In steps 2 and 3 the running count that finds a target's bucket or value is a
+window per range (at most ``BUCKETS`` or ``EXACT_LIMIT`` rows each), joined to
+a tiny table of targets, so each pass returns one row per target to the
+driver. Every pass is a distributed aggregation whose size is bounded by the
+bucket count or the exact limit, never by the row count; heavy repeats of one
+value collapse in the map-side combine. Spark's ``percentile`` keeps every distinct
 value of a group in one buffer, which does not survive a column with billions
 of distinct values; this does.
 """
@@ -27,11 +30,13 @@ from collections import defaultdict
 from collections.abc import Hashable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BUCKETS = 4096
-EXACT_LIMIT = 50_000
+EXACT_LIMIT = 4096
 
 
 @dataclass
@@ -108,14 +113,29 @@ def select_ranks(
     return {(t.group, t.rank): t.done for t in targets}
 
 
-def _range_id(gcol: str | None, ranges: Sequence[tuple[Hashable, object, object]]) -> Column:
-    expr = None
-    for i, (g, lo, hi) in enumerate(ranges):
-        cond = (F.col("_v") >= F.lit(lo)) & (F.col("_v") <= F.lit(hi))
-        if gcol:
-            cond = (F.col(gcol) == F.lit(g)) & cond
-        expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
-    return expr
+def _in_ranges(data: DataFrame, gcol: str | None, ranges: Sequence[tuple[Hashable, object, object]]) -> DataFrame:
+    """Rows of ``data`` inside any of ``ranges``, tagged with the range id ``_r`` and its bounds.
+
+    A broadcast join on the group key (the range table has one row per open
+    range) followed by a bounds filter in the value's own type, so long keys
+    compare exactly.
+    """
+    spark = data.sparkSession
+    vtype = data.schema["_v"].dataType
+    gtype = data.schema[gcol].dataType if gcol else T.IntegerType()
+    schema = T.StructType(
+        [
+            T.StructField("_r", T.IntegerType()),
+            T.StructField("_rg", gtype),
+            T.StructField("_lo", vtype),
+            T.StructField("_hi", vtype),
+        ]
+    )
+    table = spark.createDataFrame([(i, g if gcol else 0, lo, hi) for i, (g, lo, hi) in enumerate(ranges)], schema)
+    keyed = data if gcol else data.withColumn("_g0", F.lit(0))
+    key = gcol or "_g0"
+    joined = keyed.join(F.broadcast(table), keyed[key] == table["_rg"])
+    return joined.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
 
 
 def _ranges_of(targets: Sequence[_Target]) -> tuple[list[tuple], dict[tuple, int]]:
@@ -129,15 +149,30 @@ def _ranges_of(targets: Sequence[_Target]) -> tuple[list[tuple], dict[tuple, int
     return ranges, index
 
 
+def _targets_frame(data: DataFrame, targets: Sequence[_Target], index: dict[tuple, int]) -> DataFrame:
+    """Small table of (range id, target number, rank within the range) for a join."""
+    rows = [(index[(t.group, t.lo, t.hi)], i, t.rank - t.below) for i, t in enumerate(targets)]
+    return data.sparkSession.createDataFrame(rows, "_r int, _t int, _k long")
+
+
+def _locate(counts: DataFrame, order: str, targets: DataFrame) -> list:
+    """Per target, the row of ``counts`` (per range, ordered by ``order``) where the running count reaches its rank.
+
+    The running sum is a window per range over at most ``BUCKETS`` or
+    ``EXACT_LIMIT`` rows; only one row per target is returned.
+    """
+    w = Window.partitionBy("_r").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = counts.withColumn("_cum", F.sum("n").over(w))
+    hits = running.join(F.broadcast(targets), "_r").where((F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("n") < F.col("_k")))
+    return hits.collect()
+
+
 def _narrow(data: DataFrame, gcol: str | None, targets: Sequence[_Target]) -> None:
     ranges, index = _ranges_of(targets)
-    lo_expr = F.element_at(F.array(*[F.lit(float(lo)) for _, lo, _ in ranges]), F.col("_r") + 1)
-    hi_expr = F.element_at(F.array(*[F.lit(float(hi)) for _, _, hi in ranges]), F.col("_r") + 1)
-    frac = (F.col("_v").cast("double") - lo_expr) / (hi_expr - lo_expr)
+    frac = (F.col("_v").cast("double") - F.col("_lo").cast("double")) / (F.col("_hi").cast("double") - F.col("_lo").cast("double"))
     bucket = F.least(F.floor(frac * BUCKETS), F.lit(BUCKETS - 1)).cast("int")
-    rows = (
-        data.withColumn("_r", _range_id(gcol, ranges))
-        .where(F.col("_r").isNotNull())
+    counts = (
+        _in_ranges(data, gcol, ranges)
         .withColumn("_b", bucket)
         .groupBy("_r", "_b")
         .agg(
@@ -146,44 +181,27 @@ def _narrow(data: DataFrame, gcol: str | None, targets: Sequence[_Target]) -> No
             F.max("_v").alias("hi"),
             F.approx_count_distinct("_v", 0.05).alias("nd"),
         )
-        .collect()
     )
-    buckets: dict[int, list] = defaultdict(list)
-    for r in rows:
-        buckets[r["_r"]].append(r)
-    for t in targets:
-        below_in_range = 0
-        for b in sorted(buckets[index[(t.group, t.lo, t.hi)]], key=lambda r: r["_b"]):
-            if below_in_range + b["n"] >= t.rank - t.below:
-                t.below += below_in_range
-                t.lo, t.hi = b["lo"], b["hi"]
-                if t.lo == t.hi:
-                    t.done = RankResult(t.lo, t.below, b["n"])
-                elif b["nd"] <= EXACT_LIMIT:
-                    t.exact = True
-                break
-            below_in_range += b["n"]
+    for hit in _locate(counts, "_b", _targets_frame(data, targets, index)):
+        t = targets[hit["_t"]]
+        t.below += hit["_cum"] - hit["n"]
+        t.lo, t.hi = hit["lo"], hit["hi"]
+        if t.lo == t.hi:
+            t.done = RankResult(t.lo, t.below, hit["n"])
+        elif hit["nd"] <= EXACT_LIMIT:
+            t.exact = True
 
 
 def _settle_exactly(data: DataFrame, gcol: str | None, targets: Sequence[_Target]) -> None:
     ranges, index = _ranges_of(targets)
-    rows = (
-        data.withColumn("_r", _range_id(gcol, ranges))
-        .where(F.col("_r").isNotNull())
+    counts = (
+        _in_ranges(data, gcol, ranges)
         .groupBy("_r", "_v")
         .agg(F.count(F.lit(1)).alias("n"))
-        .collect()
     )
-    values: dict[int, list] = defaultdict(list)
-    for r in rows:
-        values[r["_r"]].append((r["_v"], r["n"]))
-    for t in targets:
-        seen = 0
-        for v, n in sorted(values[index[(t.group, t.lo, t.hi)]]):
-            if seen + n >= t.rank - t.below:
-                t.done = RankResult(v, t.below + seen, n)
-                break
-            seen += n
+    for hit in _locate(counts, "_v", _targets_frame(data, targets, index)):
+        t = targets[hit["_t"]]
+        t.done = RankResult(hit["_v"], t.below + hit["_cum"] - hit["n"], hit["n"])
 
 
 def interpolation_ranks(n: int, q: float) -> tuple[int, int, float]:
@@ -225,11 +243,20 @@ def column_quantiles(df: DataFrame, columns: Sequence[str], qs: Sequence[float])
     """Quantiles of several columns in shared passes (columns are stacked as groups).
 
     ``df`` must already have missing values (NaN included) turned into nulls.
+    The stacked values are persisted for the few passes of the search.
     """
     if not columns:
         return {}
-    stacked = df.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns])).alias("_s")
-    ).select("_s.column", "_s.value")
-    res = exact_quantiles(stacked, "value", qs, group="column")
+    stacked = (
+        df.select(
+            F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns])).alias("_s")
+        )
+        .select("_s.column", "_s.value")
+        .where(F.col("value").isNotNull())
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        res = exact_quantiles(stacked, "value", qs, group="column")
+    finally:
+        stacked.unpersist()
     return {c: dict(res.get(c, {})) for c in columns}
