@@ -10,12 +10,16 @@ cut-off date and to seven code lookups:
   reduced to one row per parcel *before* the join, with map-side combined
   aggregates, so a parcel holding a large share of all transactions never
   becomes one oversized task;
-* the two one-row-per-parcel sides meet in a single co-partitioned join, and
-  the lookups are broadcast after a size check.
+* the two one-row-per-parcel sides meet in one join: a broadcast while the
+  planner's size estimate of the transaction side is small, otherwise a
+  sort-merge join on parcelid with both sides already hash-partitioned by it;
+  the lookups are broadcast after a row-count check.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,7 +31,7 @@ from tabulon.operators.relational import filter_required_cutoff
 from tabulon.session import fresh_shared_path, shared_path
 from tabulon.sources.csv import read_csv, write_csv
 from tabulon.sources.extract import cached_extract, input_digest
-from tabulon.sources.jdbc import quote_identifier, read_jdbc_query
+from tabulon.sources.jdbc import materialize_query, quote_identifier, read_jdbc
 from tabulon.sources.schemas import HOUSING_TABLES, LOOKUPS, PREDICTIONS, PROPERTIES
 from tabulon.sources.tables import read_table, read_tables, table_path
 
@@ -379,5 +383,12 @@ def housing_database_query(cutoff: str = CUTOFF) -> str:
 
 
 def read_housing_query(spark: SparkSession, url: str, properties: dict[str, str] | None = None, partitions: int = 4) -> DataFrame:
-    """Run the housing query inside the database at ``url``; read the result in parallel ranges of ``id``."""
-    return read_jdbc_query(spark, url, housing_database_query(), "id", partitions, properties)
+    """Run the housing query inside the database at ``url``; read the result in parallel ranges of ``id``.
+
+    The query runs once, in the database, into a result table of its own;
+    the parallel range reads then scan that table instead of re-running the
+    joins per range.
+    """
+    table = f"housing_result_{uuid.uuid4().hex[:12]}"
+    materialize_query(spark, url, housing_database_query(), table, properties)
+    return read_jdbc(spark, url, table, "id", partitions, properties)

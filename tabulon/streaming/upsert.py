@@ -6,8 +6,7 @@ key. Merging a batch rewrites only the buckets the batch touches:
 1. the merged content of those buckets (old rows plus the batch, reduced to
    the largest ``id`` per key) is written to a staging folder with a
    completion marker;
-2. the staged buckets replace the table's buckets (dynamic partition
-   overwrite);
+2. the staged bucket folders replace the table's bucket folders by renames;
 3. a marker records the batch as applied.
 
 The merge is idempotent and order-insensitive (a per-key maximum), so loading
@@ -18,6 +17,8 @@ complete staging folder is republished as it is.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,34 +53,50 @@ def merge_into_current(
         return False
     data_dir = f"{table_dir}/data"
     staged = f"{table_dir}/_staging/{batch_id}"
-    created_staging = False
+    created = False
     if not is_complete(spark, staged):
         keyed = batch.withColumn(BUCKET, _bucket_expr(key, buckets))
-        touched = [r[BUCKET] for r in keyed.select(BUCKET).distinct().collect()]
         merged = keyed
-        # Publishing is a dynamic partition overwrite, which leaves no root marker:
-        # the table exists once its folder does (each batch is republished from a
-        # complete staging folder if a publish was interrupted).
-        if path_exists(spark, data_dir) and touched:
-            current = spark.read.parquet(data_dir).where(F.col(BUCKET).isin(touched))
+        if path_exists(spark, data_dir):
+            # Only the buckets this batch touches are read (dynamic partition pruning
+            # through the semi-join on the partition column).
+            touched = keyed.select(BUCKET).distinct()
+            current = spark.read.parquet(data_dir).join(touched, BUCKET, "left_semi")
             merged = keyed.unionByName(current.select(*keyed.columns))
-        newest = _newest(merged, key, order_col)
-        newest.write.mode("overwrite").partitionBy(BUCKET).parquet(staged)
-        created_staging = True
-    publish = spark.read.parquet(staged)
-    (
-        publish.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(data_dir)
-    )
+        _newest(merged, key, order_col).write.mode("overwrite").partitionBy(BUCKET).parquet(staged)
+        created = True
+    _publish(spark, staged, data_dir, f"{table_dir}/_replaced/{batch_id}-{uuid.uuid4().hex[:8]}")
     write_marker(spark, applied)
-    if created_staging:
+    if created:
         p, fs = _hadoop_path(spark, staged)
         fs.delete(p, True)
     return True
 
 
+def _publish(spark: SparkSession, staged: str, data_dir: str, replaced: str) -> None:
+    """Move each staged bucket folder into the table, replacing the old one.
+
+    A bucket is replaced by two renames (old folder aside, staged folder in).
+    If this stops midway, rerunning the batch moves the buckets still left in
+    the (complete) staging folder; the moved ones are already in place.
+    """
+    src, fs = _hadoop_path(spark, staged)
+    jvm = spark.sparkContext._jvm
+    dst_root = jvm.org.apache.hadoop.fs.Path(data_dir)
+    aside_root = jvm.org.apache.hadoop.fs.Path(replaced)
+    fs.mkdirs(dst_root)
+    fs.mkdirs(aside_root)
+    for status in fs.listStatus(src):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith(f"{BUCKET}=")):
+            continue
+        target = jvm.org.apache.hadoop.fs.Path(dst_root, name)
+        if fs.exists(target):
+            fs.rename(target, jvm.org.apache.hadoop.fs.Path(aside_root, name))
+        fs.rename(status.getPath(), target)
+    fs.delete(aside_root, True)
+
+
 def read_current(spark: SparkSession, table_dir: str, schema: T.StructType | None = None) -> DataFrame:
     """The current table without its bucket column (columns in ``schema`` order when given)."""
     df = spark.read.parquet(f"{table_dir}/data").drop(BUCKET)
