@@ -13,6 +13,12 @@ optionally per group, by narrowing a value range:
 3. once a range holds at most ``EXACT_LIMIT`` distinct values, one
    ``groupBy(range, value).count()`` settles the rank exactly.
 
+Before step 2, the first pass also asks ``percentile_approx`` (bounded
+memory per group) for values just below and above each wanted rank; one
+pass then counts the rows under each such bracket and the values inside it,
+which settles most targets exactly after two passes. A bracket that misses is
+detected exactly and its target falls back to the narrowing steps.
+
 In steps 2 and 3 the running count that finds a target's bucket or value is a
 window per range (at most ``BUCKETS`` or ``EXACT_LIMIT`` rows each), joined to
 a tiny table of targets, so each pass returns one row per target to the
@@ -37,6 +43,12 @@ from pyspark.sql import types as T
 
 BUCKETS = 4096
 EXACT_LIMIT = 4096
+# percentile_approx accuracy for the first bracket around each rank, and the
+# bracket half-width in units of its rank error.
+ACCURACY = 10_000
+BRACKET_MARGIN = 4.0
+# Brackets assume groups of at least this many rows (smaller ones settle exactly anyway).
+BRACKET_MIN_ROWS = EXACT_LIMIT
 
 
 @dataclass
@@ -59,14 +71,38 @@ class _Target:
 
 def group_profiles(df: DataFrame, value: str, group: str | None) -> dict[Hashable, tuple[int, object, object, int]]:
     """(count, min, max, approximate distinct) of ``value`` per group (key ``None`` without groups)."""
+    return _profile_pass(df, value, group, ())[0]
+
+
+def _profile_pass(
+    df: DataFrame, value: str, group: str | None, fractions: Sequence[float]
+) -> tuple[dict[Hashable, tuple[int, object, object, int]], dict[Hashable, dict[float, object]]]:
+    """Profiles per group and, for each of ``fractions``, an approximate quantile (rank error <= 1 / ACCURACY)."""
     aggs = [
         F.count(F.col(value)).alias("n"),
         F.min(value).alias("lo"),
         F.max(value).alias("hi"),
         F.approx_count_distinct(value, 0.05).alias("nd"),
     ]
+    fracs = sorted(set(fractions))
+    if fracs:
+        aggs.append(F.percentile_approx(value, fracs, ACCURACY).alias("pa"))
     rows = (df.groupBy(group).agg(*aggs) if group else df.agg(*aggs)).collect()
-    return {(r[group] if group else None): (r["n"], r["lo"], r["hi"], r["nd"]) for r in rows if r["n"]}
+    prof, approx = {}, {}
+    for r in rows:
+        if not r["n"]:
+            continue
+        key = r[group] if group else None
+        prof[key] = (r["n"], r["lo"], r["hi"], r["nd"])
+        if fracs:
+            approx[key] = dict(zip(fracs, r["pa"]))
+    return prof, approx
+
+
+def bracket_fractions(q: float, n: int) -> tuple[float, float]:
+    """Fractions whose approximate quantiles enclose the exact value at position (n-1)q."""
+    margin = BRACKET_MARGIN / ACCURACY + 2.0 / max(n, 1)
+    return round(max(0.0, q - margin), 12), round(min(1.0, q + margin), 12)
 
 
 def select_ranks(
@@ -75,17 +111,33 @@ def select_ranks(
     ranks: dict[Hashable, Iterable[int]],
     group: str | None = None,
     profiles: dict[Hashable, tuple[int, object, object, int]] | None = None,
+    brackets: dict[tuple[Hashable, int], tuple[object, object]] | None = None,
 ) -> dict[tuple[Hashable, int], RankResult]:
     """Values at 1-based ``ranks`` (ascending order) of the non-null ``value`` per group.
 
     ``df`` must contain only rows to rank (nulls of ``value`` are ignored).
     ``ranks`` maps a group value (``None`` without groups) to its wanted ranks.
+    ``brackets`` may give, per (group, rank), approximate bounds of the value;
+    each is verified exactly, and a wrong one only costs the narrowing passes.
     """
     data = df.select(*([F.col(group).alias("_g")] if group else []), F.col(value).alias("_v")).where(
         F.col("_v").isNotNull()
     )
     gcol = "_g" if group else None
     prof = profiles if profiles is not None else group_profiles(data, "_v", gcol)
+    targets = _targets(prof, ranks)
+    given = dict(brackets or {})
+    for t in targets:
+        if t.done is None and prof[t.group][3] <= EXACT_LIMIT:
+            # Few distinct values: the whole range is a bracket that cannot miss.
+            given[(t.group, t.rank)] = (t.lo, t.hi)
+    todo = [t for t in targets if t.done is None and (t.group, t.rank) in given]
+    if todo:
+        _settle_brackets(data, gcol, todo, given, prof)
+    return _finish(data, gcol, targets)
+
+
+def _targets(prof, ranks) -> list[_Target]:
     targets: list[_Target] = []
     for g, rs in ranks.items():
         if g not in prof:
@@ -100,7 +152,10 @@ def select_ranks(
             elif nd <= EXACT_LIMIT:
                 t.exact = True
             targets.append(t)
+    return targets
+
 
+def _finish(data: DataFrame, gcol: str | None, targets: list[_Target]) -> dict[tuple[Hashable, int], RankResult]:
     while True:
         open_targets = [t for t in targets if t.done is None]
         if not open_targets:
@@ -204,6 +259,73 @@ def _settle_exactly(data: DataFrame, gcol: str | None, targets: Sequence[_Target
         t.done = RankResult(hit["_v"], t.below + hit["_cum"] - hit["n"], hit["n"])
 
 
+def _settle_brackets(
+    data: DataFrame,
+    gcol: str | None,
+    targets: Sequence[_Target],
+    brackets: dict[tuple[Hashable, int], tuple[object, object]],
+    prof: dict[Hashable, tuple[int, object, object, int]],
+) -> None:
+    """One pass settling targets inside their approximate brackets.
+
+    Per bracket, rows below it are counted under a NULL key and the values in
+    it are counted one by one; a running sum (NULLs first) then gives every
+    value's exact rank. A target whose rank falls outside its bracket keeps
+    its full range for the narrowing passes. Brackets likely to hold more than
+    ``EXACT_LIMIT`` distinct values are not tried.
+    """
+    usable = []
+    for t in targets:
+        lo, hi = brackets[(t.group, t.rank)]
+        n, glo, ghi, nd = prof[t.group]
+        share = 2.0 * (BRACKET_MARGIN / ACCURACY + 2.0 / max(n, 1))
+        if lo is None or hi is None or (nd > EXACT_LIMIT and nd * share * 4 > EXACT_LIMIT):
+            continue
+        usable.append((t, lo, hi))
+    if not usable:
+        return
+    ranges: list[tuple] = []
+    index: dict[tuple, int] = {}
+    for t, lo, hi in usable:
+        key = (t.group, lo, hi)
+        if key not in index:
+            index[key] = len(ranges)
+            ranges.append(key)
+    spark = data.sparkSession
+    vtype = data.schema["_v"].dataType
+    gtype = data.schema[gcol].dataType if gcol else T.IntegerType()
+    table = spark.createDataFrame(
+        [(i, g if gcol else 0, lo, hi) for i, (g, lo, hi) in enumerate(ranges)],
+        T.StructType(
+            [
+                T.StructField("_r", T.IntegerType()),
+                T.StructField("_rg", gtype),
+                T.StructField("_lo", vtype),
+                T.StructField("_hi", vtype),
+            ]
+        ),
+    )
+    keyed = data if gcol else data.withColumn("_g0", F.lit(0))
+    key = gcol or "_g0"
+    joined = keyed.join(F.broadcast(table), keyed[key] == table["_rg"]).where(F.col("_v") <= F.col("_hi"))
+    counts = joined.groupBy("_r", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_kv")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    w = Window.partitionBy("_r").orderBy(F.col("_kv").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = counts.withColumn("_cum", F.sum("n").over(w))
+    wanted = spark.createDataFrame(
+        [(index[(t.group, lo, hi)], i, t.rank) for i, (t, lo, hi) in enumerate(usable)], "_r int, _t int, _k long"
+    )
+    hits = running.join(F.broadcast(wanted), "_r").where(
+        (F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("n") < F.col("_k"))
+    )
+    for hit in hits.collect():
+        if hit["_kv"] is None:
+            continue  # the rank lies below the bracket
+        t = usable[hit["_t"]][0]
+        t.done = RankResult(hit["_kv"], hit["_cum"] - hit["n"], hit["n"])
+
+
 def interpolation_ranks(n: int, q: float) -> tuple[int, int, float]:
     """1-based ranks around position (n-1)q and the interpolation fraction."""
     pos = (n - 1) * q
@@ -222,15 +344,25 @@ def exact_quantiles(
 ) -> dict[Hashable, dict[float, float]]:
     """Linearly interpolated quantiles at position (n-1)q of the sorted non-null values, per group."""
     data = df.select(*([F.col(group)] if group else []), F.col(value)).where(F.col(value).isNotNull())
-    prof = profiles if profiles is not None else group_profiles(data, value, group)
+    approx: dict[Hashable, dict[float, object]] = {}
+    if profiles is None:
+        # Brackets are sized for the smallest group large enough to need them.
+        fracs = sorted({f for q in qs for f in bracket_fractions(q, BRACKET_MIN_ROWS)})
+        profiles, approx = _profile_pass(data, value, group, fracs)
+    prof = profiles
     wanted: dict[Hashable, set[int]] = defaultdict(set)
     plan: dict[tuple[Hashable, float], tuple[int, int, float]] = {}
+    brackets: dict[tuple[Hashable, int], tuple[object, object]] = {}
     for g, (n, _, _, _) in prof.items():
         for q in qs:
             lo_r, hi_r, frac = interpolation_ranks(n, q)
             plan[(g, q)] = (lo_r, hi_r, frac)
             wanted[g].update({lo_r, hi_r})
-    found = select_ranks(data, value, wanted, group, prof)
+            if g in approx:
+                f_lo, f_hi = bracket_fractions(q, BRACKET_MIN_ROWS)
+                for r in (lo_r, hi_r):
+                    brackets[(g, r)] = (approx[g][f_lo], approx[g][f_hi])
+    found = select_ranks(data, value, wanted, group, prof, brackets)
     out: dict[Hashable, dict[float, float]] = defaultdict(dict)
     for (g, q), (lo_r, hi_r, frac) in plan.items():
         a = float(found[(g, lo_r)].value)

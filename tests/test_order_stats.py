@@ -34,3 +34,17 @@ def test_rank_counts(spark, monkeypatch):
         assert got.value == s[r - 1]
         assert got.below == sum(1 for v in values if v < got.value)
         assert got.equal == values.count(got.value)
+
+
+def test_brackets_settle_and_wrong_brackets_fall_back(spark, monkeypatch):
+    monkeypatch.setattr(order_stats, "EXACT_LIMIT", 64)
+    rng = np.random.default_rng(9)
+    values = np.round(rng.normal(size=3000), 3)
+    df = spark.createDataFrame([(float(v),) for v in values], "v double")
+    qs = (0.1, 0.5, 0.9)
+    got = order_stats.exact_quantiles(df, "v", qs)[None]
+    assert [got[q] for q in qs] == pytest.approx(list(np.quantile(values, qs)), rel=1e-12)
+    s = np.sort(values)
+    wrong = {(None, 1500): (5.0, 6.0), (None, 10): (-0.1, 0.1)}
+    res = order_stats.select_ranks(df, "v", {None: [10, 1500]}, brackets=wrong)
+    assert res[(None, 1500)].value == s[1499] and res[(None, 10)].value == s[9]
