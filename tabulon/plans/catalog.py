@@ -18,7 +18,7 @@ _MODULES = {
         "column_info", "missing_per_column", "missing_per_row", "value_counts", "drop_sparse_columns",
         "drop_sparse_rows", "handle_missing_values", "select_columns", "drop_columns", "filter_in_list",
         "filter_null_tolerant", "attach_columns", "group_mean", "approx_unique_counts", "pearson_test",
-        "county_pearson", "zip_logerror_ttest", "county_logerror_anova", "logerror_age_partial_correlation",
+        "county_pearson", "zip_logerror_ttest", "county_logerror_anova", "logerror_age_partial_correlation", "data_prep",
     ],
     transactions: [
         "filter_required_cutoff", "group_max", "dedup_by_key", "global_mean", "approx_quantiles",

@@ -392,3 +392,24 @@ def read_housing_query(spark: SparkSession, url: str, properties: dict[str, str]
     table = f"housing_result_{uuid.uuid4().hex[:12]}"
     materialize_query(spark, url, housing_database_query(), table, properties)
     return read_jdbc(spark, url, table, "id", partitions, properties)
+
+
+# Columns the full preparation drops from the extract before handling missing values.
+PREP_DROP_WITH_DESCRIPTIONS = [*PREP_DROP[:5], "heatingorsystemdesc", PREP_DROP[5]]
+
+
+def data_prep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model-ready housing rows: drop derived columns, drop sparse columns and rows, add features.
+
+    Single-unit homes of the extract lose the preparation's drop list, then
+    sparse columns and rows (fractions 0.5 and 0.5), and gain the county bin
+    with indicator columns for the counties after the first, a home-size bin,
+    the bedroom-plus-bathroom total and bedroom and bathroom bins.
+    """
+    df = relational.drop_columns(single_units(housing_extract(spark, data_dir)), PREP_DROP_WITH_DESCRIPTIONS)
+    kept = sparse.handle_missing_values(df, 0.5, 0.5)
+    needed = ["fips", "calculatedfinishedsquarefeet", "bedroomcnt", "bathroomcnt"]
+    lost = [c for c in needed if c not in kept.columns]
+    if lost:
+        raise ValueError(f"handling missing values dropped columns the features need: {lost}")
+    return features.data_prep(kept)

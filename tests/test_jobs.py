@@ -289,3 +289,15 @@ def test_head_transposed_reads_back(spark, data_dir):
                 assert (math.isnan(v) and text == "NaN") or float(text) == v
             else:
                 assert str(v) == text
+
+
+def test_data_prep_features(spark, data_dir):
+    out = housing.data_prep(spark, data_dir).toPandas()
+    assert "unitcnt" not in out.columns and "heatingorsystemdesc" not in out.columns
+    assert {"county_code_bin_Orange County", "county_code_bin_Ventura County"} <= set(out.columns)
+    la = out["county_code_bin"] == "Los Angeles County"
+    assert not out.loc[la, "county_code_bin_Orange County"].any()
+    both = out["bedroomcnt"].notna() & out["bathroomcnt"].notna()
+    assert np.allclose(out.loc[both, "total_rooms"], out.loc[both, "bedroomcnt"] + out.loc[both, "bathroomcnt"])
+    small = (out["calculatedfinishedsquarefeet"] > 0) & (out["calculatedfinishedsquarefeet"] <= 1800)
+    assert (out.loc[small, "home_sizes"] == "Small: 0 - 1799sqft").all()
