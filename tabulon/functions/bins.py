@@ -41,10 +41,3 @@ def equal_width_index(value: Column, lo: Column | float, hi: Column | float, bin
     guess = F.least(F.greatest(F.floor((value - lo_c) / (hi_c - lo_c) * b_c), F.lit(0)), b_c - 1).cast("int")
     down = F.when((guess > 0) & (value < edge(guess)), guess - 1).otherwise(guess)
     return F.when((down < b_c - 1) & (value >= edge(down + 1)), down + 1).otherwise(down).cast("int")
-
-
-def bin_lower(lo: Column | float, hi: Column | float, bins: Column | int, index: Column) -> Column:
-    lo_c = lo if isinstance(lo, Column) else F.lit(float(lo))
-    hi_c = hi if isinstance(hi, Column) else F.lit(float(hi))
-    b_c = bins if isinstance(bins, Column) else F.lit(int(bins))
-    return lo_c + index * (hi_c - lo_c) / b_c

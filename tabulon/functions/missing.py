@@ -47,11 +47,6 @@ def clean(df: DataFrame, name: str) -> Column:
     return c
 
 
-def clean_double(df: DataFrame, name: str) -> Column:
-    """Column ``name`` as double with NaN turned into NULL."""
-    return clean(df, name).cast("double")
-
-
 def nan_to_null(df: DataFrame, *names: str) -> DataFrame:
     """Replace NaN by NULL in the named (or all floating) columns."""
     targets = names or tuple(f.name for f in df.schema.fields if is_floating(f.dataType))

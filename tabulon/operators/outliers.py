@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from tabulon.functions.missing import clean
 from tabulon.operators.order_stats import column_quantiles
 from tabulon.operators.profile import DESCRIBE_NUMERIC_SCHEMA, _numeric_stats
-from tabulon.operators.relational import numeric_columns
+from tabulon.operators.relational import numeric_columns, select_by_suffix
 
 SUFFIX = "_outliers"
 
@@ -74,8 +74,9 @@ def add_outlier_columns(df: DataFrame, k: float = 1.5) -> DataFrame:
 
 def outlier_summary(df: DataFrame) -> DataFrame:
     """Description of the positive values of each ``_outliers`` column (count 0 and NULL statistics if none)."""
-    cols = [c for c in df.columns if c.endswith(SUFFIX)]
-    positive = df.select(*[F.when(F.col(c) > 0, F.col(c)).alias(c) for c in cols])
+    excess = select_by_suffix(df, SUFFIX)
+    cols = excess.columns
+    positive = excess.select(*[F.when(F.col(c) > 0, F.col(c)).alias(c) for c in cols])
     stats = _numeric_stats(positive, cols)
     rows = [(c, s["count"], s["mean"], s["std"], s["min"], s["q25"], s["q50"], s["q75"], s["max"]) for c, s in stats.items()]
     return df.sparkSession.createDataFrame(rows, DESCRIBE_NUMERIC_SCHEMA)

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tabulon.functions.missing import clean, is_floating, is_numeric, missing, present
 
@@ -43,6 +42,7 @@ def select_by_schema(df: DataFrame) -> DataFrame:
 
 
 def select_by_suffix(df: DataFrame, suffix: str) -> DataFrame:
+    """Keep the columns whose name ends with ``suffix``, in table order."""
     return df.select(*[c for c in df.columns if c.endswith(suffix)])
 
 
@@ -174,7 +174,3 @@ def _require_columns(df: DataFrame, columns: Sequence[str]) -> None:
     unknown = [c for c in columns if c not in df.columns]
     if unknown:
         raise ValueError(f"unknown columns: {unknown}")
-
-
-def cast_types(df: DataFrame, types: dict[str, T.DataType]) -> DataFrame:
-    return df.withColumns({c: F.col(c).cast(t) for c, t in types.items()})

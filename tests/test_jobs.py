@@ -301,3 +301,27 @@ def test_data_prep_features(spark, data_dir):
     assert np.allclose(out.loc[both, "total_rooms"], out.loc[both, "bedroomcnt"] + out.loc[both, "bathroomcnt"])
     small = (out["calculatedfinishedsquarefeet"] > 0) & (out["calculatedfinishedsquarefeet"] <= 1800)
     assert (out.loc[small, "home_sizes"] == "Small: 0 - 1799sqft").all()
+
+
+def test_housing_query_rows(spark, data_dir):
+    # The nine-table query before deduplication: every located record with every kept group.
+    sql = oracle_sql("join_aggregated_facts")
+    expected = table(
+        data_dir,
+        f"SELECT count(*) AS n FROM ({sql}) q WHERE latitude IS NOT NULL AND NOT isnan(latitude) "
+        "AND longitude IS NOT NULL AND NOT isnan(longitude) AND transactiondate <= DATE '2017-12-31'",
+    )["n"][0]
+    from tabulon.sources.schemas import HOUSING_TABLES
+    from tabulon.sources.tables import read_tables
+
+    df = housing.housing_query(read_tables(spark, data_dir, *HOUSING_TABLES))
+    assert df.count() == expected and len(df.columns) == 50
+
+
+def test_modeling_splits_with_and_without_scaling(spark, data_dir):
+    raw = shoppers.shoppers(spark, data_dir)
+    n = raw.count()
+    scaled = shoppers.modeling_splits(raw, scale=True)
+    plain = shoppers.modeling_splits(raw, scale=False)
+    assert tuple(d.count() for d in scaled) == split_sizes(n) == tuple(d.count() for d in plain)
+    assert dict(plain[0].dtypes)["age"] == "int" and dict(scaled[0].dtypes)["age"] == "double"

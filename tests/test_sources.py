@@ -85,3 +85,19 @@ def test_stream_survives_restart_and_late_rows(spark):
     batch = sorted(tuple(r) for r in latest_transactions_batch(spark.createDataFrame(early + late, schema)).collect())
     assert got == batch
     assert dict((r[0], r[1]) for r in got) == {1: 3, 2: 5, 3: 6}
+
+
+def test_jdbc_round_trip_and_query_in_ranges(spark):
+    from tabulon.sources.jdbc import read_jdbc, read_jdbc_query, write_jdbc
+
+    # An embedded in-memory database, private to this process.
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:10]};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    rows = [(i, f"name {i}", float(i) / 4 if i % 5 else None) for i in range(1, 101)]
+    df = spark.createDataFrame(rows, "id long, name string, x double")
+    write_jdbc(df, url, "items", properties=props)
+    back = read_jdbc(spark, url, "items", "id", 4, props)
+    assert back.rdd.getNumPartitions() == 4
+    assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+    q = read_jdbc_query(spark, url, 'SELECT "id", "x" FROM items WHERE "x" > 10', "id", 3, props)
+    assert sorted(r["id"] for r in q.collect()) == [i for i in range(41, 101) if i % 5]
