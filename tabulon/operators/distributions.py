@@ -17,7 +17,9 @@ from pyspark.sql import types as T
 
 from tabulon.functions.bins import equal_width_index
 from tabulon.functions.missing import clean
-from tabulon.operators.order_stats import exact_quantiles, group_profiles
+from tabulon.operators.order_stats import profile_pass, exact_quantiles, quantile_fractions
+
+IQR_QS = (0.25, 0.75)
 
 def _stack(df: DataFrame, columns: Sequence[str], name: str = "column") -> DataFrame:
     """Long ``(name, value)`` rows of the present values of ``columns`` (as doubles)."""
@@ -108,11 +110,11 @@ def faceted_histogram(df: DataFrame, columns: Sequence[str], name: str = "variab
     """One histogram per variable on shared automatic bins computed over the pooled present values."""
     long = _stack(df, columns, name)
     pooled = long.select(F.col("value"))
-    prof = group_profiles(pooled, "value", None)
+    prof, approx, _ = profile_pass(pooled, "value", None, quantile_fractions(IQR_QS))
     if None not in prof:
         return df.sparkSession.createDataFrame([], _grid_schema(name).add("count", T.LongType()))
     n, lo, hi, _ = prof[None]
-    q = exact_quantiles(pooled, "value", (0.25, 0.75), profiles=prof)[None]
+    q = exact_quantiles(pooled, "value", IQR_QS, profiles=prof, approx=approx)[None]
     b = auto_bin_count(n, lo, hi, q[0.25], q[0.75])
     lo2, hi2 = _widen(lo, hi)
     return _binned_counts(long, name, {c: (lo2, hi2, b) for c in columns})
@@ -124,7 +126,7 @@ def log_histogram(df: DataFrame, column: str) -> DataFrame:
     base = df.select(x.alias("x")).where(F.col("x").isNotNull())
     excluded = base.agg(F.count_if(F.col("x") <= 0).alias("e")).first()["e"]
     logs = base.where(F.col("x") > 0).select(F.log10("x").alias("value"))
-    prof = group_profiles(logs, "value", None)
+    prof, approx, _ = profile_pass(logs, "value", None, quantile_fractions(IQR_QS))
     schema = T.StructType(
         [
             T.StructField("bin", T.IntegerType()),
@@ -137,7 +139,7 @@ def log_histogram(df: DataFrame, column: str) -> DataFrame:
     if None not in prof:
         return df.sparkSession.createDataFrame([], schema)
     n, lo, hi, _ = prof[None]
-    q = exact_quantiles(logs, "value", (0.25, 0.75), profiles=prof)[None]
+    q = exact_quantiles(logs, "value", IQR_QS, profiles=prof, approx=approx)[None]
     b = auto_bin_count(n, lo, hi, q[0.25], q[0.75])
     lo2, hi2 = _widen(lo, hi)
     hist = _binned_counts(logs.withColumn("column", F.lit(column)), "column", {column: (lo2, hi2, b)})

@@ -71,13 +71,14 @@ class _Target:
 
 def group_profiles(df: DataFrame, value: str, group: str | None) -> dict[Hashable, tuple[int, object, object, int]]:
     """(count, min, max, approximate distinct) of ``value`` per group (key ``None`` without groups)."""
-    return _profile_pass(df, value, group, ())[0]
+    return profile_pass(df, value, group, ())[0]
 
 
-def _profile_pass(
-    df: DataFrame, value: str, group: str | None, fractions: Sequence[float]
-) -> tuple[dict[Hashable, tuple[int, object, object, int]], dict[Hashable, dict[float, object]]]:
-    """Profiles per group and, for each of ``fractions``, an approximate quantile (rank error <= 1 / ACCURACY)."""
+def profile_pass(
+    df: DataFrame, value: str, group: str | None, fractions: Sequence[float], moments: bool = False
+) -> tuple[dict[Hashable, tuple[int, object, object, int]], dict[Hashable, dict[float, object]], dict[Hashable, tuple]]:
+    """Profiles per group, approximate quantiles at ``fractions`` (rank error <= 1 / ACCURACY) and,
+    with ``moments``, each group's mean and sample standard deviation, all in one aggregation."""
     aggs = [
         F.count(F.col(value)).alias("n"),
         F.min(value).alias("lo"),
@@ -87,8 +88,10 @@ def _profile_pass(
     fracs = sorted(set(fractions))
     if fracs:
         aggs.append(F.percentile_approx(value, fracs, ACCURACY).alias("pa"))
+    if moments:
+        aggs += [F.avg(value).alias("mean"), F.stddev_samp(value).alias("std")]
     rows = (df.groupBy(group).agg(*aggs) if group else df.agg(*aggs)).collect()
-    prof, approx = {}, {}
+    prof, approx, extra = {}, {}, {}
     for r in rows:
         if not r["n"]:
             continue
@@ -96,7 +99,14 @@ def _profile_pass(
         prof[key] = (r["n"], r["lo"], r["hi"], r["nd"])
         if fracs:
             approx[key] = dict(zip(fracs, r["pa"]))
-    return prof, approx
+        if moments:
+            extra[key] = (r["mean"], r["std"])
+    return prof, approx, extra
+
+
+def quantile_fractions(qs: Sequence[float]) -> list[float]:
+    """Fractions to bracket every quantile in ``qs`` (sized for the smallest group that needs brackets)."""
+    return sorted({f for q in qs for f in bracket_fractions(q, BRACKET_MIN_ROWS)})
 
 
 def bracket_fractions(q: float, n: int) -> tuple[float, float]:
@@ -341,14 +351,13 @@ def exact_quantiles(
     qs: Sequence[float],
     group: str | None = None,
     profiles: dict | None = None,
+    approx: dict[Hashable, dict[float, object]] | None = None,
 ) -> dict[Hashable, dict[float, float]]:
     """Linearly interpolated quantiles at position (n-1)q of the sorted non-null values, per group."""
     data = df.select(*([F.col(group)] if group else []), F.col(value)).where(F.col(value).isNotNull())
-    approx: dict[Hashable, dict[float, object]] = {}
+    approx = approx or {}
     if profiles is None:
-        # Brackets are sized for the smallest group large enough to need them.
-        fracs = sorted({f for q in qs for f in bracket_fractions(q, BRACKET_MIN_ROWS)})
-        profiles, approx = _profile_pass(data, value, group, fracs)
+        profiles, approx, _ = profile_pass(data, value, group, quantile_fractions(qs))
     prof = profiles
     wanted: dict[Hashable, set[int]] = defaultdict(set)
     plan: dict[tuple[Hashable, float], tuple[int, int, float]] = {}
@@ -371,24 +380,46 @@ def exact_quantiles(
     return out
 
 
+def _stacked(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return (
+        df.select(
+            F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns])).alias("_s")
+        )
+        .select("_s.column", "_s.value")
+        .where(F.col("value").isNotNull())
+    )
+
+
 def column_quantiles(df: DataFrame, columns: Sequence[str], qs: Sequence[float]) -> dict[str, dict[float, float]]:
     """Quantiles of several columns in shared passes (columns are stacked as groups).
 
     ``df`` must already have missing values (NaN included) turned into nulls.
     The stacked values are persisted for the few passes of the search.
     """
+    return {c: s["quantiles"] for c, s in column_summaries(df, columns, qs, moments=False).items()}
+
+
+def column_summaries(
+    df: DataFrame, columns: Sequence[str], qs: Sequence[float], moments: bool = True
+) -> dict[str, dict]:
+    """Per column: count, min, max, mean and sample std of the non-null values, and exact quantiles.
+
+    One aggregation over the stacked columns gives the counts, extremes,
+    moments and the approximate brackets of the quantiles; one more pass
+    settles the quantiles exactly (more only if a bracket misses).
+    ``df`` must already have missing values (NaN included) turned into nulls.
+    """
     if not columns:
         return {}
-    stacked = (
-        df.select(
-            F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns])).alias("_s")
-        )
-        .select("_s.column", "_s.value")
-        .where(F.col("value").isNotNull())
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    stacked = _stacked(df, columns).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        res = exact_quantiles(stacked, "value", qs, group="column")
+        prof, approx, extra = profile_pass(stacked, "value", "column", quantile_fractions(qs), moments)
+        quant = exact_quantiles(stacked, "value", qs, group="column", profiles=prof, approx=approx) if prof else {}
     finally:
         stacked.unpersist()
-    return {c: dict(res.get(c, {})) for c in columns}
+    out = {}
+    for c in columns:
+        n, lo, hi, _ = prof.get(c, (0, None, None, 0))
+        mean, std = extra.get(c, (None, None))
+        out[c] = {"count": n, "min": lo, "max": hi, "mean": mean, "std": std, "quantiles": dict(quant.get(c, {}))}
+    return out

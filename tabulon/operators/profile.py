@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabulon.functions.missing import clean, is_numeric, missing, present
-from tabulon.operators.order_stats import column_quantiles
+from tabulon.operators.order_stats import column_summaries
 from tabulon.operators.relational import with_position
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -116,30 +116,20 @@ def _numeric_stats(df: DataFrame, columns: Sequence[str]) -> dict[str, dict]:
     if not columns:
         return {}
     cleaned = df.select(*[clean(df, c).cast("double").alias(c) for c in columns])
-    aggs = []
-    for i, c in enumerate(columns):
-        aggs += [
-            F.count(c).alias(f"n{i}"),
-            F.avg(c).alias(f"mean{i}"),
-            F.stddev_samp(c).alias(f"std{i}"),
-            F.min(c).alias(f"min{i}"),
-            F.max(c).alias(f"max{i}"),
-        ]
-    row = cleaned.agg(*aggs).first()
-    quart = column_quantiles(cleaned, columns, QUARTILES)
+    summaries = column_summaries(cleaned, columns, QUARTILES)
     out = {}
-    for i, c in enumerate(columns):
-        n = row[f"n{i}"]
-        q = quart.get(c, {})
+    for c in columns:
+        s = summaries[c]
+        q = s["quantiles"]
         out[c] = {
-            "count": n,
-            "mean": row[f"mean{i}"],
-            "std": row[f"std{i}"] if n >= 2 else None,
-            "min": row[f"min{i}"],
+            "count": s["count"],
+            "mean": s["mean"],
+            "std": s["std"] if s["count"] >= 2 else None,
+            "min": s["min"],
             "q25": q.get(0.25),
             "q50": q.get(0.5),
             "q75": q.get(0.75),
-            "max": row[f"max{i}"],
+            "max": s["max"],
         }
     return out
 
