@@ -1,8 +1,9 @@
 """Even shards that keep linked documents together: balanced label propagation.
 
-Documents start in evenly filled shards. In every round the copies of a text vote for the shards
-that hold most of them; copies elsewhere move there, each changing places with a document that
-has no links. Because every move is an exchange, the shards' row counts stay equal all along.
+Every shard has a quota of rows. Linked documents start group by group, in shards filled in
+proportion. In every round the members of a group that lies in several shards vote for those that hold most
+of it, and members elsewhere move there as far as the quota leaves seats. Documents without
+links take the seats that remain, so row counts come out equal whatever moved.
 
 Defined cases: a null text counts as empty; equal texts are linked, whatever their ids; a group
 larger than a shard fills as many shards as it needs; an empty table gives no rows.
@@ -10,6 +11,8 @@ larger than a shard fills as many shards as it needs; an empty table gives no ro
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,33 +27,48 @@ ROUNDS = 12
 def even_shards(docs: DataFrame, link: str, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
     """``docs`` with ``shard`` (0 to shards - 1): row counts differ by one at most, rows of equal ``link`` lie together.
 
-    ``docs`` needs a unique long column ``row``. Each round costs joins of (row, link, shard) only.
+    ``docs`` needs a unique long column ``row``. Rounds work on the members of divided groups alone.
     """
-    spread = running_total(docs, [], F.xxhash64("row"), F.lit(1), "_rank", [F.col("row")])
-    groups = docs.groupBy(F.col(link).alias("link")).agg(F.count("*").alias("size")).where("size > 1")
-    now = spread.select("row", F.col(link).alias("link"), (F.col("_rank") % shards).cast("int").alias("shard"))
-    now = saved(now.join(groups, "link", "left").select("row", F.when(F.col("size").isNotNull(), F.col("link")).alias("link"), "size", "shard"), "shards")
+    total = docs.count()
+    groups = saved(docs.groupBy(F.col(link).alias("link")).agg(F.count("*").alias("size")).where("size > 1"), "groups")
+    n_linked = groups.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    starts = running_total(groups, [], F.xxhash64("link"), F.col("size"), "start", [F.col("link")])
+    rows = docs.select("row", F.col(link).alias("link"))
+    linked = running_total(rows.join(groups.select("link"), "link", "left_semi"), ["link"], F.xxhash64("row"), F.lit(1), "turn", [F.col("row")])
+    quotas = [total * (s + 1) // shards - total * s // shards for s in range(shards)]
+    ends = [total * s // shards * n_linked // max(total, 1) for s in range(1, shards)]
+    place = F.size(F.filter(F.lit(ends), lambda e: e <= F.col("start") + F.col("turn"))) if ends else F.lit(0)
+    now = saved(linked.join(starts, "link").select("row", "link", "size", place.alias("shard")), "shards")
+
+    def seats(now: DataFrame) -> list[int]:
+        taken = {r.shard: r["count"] for r in now.groupBy("shard").count().collect()}
+        return [quota - taken.get(s, 0) for s, quota in enumerate(quotas)]
+
     for _ in range(rounds):
-        free = now.where("link is null").groupBy("shard").agg(F.count("*").alias("free"))
-        votes = now.where("link is not null").groupBy("link", "size", "shard").agg(F.count("*").alias("votes"))
-        votes = votes.join(F.broadcast(free), "shard", "left").fillna(0, ["free"])
+        free = seats(now)
+        votes = now.groupBy("link", "size", "shard").agg(F.count("*").alias("votes")).where("votes < size")
+        votes = votes.withColumn("free", F.element_at(F.lit(free), F.col("shard") + 1))
         # A group settles in the fewest shards that can hold it: those where it has most members already.
-        best = Window.partitionBy("link").orderBy(F.desc("votes"), F.xxhash64("link", "shard"), "shard")
-        votes = votes.withColumn("could_hold", F.col("votes") + F.col("free")).withColumn("before", F.coalesce(F.sum("could_hold").over(best.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        homes = votes.where("before < size").withColumn("wanted", F.least(F.col("free"), F.col("size") - F.col("before") - F.col("votes"))).select("link", "shard", "wanted")
-        movers = now.where("link is not null").join(homes.select("link", "shard"), ["link", "shard"], "left_anti")
-        movers = running_total(movers, ["link"], F.xxhash64("row"), F.lit(1), "rank", [F.col("row")])
-        ends = homes.where("wanted > 0").withColumn("end", F.sum("wanted").over(Window.partitionBy("link").orderBy("shard")))
-        seats = ends.select("link", F.col("shard").alias("target"), (F.col("end") - F.col("wanted")).alias("start"), "end")
-        movers = movers.join(seats, "link").where("rank >= start and rank < end").select("row", "shard", "target")
+        best = Window.partitionBy("link").orderBy(F.desc("votes"), "shard").rowsBetween(Window.unboundedPreceding, -1)
+        votes = votes.withColumn("before", F.coalesce(F.sum(F.col("votes") + F.col("free")).over(best), F.lit(0)))
+        homes = saved(votes.where("before < size").withColumn("wanted", F.least(F.col("free"), F.col("size") - F.col("before") - F.col("votes"))), "shard-votes")
+        order = Window.partitionBy("link").orderBy("shard")
+        offers = homes.where("wanted > 0").withColumn("end", F.sum("wanted").over(order))
+        offers = offers.select("link", F.col("shard").alias("target"), (F.col("end") - F.col("wanted")).alias("first"), "end")
+        movers = now.join(offers.select("link").distinct(), "link", "left_semi").join(homes.select("link", "shard"), ["link", "shard"], "left_anti")
+        movers = running_total(movers, ["link"], F.xxhash64("row"), F.lit(1), "turn", [F.col("row")])
+        movers = movers.join(offers, "link").where("turn >= first and turn < end").select("row", "target")
+        # Several groups may want the same seats.
         movers = running_total(movers, ["target"], F.xxhash64("row"), F.lit(1), "turn", [F.col("row")])
-        fillers = running_total(now.where("link is null"), ["shard"], F.xxhash64("row"), F.lit(1), "turn", [F.col("row")])
-        swaps = movers.join(fillers.select(F.col("row").alias("other"), F.col("shard").alias("target"), "turn"), ["target", "turn"])
-        moves = saved(swaps.select(F.explode(F.array(F.struct("row", F.col("target").alias("to")), F.struct(F.col("other").alias("row"), F.col("shard").alias("to"))))).select("col.*"), "shard-moves")
+        moves = saved(movers.where(F.col("turn") < F.element_at(F.lit(free), F.col("target") + 1)), "shard-moves")
         if moves.isEmpty():
             break
-        now = saved(now.join(moves, "row", "left").select("row", "link", "size", F.coalesce("to", "shard").alias("shard")), "shards")
-    return docs.join(now.select("row", "shard"), "row")
+        now = saved(now.join(moves.select("row", "target"), "row", "left").select("row", "link", "size", F.coalesce("target", "shard").alias("shard")), "shards")
+
+    ends = [*accumulate(seats(now))]
+    others = running_total(rows.join(groups.select("link"), "link", "left_anti"), [], F.xxhash64("row"), F.lit(1), "turn", [F.col("row")])
+    others = others.select("row", F.size(F.filter(F.lit(ends), lambda e: e <= F.col("turn"))).alias("shard"))
+    return docs.join(now.select("row", "shard").union(others), "row")
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
