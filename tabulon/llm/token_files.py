@@ -36,8 +36,9 @@ from tabulon.session import fresh_shared_path
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
-#: Words whose ids a Python worker remembers at a time.
-REMEMBERED_WORDS = 1_000_000
+#: Stems whose ids a Python worker remembers at a time.
+REMEMBERED_STEMS = 1_500_000
+MARKS = tuple(bytes([m]) for m in b".,;:!?")
 #: Documents of a block at most, and ids after which a block ends.
 BLOCK_DOCS, BLOCK_IDS = 4096, 1 << 22
 #: Stands for a missing document id in the files.
@@ -68,26 +69,39 @@ def decode(control: bytes, data: bytes, n: int) -> np.ndarray:
 def word_ids(texts: list[bytes], tokenizer_json: str) -> Iterator[np.ndarray]:
     """The tokenizer's ids of each text.
 
-    The tokenizer drops white space and never joins what it separates, so each
-    distinct word is encoded once and remembered.
+    The tokenizer drops white space and never joins what it separates, nor a letter with a mark after it, and
+    takes A-Z as a-z. So each distinct stem is encoded once and remembered.
     """
     if tokenizer_json not in _known:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         _known[tokenizer_json] = Tokenizer.from_str(tokenizer_json), {}
-    tokenizer, ids = _known[tokenizer_json]
+    tokenizer, known = _known[tokenizer_json]
     split = [t.split() for t in texts]
-    new = list(set().union(*split).difference(ids))
-    if len(ids) + len(new) > REMEMBERED_WORDS:
-        ids.clear()
-        new = list(set().union(*split))
+    parts = {word: stem_and_mark(word) for word in set().union(*split)}
+    stems = {s for pair in parts.values() for s in pair}
+    if len(known) + len(stems) > REMEMBERED_STEMS:
+        known.clear()
+    new = list(stems.difference(known))
     for start in range(0, len(new), 10_000):
         some = new[start : start + 10_000]
-        for word, found in zip(some, tokenizer.encode_batch([w.decode() for w in some], add_special_tokens=False)):
-            ids[word] = np.array(found.ids, "<u4").tobytes()
+        for stem, found in zip(some, tokenizer.encode_batch([w.decode() for w in some], add_special_tokens=False)):
+            known[stem] = np.array(found.ids, "<u4").tobytes()
+    ids = {word: known[stem] + known[mark] for word, (stem, mark) in parts.items()}
     for words in split:
         yield np.frombuffer(b"".join(map(ids.__getitem__, words)), "<u4")
 
 
+def stem_and_mark(word: bytes) -> tuple[bytes, bytes]:
+    """A word in lower case, parted from a single punctuation mark that follows its last letter.
+
+    Words that may hold the name of a special token stay as they are.
+    """
+    if b"<|" in word:
+        return word, b""
+    word = word.lower()
+    return (word[:-1], word[-1:]) if word[-1:] in MARKS and word[-2:-1].isalpha() else (word, b"")
+
+
 def write_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int = END_ID) -> DataFrame:
     """Writes the files of ``docs`` (doc_id, text) to ``folder``; returns their manifest (file, path, docs, ids)."""
     spark = docs.sparkSession
