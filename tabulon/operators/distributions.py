@@ -95,15 +95,14 @@ def auto_bin_count(n: int, lo: float, hi: float, q1: float, q3: float) -> int:
     """Bin count of the automatic rule: the smaller width of Sturges and Freedman-Diaconis.
 
     The Freedman-Diaconis width is first raised to at least ``range / (2 sqrt n)``,
-    which bounds the count; with a zero IQR, Sturges alone decides.
+    which bounds the count.
     """
     r = hi - lo
     if r == 0 or n == 0:
         return 1
     sturges = r / (math.log2(n) + 1.0)
     fd = max(2.0 * (q3 - q1) * n ** (-1.0 / 3.0), r / (2.0 * math.sqrt(n)))
-    width = min(fd, sturges) if q3 > q1 else sturges
-    return max(1, math.ceil(r / width))
+    return max(1, math.ceil(r / min(fd, sturges)))
 
 
 def faceted_histogram(df: DataFrame, columns: Sequence[str], name: str = "variable") -> DataFrame:

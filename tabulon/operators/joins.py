@@ -7,43 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is ever shipped whole to every executor.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def bounded_broadcasts(tables: Sequence[DataFrame], max_rows: int = BROADCAST_ROW_LIMIT) -> list[DataFrame]:
-    """Mark each table for broadcast only if it provably has at most ``max_rows`` rows.
-
-    The sizes are checked in one small job (each table is read up to
-    ``max_rows + 1`` rows). A table over the bound is returned unmarked, so the
-    planner falls back to a shuffle join for it.
-    """
-    if not tables:
-        return []
-    probes = [
-        t.limit(max_rows + 1).groupBy().count().withColumn("_i", F.lit(i)) for i, t in enumerate(tables)
-    ]
-    union = probes[0]
-    for p in probes[1:]:
-        union = union.unionByName(p)
-    sizes = {r["_i"]: r["count"] for r in union.collect()}
-    return [F.broadcast(t) if sizes[i] <= max_rows else t for i, t in enumerate(tables)]
-
-
 def join_lookups(
     df: DataFrame,
     lookups: Sequence[tuple[DataFrame, str, str]],
-    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Append a description column for each ``(lookup, code column, description column)``.
 
     Left joins: a null code, or a code absent from its lookup, keeps the row with
     a null description. Lookup keys must be unique (else rows would multiply).
-    Small lookups are broadcast after a size check; all joins then run inside the
-    same stage as ``df`` without shuffling it.
+    The planner broadcasts lookups by their size in bytes, so that ``df`` is not
+    shuffled for them, and shuffles for larger ones.
     """
     dims = [lk.select(F.col(key), F.col(desc)) for lk, key, desc in lookups]
-    dims = bounded_broadcasts(dims, max_broadcast_rows)
     out = df
     for dim, (_, key, _) in zip(dims, lookups):
         out = out.join(dim, on=key, how="left")

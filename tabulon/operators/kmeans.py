@@ -44,10 +44,11 @@ from pyspark.sql import types as T
 from tabulon.functions.missing import clean, present
 from tabulon.session import ship_package
 
+# Passes of Lloyd's iterations from given centres; fits have no limit and end at a fixed point.
 MAX_ITER = 300
-N_INIT = 10
-# Unconverged starts this much worse than a converged one stop iterating.
-PRUNE_RATIO = 1.05
+N_INIT = 5
+# Passes without a lower inertia after which only rounding moves points between equally near centres.
+STALLED = 5
 
 
 @dataclass
@@ -151,7 +152,8 @@ class _Run:
     iterations: int = 0
     converged: bool = False
     failed: bool = False
-    pruned: bool = False
+    lowest: float = float("inf")
+    stalled: int = 0
     keep_order: bool = False
 
     @property
@@ -166,14 +168,13 @@ def _spread(points: DataFrame) -> DataFrame:
 
 
 def _partition_pass(points: DataFrame, d: int, step, schema: str) -> DataFrame:
-    """Run ``step`` over each partition's points (numpy) and merge the small per-partition rows in Spark."""
+    """Run ``step`` over each batch of points (numpy); Spark merges the few rows each gives."""
 
     ship_package(points.sparkSession)
 
     def per_partition(batches):
-        xs = [b.to_numpy(dtype="float64", na_value=np.nan) for b in batches]
-        x = np.concatenate(xs) if xs else np.empty((0, d))
-        yield step(x)
+        for batch in batches:
+            yield step(batch.to_numpy(dtype="float64", na_value=np.nan))
 
     return points.mapInPandas(per_partition, schema)
 
@@ -230,44 +231,12 @@ def _merge(points: DataFrame, d: int, step, keys: list[str], extra: str) -> list
     cols = [f"x{i}" for i in range(d)]
     schema = ", ".join(f"{k} int" for k in keys) + f", {extra}, " + ", ".join(f"{c} double" for c in cols)
     parts = _partition_pass(points, d, step, schema)
-    if _few_partitions(points):
-        return _merge_on_driver(parts.toPandas(), keys, cols, "pot" in extra)
     aggs = [F.min_by(F.array(*[F.col(c) for c in cols]), F.col("key")).alias("x")]
     if "pot" in extra:
         aggs.append(F.sum("pot").alias("pot"))
     return parts.groupBy(*keys).agg(*aggs).collect()
 
 
-# Up to this many partitions, per-partition statistics (a few rows per model
-# and cluster each) are merged on the driver instead of through a shuffle.
-DRIVER_MERGE_PARTITIONS = 16
-
-
-def _few_partitions(points: DataFrame) -> bool:
-    return points.rdd.getNumPartitions() <= DRIVER_MERGE_PARTITIONS
-
-
-def _merge_on_driver(pdf: pd.DataFrame, keys: list[str], cols: list[str], with_pot: bool) -> list[dict]:
-    """Vectorised merge: the smallest-key row per group, and summed potentials."""
-    if pdf.empty:
-        return []
-    groups = pdf[keys].drop_duplicates()
-    keyed = pdf[pdf["key"].notna()].sort_values("key", kind="stable").drop_duplicates(keys)
-    merged = groups.merge(keyed[keys + cols], on=keys, how="left")
-    if with_pot:
-        pots = pdf.groupby(keys, as_index=False)["pot"].sum(min_count=1)
-        merged = merged.merge(pots, on=keys, how="left")
-    out = []
-    for rec in merged.to_dict("records"):
-        row = {k: int(rec[k]) for k in keys}
-        xs = [rec[c] for c in cols]
-        row["x"] = None if any(v != v for v in xs[:1]) else [float(v) for v in xs]
-        if with_pot:
-            row["pot"] = None if rec["pot"] != rec["pot"] else float(rec["pot"])
-        out.append(row)
-    return out
-
-
 def _seed(points: DataFrame, d: int, runs: list[_Run], trials_of) -> None:
     """Greedy k-means++ seeding of every run in ``k + 1`` passes.
 
@@ -446,10 +415,7 @@ def _lloyd_pass(points: DataFrame, d: int, runs: list[_Run]) -> dict[int, dict[i
     schema = "m int, j int, n long, sd double, sc long, " + ", ".join(f"sx{f} double" for f in range(d))
     parts = _partition_pass(points, d, step, schema)
     sums = ["n", "sd", "sc", *[f"sx{f}" for f in range(d)]]
-    if _few_partitions(points):
-        rows = parts.toPandas().groupby(["m", "j"], as_index=False)[sums].sum(min_count=1).to_dict("records")
-    else:
-        rows = parts.groupBy("m", "j").agg(*[F.sum(c).alias(c) for c in sums]).collect()
+    rows = parts.groupBy("m", "j").agg(*[F.sum(c).alias(c) for c in sums]).collect()
     out: dict[int, dict[int, tuple]] = {}
     for r in rows:
         m, j = int(r["m"]), int(r["j"])
@@ -458,39 +424,8 @@ def _lloyd_pass(points: DataFrame, d: int, runs: list[_Run]) -> dict[int, dict[i
     return out
 
 
-def _prune(runs: list[_Run], active: list[_Run], ratio: float | None) -> list[_Run]:
-    """Stop starts that can no longer matter.
-
-    Lloyd inertia only decreases, so an unconverged start whose inertia already
-    exceeds ``ratio`` times the best converged start of its model, or (after a
-    few steps) ``2 x ratio - 1`` times the best current inertia of any start of
-    its model, is very unlikely to end up the best; it stops iterating.
-    """
-    if ratio is None:
-        return active
-    best_done: dict[int, float] = {}
-    best_now: dict[int, float] = {}
-    for run in runs:
-        if run.failed or run.pruned or not run.counts:
-            continue
-        key = id(run.spec)
-        best_now[key] = min(best_now.get(key, float("inf")), run.inertia)
-        if run.converged and all(run.counts):
-            best_done[key] = min(best_done.get(key, float("inf")), run.inertia)
-    keep = []
-    for run in active:
-        key = id(run.spec)
-        done = best_done.get(key)
-        if (done is not None and run.iterations >= 3 and run.inertia > ratio * done) or (
-            run.iterations >= 5 and run.inertia > (2 * ratio - 1) * best_now.get(key, float("inf"))
-        ):
-            run.pruned = True
-        else:
-            keep.append(run)
-    return keep
-
-
-def _iterate(points: DataFrame, d: int, runs: list[_Run], max_iter: int, prune_ratio: float | None = None) -> None:
+def _iterate(points: DataFrame, d: int, runs: list[_Run], max_iter: int | None) -> None:
+    """Lloyd passes over all runs together until each is at a fixed point, or has had ``max_iter`` passes."""
     active = [run for run in runs if not run.failed]
     while active:
         stats = _lloyd_pass(points, d, active)
@@ -506,17 +441,19 @@ def _iterate(points: DataFrame, d: int, runs: list[_Run], max_iter: int, prune_r
             changed = sum(g[2] for g in groups.values())
             run.inertia = float(sum(g[1] for g in groups.values()))
             run.counts = counts
-            if run.iterations > 1 and changed == 0:
+            run.stalled = 0 if run.inertia < run.lowest else run.stalled + 1
+            run.lowest = min(run.lowest, run.inertia)
+            if run.iterations > 1 and (changed == 0 or run.stalled >= STALLED):
                 run.centres = new
                 run.converged = True
                 continue
             run.prev = run.centres
             run.centres = new if run.keep_order else sorted(new)
-            if run.iterations < max_iter:
+            if max_iter is None or run.iterations < max_iter:
                 still.append(run)
-        active = _prune(runs, still, prune_ratio)
+        active = still
     # Runs stopped by the iteration cap: measure counts and inertia at the final centres.
-    capped = [run for run in runs if not run.failed and not run.converged and not run.pruned]
+    capped = [run for run in runs if not run.failed and not run.converged]
     if capped:
         for run in capped:
             run.prev = None
@@ -528,7 +465,7 @@ def _iterate(points: DataFrame, d: int, runs: list[_Run], max_iter: int, prune_r
 
 
 def fit_kmeans_specs(
-    df: DataFrame, specs: Sequence[FitSpec], seed: int = 0, n_init: int = N_INIT, max_iter: int = MAX_ITER
+    df: DataFrame, specs: Sequence[FitSpec], seed: int = 0, n_init: int = N_INIT
 ) -> dict[Hashable, KMeansModel]:
     """Fit every spec on the rows of ``df`` complete for its features, all in shared passes.
 
@@ -547,12 +484,12 @@ def fit_kmeans_specs(
             for s in range(n_init)
         ]
         _seed(points, len(columns), runs, lambda k: 2 + int(math.log(k)))
-        _iterate(points, len(columns), runs, max_iter, PRUNE_RATIO)
+        _iterate(points, len(columns), runs, None)
     finally:
         points.unpersist()
     out = {}
     for sp in specs:
-        good = [r for r in runs if r.spec is sp and not r.failed and not r.pruned and r.counts and all(r.counts)]
+        good = [r for r in runs if r.spec is sp and not r.failed and r.counts and all(r.counts)]
         if not good:
             raise ValueError(f"no k-means start with {sp.k} non-empty clusters for {sp.key!r} (too few distinct points?)")
         best = min(good, key=lambda r: (r.inertia, r.seed))
@@ -566,15 +503,14 @@ def fit_kmeans_many(
     ks: Sequence[int],
     seed: int = 0,
     n_init: int = N_INIT,
-    max_iter: int = MAX_ITER,
 ) -> dict[int, KMeansModel]:
     """Fit k-means for every ``k`` in ``ks`` on the complete rows of ``df``, all in shared passes."""
-    return fit_kmeans_specs(df, [FitSpec(k, k, list(features)) for k in ks], seed, n_init, max_iter)
+    return fit_kmeans_specs(df, [FitSpec(k, k, list(features)) for k in ks], seed, n_init)
 
 
-def fit_kmeans(df: DataFrame, features: Sequence[str], k: int, seed: int = 0, n_init: int = N_INIT, max_iter: int = MAX_ITER) -> KMeansModel:
+def fit_kmeans(df: DataFrame, features: Sequence[str], k: int, seed: int = 0, n_init: int = N_INIT) -> KMeansModel:
     """Seeded, repeatable Euclidean k-means on the complete rows of ``df``."""
-    return fit_kmeans_many(df, features, [k], seed, n_init, max_iter)[k]
+    return fit_kmeans_many(df, features, [k], seed, n_init)[k]
 
 
 def lloyd_from_centres(df: DataFrame, features: Sequence[str], centres: Sequence[Sequence[float]], max_iter: int = MAX_ITER) -> KMeansModel:

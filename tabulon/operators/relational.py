@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulon.functions.missing import clean, is_floating, is_numeric, missing, present
+from tabulon.sources.extract import materialised
 
 
 def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -126,14 +127,16 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     Rows are range-partitioned and sorted by ``order`` plus a seeded salt (so
     that many equal keys, even exact copies of one row, spread over several
     partitions). ``monotonically_increasing_id`` then carries the partition
-    number and the row's index inside its sorted partition, with no shuffle;
-    a running sum over the per-partition counts (one small row per partition)
-    gives the offsets.
+    number and the row's index inside its sorted partition. The partitioned rows
+    are saved before they are used twice, since partitioning by range anew would
+    draw other boundaries; a running sum over the per-partition counts (one small
+    row per partition) gives the offsets.
     """
     salted = df.withColumn("_salt", F.rand(17))
     full_order = [*order, F.col("_salt")]
     ordered = salted.repartitionByRange(*full_order).sortWithinPartitions(*full_order)
-    local = ordered.withColumn("_mid", F.monotonically_increasing_id()).withColumns(
+    numbered = materialised(ordered.withColumn("_mid", F.monotonically_increasing_id()).drop("_salt"), "positions")
+    local = numbered.withColumns(
         {"_part": F.shiftright("_mid", 33), "_local": F.col("_mid").bitwiseAND((1 << 33) - 1) + 1}
     )
     counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

@@ -51,12 +51,13 @@ def pearson_test(df: DataFrame, x: str, y: str, by: Sequence[str] = (), alpha: f
     r, t, p and reject_null are NULL when n < 3 or either side is constant;
     ``|r| = 1`` gives p = 0.
     """
-    data = _complete(df, [x, y], by)
-    for b in by:
-        data = data.where(F.col(b).isNotNull())
+    # Incomplete pairs become nulls, which every aggregate skips, so that a group without pairs keeps its row.
+    data = df.select(*by, clean(df, x).cast("double").alias(x), clean(df, y).cast("double").alias(y)).dropna(subset=list(by) or [x, y])
+    both = F.col(x).isNotNull() & F.col(y).isNotNull()
+    data = data.withColumns({x: F.when(both, F.col(x)), y: F.when(both, F.col(y))})
     grouped = data.groupBy(*by) if by else data.groupBy()
     agg = grouped.agg(
-        F.count(F.lit(1)).alias("n"),
+        F.count(x).alias("n"),
         F.covar_samp(x, y).alias("_cov"),
         F.stddev_samp(x).alias("_sx"),
         F.stddev_samp(y).alias("_sy"),
@@ -72,15 +73,16 @@ def pearson_test(df: DataFrame, x: str, y: str, by: Sequence[str] = (), alpha: f
 def group_ttest(df: DataFrame, value: str, group: Column | str, name: str, alpha: float = ALPHA) -> DataFrame:
     """Per group, a one-sample t test of its mean against the overall mean of all present values.
 
+    A group without present values keeps its row, with n = 0 and no mean.
     t = (mean - m) / (s / sqrt(n)) with n - 1 degrees of freedom; t, p,
     reject_null and direction are NULL when n < 2 or s = 0. ``direction`` is
     'higher' or 'lower' for a rejected null.
     """
     g = F.col(group) if isinstance(group, str) else group
-    data = df.select(g.alias(name), clean(df, value).cast("double").alias("v")).where(F.col("v").isNotNull())
+    data = df.select(g.alias(name), clean(df, value).cast("double").alias("v"))
     overall = data.agg(F.avg("v").alias("m")).first()["m"]
     grouped = data.where(F.col(name).isNotNull()).groupBy(name).agg(
-        F.count(F.lit(1)).alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("_s")
+        F.count("v").alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("_s")
     )
     ok = (F.col("n") >= 2) & (F.col("_s") > 0)
     t = F.when(ok, (F.col("mean") - F.lit(overall)) / (F.col("_s") / F.sqrt(F.col("n").cast("double"))))

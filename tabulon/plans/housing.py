@@ -19,6 +19,7 @@ cut-off date and to seven code lookups:
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,8 +31,8 @@ from tabulon.operators.aggregates import first_by_order, group_max
 from tabulon.operators.relational import filter_required_cutoff
 from tabulon.session import fresh_shared_path, shared_path
 from tabulon.sources.csv import read_csv, write_csv
-from tabulon.sources.extract import cached_extract, input_digest
-from tabulon.sources.jdbc import materialize_query, quote_identifier, read_jdbc
+from tabulon.sources.extract import cached_extract, files_state, input_digest
+from tabulon.sources.jdbc import identifier_quoting, materialize_query, read_jdbc
 from tabulon.sources.schemas import HOUSING_TABLES, LOOKUPS, PREDICTIONS, PROPERTIES
 from tabulon.sources.tables import read_table, read_tables, table_path
 
@@ -95,8 +96,9 @@ def housing_query(tables: dict[str, DataFrame], cutoff: str = CUTOFF) -> DataFra
 
 
 def extract_path(spark: SparkSession, data_dir: str) -> str:
-    """Default location of the housing extract built from ``data_dir``."""
-    digest = input_digest(*[table_path(data_dir, t) for t in HOUSING_TABLES], CUTOFF, EXTRACT_VERSION)
+    """Default location of the housing extract built from the files that ``data_dir`` holds now."""
+    files = files_state(spark, *[table_path(data_dir, t) for t in HOUSING_TABLES])
+    digest = input_digest(*files, CUTOFF, EXTRACT_VERSION)
     return shared_path(spark, "extracts", f"housing-{digest}")
 
 
@@ -334,11 +336,11 @@ def housing_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the extract, keep single-unit homes, drop sparse columns then rows, profile again.
 
     The profiles of the raw extract and the cleaned rows are saved as report
-    tables; the cleaned rows are saved as a table and re-read. Returns the
+    tables in a new folder; the cleaned rows are saved as a table and re-read. Returns the
     missing-value profile per column of the cleaned rows.
     """
     raw = housing_extract(spark, data_dir)
-    folder = shared_path(spark, "reports", f"housing-cleaning-{input_digest(data_dir, EXTRACT_VERSION)}")
+    folder = fresh_shared_path(spark, "housing-cleaning-report")
     save_reports(
         folder,
         {
@@ -360,12 +362,12 @@ def save_reports(folder: str, tables: dict[str, DataFrame]) -> None:
         df.write.mode("overwrite").parquet(f"{folder}/{name}")
 
 
-def housing_database_query(cutoff: str = CUTOFF) -> str:
+def housing_database_query(quote: Callable[[str], str], cutoff: str = CUTOFF) -> str:
     """The nine-table housing query in standard SQL, for a database holding the raw tables.
 
-    Column names are delimited (case-preserving), as Spark's JDBC writer creates them.
+    ``quote`` delimits column names the way the database does, as Spark's JDBC writer creates them.
     """
-    q = quote_identifier
+    q = quote
     props = ", ".join(f"p.{q(c)}" for c in PROPERTIES.fieldNames())
     descs = ", ".join(f"l{i}.{q(desc)}" for i, (_, _, desc) in enumerate(LOOKUPS))
     lookups = "\n".join(
@@ -390,7 +392,7 @@ def read_housing_query(spark: SparkSession, url: str, properties: dict[str, str]
     joins per range.
     """
     table = f"housing_result_{uuid.uuid4().hex[:12]}"
-    materialize_query(spark, url, housing_database_query(), table, properties)
+    materialize_query(spark, url, housing_database_query(identifier_quoting(spark, url)), table, properties)
     return read_jdbc(spark, url, table, "id", partitions, properties)
 
 

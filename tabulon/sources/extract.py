@@ -13,6 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tabulon.session import fresh_shared_path
+
 MARKER = "_SUCCESS"
 
 
@@ -65,6 +67,25 @@ def cached_extract(
     return reader.load(path)
 
 
+def materialised(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new shared folder and read back, so that later steps see one and the same result."""
+    path = fresh_shared_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def files_state(spark: SparkSession, *paths: str) -> list[str]:
+    """Name, size and modification time of every file below ``paths``: changes when the data do."""
+    found = []
+    for path in paths:
+        p, fs = _hadoop_path(spark, path)
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+    return sorted(found)
+
+
 def input_digest(*parts: str) -> str:
     """Short stable digest naming an extract after its inputs."""
     return hashlib.sha1("\x1f".join(parts).encode()).hexdigest()[:16]

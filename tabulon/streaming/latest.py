@@ -8,10 +8,9 @@ micro-batch after a failure gives the same state. The state lives in the
 state store under the checkpoint folder, so a stopped job resumes where it
 left off.
 
-Every micro-batch emits the parcels whose row changed (update mode) and
-``foreachBatch`` writes them to ``<table>/updates/epoch=<id>``, overwriting
-that epoch's folder: a replayed epoch rewrites the same rows. The current
-table is the per-parcel minimum over all update folders.
+Every micro-batch emits the parcels whose row changed (update mode), and
+``foreachBatch`` merges them into a table with one row per parcel. A replayed
+micro-batch changes nothing, since the same minimum wins again.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabulon.sources.schemas import PREDICTIONS
+from tabulon.streaming.upsert import BUCKET, merge_into_current, read_current
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -53,6 +53,7 @@ def start_latest_transactions(
     table_dir: str,
     checkpoint_dir: str,
     files_per_batch: int = 1,
+    buckets: int = 16,
 ) -> StreamingQuery:
     """Start (or resume) the stream over the Parquet files arriving in ``source_dir``.
 
@@ -64,8 +65,15 @@ def start_latest_transactions(
     stream = spark.readStream.schema(PREDICTIONS).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     updates = latest_by_parcel(stream)
 
+    def best_per_parcel(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("parcelid", BUCKET).agg(F.min("best").alias("best"))
+
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir}/updates/epoch={epoch_id}")
+        batch.persist()
+        try:
+            merge_into_current(spark, table_dir, batch, None, buckets=buckets, keep=best_per_parcel)
+        finally:
+            batch.unpersist()
 
     return (
         updates.writeStream.outputMode("update")
@@ -78,8 +86,7 @@ def start_latest_transactions(
 
 def read_latest_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current table: one row per parcel (parcelid, id, logerror, transactiondate)."""
-    updates = spark.read.parquet(f"{table_dir}/updates")
-    return _flatten(updates.groupBy("parcelid").agg(F.min("best").alias("best")))
+    return _flatten(read_current(spark, table_dir))
 
 
 def latest_transactions_batch(predictions: DataFrame) -> DataFrame:

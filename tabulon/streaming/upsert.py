@@ -1,103 +1,101 @@
-"""A current table keyed by parcel, merged batch by batch (newest record per parcel wins).
+"""A current table keyed by parcel, merged batch by batch (one row per key stays).
 
-The table is stored as Parquet partitioned into ``buckets`` hash buckets of the
-key. Merging a batch rewrites only the buckets the batch touches:
+The table lies in hash buckets of the key. Merging a batch writes the buckets
+that the batch touches to a new folder, and then a new version file that says
+where each bucket is. A reader or writer takes the newest version file, so a
+table is always whole: a merge that stops before its version file is in place
+has changed nothing, and a retry starts from the table as it is then.
 
-1. the merged content of those buckets (old rows plus the batch, reduced to
-   the largest ``id`` per key) is written to a staging folder with a
-   completion marker;
-2. the staged bucket folders replace the table's bucket folders by renames;
-3. a marker records the batch as applied.
-
-The merge is idempotent and order-insensitive (a per-key maximum), so loading
-batches in any order, in any number, or loading one twice gives the same
-table. A failure between the steps is repaired by rerunning the batch: a
-complete staging folder is republished as it is.
+Keeping one row per key does not depend on order, so loading batches in any
+order, in any number, or loading one twice gives the same table. One process
+writes to a table at a time. Folders of older versions stay for readers that still use them.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabulon.operators.aggregates import first_by_order
-from tabulon.sources.extract import _hadoop_path, is_complete, path_exists, write_marker
+from tabulon.sources.extract import _hadoop_path, path_exists
 
 BUCKET = "_bucket"
 
 
-def _bucket_expr(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def newest_row(key: str, order_col: str) -> Callable[[DataFrame], DataFrame]:
+    """Keeps the row with the largest ``order_col`` of each key."""
 
+    def keep(df: DataFrame) -> DataFrame:
+        return first_by_order(df, key, [-F.col(order_col)], [c for c in df.columns if c != key]).select(*df.columns)
 
-def _newest(df: DataFrame, key: str, order_col: str) -> DataFrame:
-    payload = [c for c in df.columns if c != key]
-    return first_by_order(df, key, [-F.col(order_col)], payload).select(*df.columns)
+    return keep
 
 
 def merge_into_current(
     spark: SparkSession,
     table_dir: str,
     batch: DataFrame,
-    batch_id: str,
+    batch_id: str | None,
     key: str = "parcelid",
     order_col: str = "id",
     buckets: int = 64,
+    keep: Callable[[DataFrame], DataFrame] | None = None,
 ) -> bool:
-    """Merge ``batch`` into the table at ``table_dir``; returns False when the batch was already applied."""
-    applied = f"{table_dir}/_batches/{batch_id}"
-    if path_exists(spark, applied):
+    """Merge ``batch`` into the table at ``table_dir``; returns False when the batch was already applied.
+
+    ``keep`` reduces rows to one per key (by default the largest ``order_col``). ``buckets`` holds for a new table;
+    batches without an id are not recorded.
+    """
+    version, state = _newest_version(spark, table_dir)
+    if batch_id in state["batches"]:
         return False
-    data_dir = f"{table_dir}/data"
-    staged = f"{table_dir}/_staging/{batch_id}"
-    created = False
-    if not is_complete(spark, staged):
-        keyed = batch.withColumn(BUCKET, _bucket_expr(key, buckets))
-        merged = keyed
-        if path_exists(spark, data_dir):
-            # Only the buckets this batch touches are read (dynamic partition pruning
-            # through the semi-join on the partition column).
-            touched = keyed.select(BUCKET).distinct()
-            current = spark.read.parquet(data_dir).join(touched, BUCKET, "left_semi")
-            merged = keyed.unionByName(current.select(*keyed.columns))
-        _newest(merged, key, order_col).write.mode("overwrite").partitionBy(BUCKET).parquet(staged)
-        created = True
-    _publish(spark, staged, data_dir, f"{table_dir}/_replaced/{batch_id}-{uuid.uuid4().hex[:8]}")
-    write_marker(spark, applied)
-    if created:
-        p, fs = _hadoop_path(spark, staged)
-        fs.delete(p, True)
+    state["buckets"] = state["buckets"] or buckets
+    keyed = batch.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(state["buckets"])).cast("int"))
+    touched = [r[BUCKET] for r in keyed.select(BUCKET).distinct().collect()]
+    present = [state["folders"][str(b)] for b in touched if str(b) in state["folders"]]
+    merged = keyed
+    if present:
+        current = spark.read.schema(batch.schema).parquet(*present)
+        merged = keyed.unionByName(current.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(state["buckets"])).cast("int")))
+    folder = f"{table_dir}/data/{uuid.uuid4().hex}"
+    rows = (keep or newest_row(key, order_col))(merged)
+    rows.repartition(max(1, len(touched)), BUCKET).write.partitionBy(BUCKET).parquet(folder)
+    state["folders"] |= {str(b): f"{folder}/{BUCKET}={b}" for b in touched}
+    state["batches"] += [batch_id] if batch_id else []
+    _publish(spark, table_dir, version + 1, state)
     return True
 
 
-def _publish(spark: SparkSession, staged: str, data_dir: str, replaced: str) -> None:
-    """Move each staged bucket folder into the table, replacing the old one.
+def _newest_version(spark: SparkSession, table_dir: str) -> tuple[int, dict]:
+    versions = f"{table_dir}/versions"
+    if not path_exists(spark, versions):
+        return 0, {"buckets": 0, "folders": {}, "batches": []}
+    p, fs = _hadoop_path(spark, versions)
+    names = [f.getPath().getName() for f in fs.listStatus(p)]
+    newest = max((n for n in names if n.endswith(".json")), default=None)
+    if newest is None:
+        return 0, {"buckets": 0, "folders": {}, "batches": []}
+    return int(newest.removesuffix(".json")), json.loads(spark.read.text(f"{versions}/{newest}", wholetext=True).first()[0])
 
-    A bucket is replaced by two renames (old folder aside, staged folder in).
-    If this stops midway, rerunning the batch moves the buckets still left in
-    the (complete) staging folder; the moved ones are already in place.
-    """
-    src, fs = _hadoop_path(spark, staged)
-    jvm = spark.sparkContext._jvm
-    dst_root = jvm.org.apache.hadoop.fs.Path(data_dir)
-    aside_root = jvm.org.apache.hadoop.fs.Path(replaced)
-    fs.mkdirs(dst_root)
-    fs.mkdirs(aside_root)
-    for status in fs.listStatus(src):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith(f"{BUCKET}=")):
-            continue
-        target = jvm.org.apache.hadoop.fs.Path(dst_root, name)
-        if fs.exists(target):
-            fs.rename(target, jvm.org.apache.hadoop.fs.Path(aside_root, name))
-        fs.rename(status.getPath(), target)
-    fs.delete(aside_root, True)
+
+def _publish(spark: SparkSession, table_dir: str, version: int, state: dict) -> None:
+    """Puts the version file in place by one rename, which either happens or does not."""
+    draft, fs = _hadoop_path(spark, f"{table_dir}/versions/draft-{uuid.uuid4().hex}")
+    final, _ = _hadoop_path(spark, f"{table_dir}/versions/{version:010d}.json")
+    out = fs.create(draft, False)
+    out.write(bytearray(json.dumps(state).encode()))
+    out.close()
+    if fs.exists(final) or not fs.rename(draft, final):
+        raise RuntimeError(f"version {version} of {table_dir} could not be published; another process may have written to it")
 
 
 def read_current(spark: SparkSession, table_dir: str, schema: T.StructType | None = None) -> DataFrame:
-    """The current table without its bucket column (columns in ``schema`` order when given)."""
-    df = spark.read.parquet(f"{table_dir}/data").drop(BUCKET)
-    return df.select(*schema.fieldNames()) if schema is not None else df
+    """The current table (columns in ``schema`` order when given)."""
+    _, state = _newest_version(spark, table_dir)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*state["folders"].values())

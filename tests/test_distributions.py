@@ -15,8 +15,7 @@ def _np_auto_edges(x):
     r = hi - lo
     sturges = r / (math.log2(n) + 1)
     fd = max(2 * (q3 - q1) * n ** (-1 / 3), r / (2 * math.sqrt(n)))
-    w = min(fd, sturges) if q3 > q1 else sturges
-    return lo, hi, math.ceil(r / w)
+    return lo, hi, math.ceil(r / min(fd, sturges))
 
 
 def test_faceted_histogram_shared_bins(spark):
@@ -33,6 +32,10 @@ def test_faceted_histogram_shared_bins(spark):
         assert np.abs(np.array(counts) - expected).sum() <= 2  # edge rounding may move a value by one bin
 
 
+def test_automatic_bins_without_a_spread_between_the_quartiles():
+    assert distributions.auto_bin_count(100, 0.0, 1.0, 0.5, 0.5) == 20
+
+
 def test_log_histogram_counts_excluded(spark):
     vals = [0.5, 0.01, -0.2, 0.0, 1.5, None, float("nan"), 0.3]
     df = spark.createDataFrame([(v,) for v in vals], "x double")
