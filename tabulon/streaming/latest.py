@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tabulon.sources.extract import materialised
 from tabulon.sources.schemas import PREDICTIONS
 from tabulon.streaming.upsert import BUCKET, merge_into_current, read_current
 
@@ -69,11 +70,8 @@ def start_latest_transactions(
         return rows.groupBy("parcelid", BUCKET).agg(F.min("best").alias("best"))
 
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
-        batch.persist()
-        try:
-            merge_into_current(spark, table_dir, batch, None, buckets=buckets, keep=best_per_parcel)
-        finally:
-            batch.unpersist()
+        # Saved first, since the merge reads the batch twice and each reading would run the stateful step.
+        merge_into_current(batch.sparkSession, table_dir, materialised(batch, "epoch"), None, buckets=buckets, keep=best_per_parcel)
 
     return (
         updates.writeStream.outputMode("update")
