@@ -116,8 +116,8 @@ def mixed_copies(docs: DataFrame) -> DataFrame:
 
     The count is rounded to whole texts, which matters for the one document of a source that the end of its last turn cuts.
     """
-    docs = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "mix-documents")
-    _, mixed = mix(docs.select(F.col("_row").alias("row"), "source", word_count(F.col("text")).alias("size"), shuffled().alias("shuffled")))
-    sizes = docs.select(F.col("_row").alias("row"), word_count(F.col("text")).alias("size"))
+    docs = saved(docs.withColumns({"_row": F.monotonically_increasing_id(), "_size": word_count(F.col("text")), "_shuffled": shuffled()}), "mix-documents")
+    sizes = docs.select(F.col("_row").alias("row"), "source", F.col("_size").alias("size"), F.col("_shuffled").alias("shuffled"))
+    _, mixed = mix(sizes)
     times = mixed.groupBy("row").agg(F.sum("words").alias("taken")).join(sizes, "row").select(F.col("row").alias("_row"), F.expr("cast(round(taken / size) as int)").alias("_times"))
-    return docs.join(times.where("_times > 0"), "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).drop("_row", "_times", "_copy")
+    return docs.join(times.where("_times > 0"), "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).drop("_row", "_size", "_shuffled", "_times", "_copy")

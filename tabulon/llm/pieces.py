@@ -91,6 +91,8 @@ def encoded_words(words: DataFrame, model: PieceModel) -> DataFrame:
     # Best pieces first, and of equal ones the leftmost.
     edge = F.struct((-F.col("score")).alias("cost"), "start", "stop", "id", "ends", "inside")
     lattice = edges.groupBy("part", "word").agg(F.sort_array(F.collect_list(edge)).alias("edges")).withColumns({"marked": F.concat(F.lit(SPACE), "word"), "edges": F.filter("edges", lambda e: e["id"] >= 0)})
+    # Only edges over several characters can be merges.
+    lattice = lattice.withColumn("merges", F.filter("edges", lambda e: e["inside"] != 0))
     # A path is a long whose set bits are the places where a piece starts or ends.
     return lattice.withColumn("path", F.expr(_merged_path() if model.merges else _best_path(min((s for *_, s in model.pieces), default=0.0)))).select("part", "word", _path_ids(model.byte_ids).alias("ids"))
 
@@ -99,7 +101,7 @@ def _merged_path() -> str:
     """Starts from single characters and makes the best possible merge until none is left."""
     joins = "(path & e.ends) = e.ends and bit_count(path & e.inside) = 1"
     return f"""aggregate(sequence(1, length(marked)), shiftleft(1L, length(marked) + 1) - 1L,
-        (path, i) -> coalesce(path & ~get(filter(edges, e -> {joins}), 0).inside, path))"""
+        (path, i) -> coalesce(path & ~get(filter(merges, e -> {joins}), 0).inside, path))"""
 
 
 def _best_path(lowest: float) -> str:
@@ -114,9 +116,11 @@ def _path_ids(byte_ids: list[int]) -> Column:
     """The ids of a path's pieces; a character without a piece gives those of its bytes."""
     code = "cast(conv(substring(hex(encode(substring(marked, a + 1, 1), 'UTF-8')), 2 * k - 1, 2), 16, 10) as int)"
     bytes_ = f"transform(sequence(1, octet_length(substring(marked, a + 1, 1))), k -> element_at(array({', '.join(map(str, byte_ids))}), 1 + {code}))"
-    found = "transform(slice(filter(edges, e -> e.start = a and (path & e.ends) = e.ends and (path & e.inside) = 0), 1, 1), e -> e.id)"
+    taken = "sort_array(transform(filter(edges, e -> (path & e.ends) = e.ends and (path & e.inside) = 0), e -> struct(e.start as start, e.id as id)))"
+    found = "transform(filter(taken, e -> e.start = a), e -> e.id)"
     starts = "filter(sequence(0, length(marked) - 1), a -> getbit(path, a) = 1)"
-    return F.expr(f"flatten(transform({starts}, a -> transform(array({found}), x -> if(size(x) = 0, {bytes_}, x))[0]))")
+    every = f"flatten(transform({starts}, a -> transform(array({found}), x -> if(size(x) = 0, {bytes_}, x))[0]))"
+    return F.expr(f"transform(array({taken}), taken -> if(size(taken) = bit_count(path) - 1, transform(taken, e -> e.id), {every}))[0]")
 
 
 def _long_words(frames, proto):
@@ -157,7 +161,9 @@ def _documents(ids, sizes, codes, lengths, values, pieces):
 def encoded(docs: DataFrame, model: PieceModel) -> DataFrame:
     """doc_id, n_pieces, pieces (ids) and the CRC-32 of the decoded text, for every row of ``docs`` (doc_id, text)."""
     store = word_store(docs.select("doc_id", "text", F.lit(True).alias("counts")), spaced_words)
-    words = vocabulary(store).select("part", "word")
+    words = saved(vocabulary(store).select("part", "word"), "vocabulary")
+    # Parts stay together from here on, so that a word's edges are grouped without a shuffle.
+    words = words.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "part")
     long = words.where(F.length("word") >= LONGEST_WORD).mapInPandas(partial(_long_words, proto=model.proto), "part int, word string, ids array<int>")
     found = encoded_words(words.where(F.length("word") < LONGEST_WORD), model).union(long)
     value = F.unhex(F.array_join(F.transform("ids", lambda i: F.lpad(F.hex(i), 8, "0")), ""))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tabulon.llm.storage import saved
 
 #: Bytes of text that a task holds as words at a time; a longer text is held alone.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 
 STORE = "batch long, part int, ids array<long>, sizes array<int>, codes binary, words string, counts array<int>"
 
@@ -37,6 +37,8 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, ...]]:
                 size += len(row[1])
     if rows:
         yield tuple(map(list, zip(*rows)))
+    # Workers are kept for later tasks; what this one read goes back to the machine.
+    pa.default_memory_pool().release_unused()
 
 
 def coded(texts: list[bytes], split: Callable[[bytes], list[bytes]]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
