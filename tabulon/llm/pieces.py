@@ -1,6 +1,7 @@
 """SentencePiece encoding and decoding on a relational lattice.
 
-A text falls apart at its spaces into words, and no piece crosses them. Every distinct word of the
+A text falls apart into words wherever no piece of the model can reach across: before spaces, and between
+characters that pieces never hold together, such as letters and full stops. Every distinct word of the
 corpus is encoded once: its substrings are exploded and joined with the piece table, the matches
 are the edges of the word's lattice, and an aggregate over them finds the path. For unigram models that is the
 Viterbi path of the highest total score. Byte-pair models define their encoding by merges, best piece
@@ -15,12 +16,12 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import partial
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ from tabulon.llm.words import vocabulary, with_word_facts, word_store
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Characters of the longest word whose lattice is worked out in Spark: a path is the set bits of a long.
-#: The model's library encodes longer words.
+#: The model's library encodes longer words, and those with late pieces (runs of spaces, as a rule).
 LONGEST_WORD = 60
 #: What the path loses for a character that no piece has, beyond the lowest score.
 UNKNOWN_PENALTY = 10.0
@@ -40,7 +41,10 @@ UNKNOWN_PENALTY = 10.0
 
 @dataclass
 class PieceModel:
-    """The piece table (piece, id, score), the ids of the 256 byte pieces, and the library's own form."""
+    """The piece table (piece, id, score), the ids of the 256 byte pieces, and the library's own form.
+
+    That form puts no space in front of a text, so that it encodes a word as it is.
+    """
 
     pieces: list[tuple[str, int, float]]
     byte_ids: list[int]
@@ -60,74 +64,99 @@ class PieceModel:
         byte_ids = [i for i, p in enumerate(model.pieces) if p.type == kinds.BYTE]
         if len(byte_ids) != 256 or any(SPACE in p.lstrip(SPACE) for p, *_ in pieces):
             raise ValueError("the model needs byte pieces and no pieces that cross a space")
-        return cls(pieces, byte_ids, model.trainer_spec.model_type == 2, proto)
-
-
-def spaced_words(text: bytes) -> list[bytes]:
-    """A text's words without the space before each; further spaces before a word stay, as the model's space mark."""
-    mark = SPACE.encode()
-    text = text.replace(mark, b" ")
-    if not text:
-        return []
-    if b"  " in text or text[:1] == b" " or text[-1:] == b" ":
-        return [w[1:].replace(b" ", mark) for w in re.findall(rb" +[^ ]*", b" " + text)]
-    return text.split(b" ")
+        own.add_dummy_prefix = False
+        return cls(pieces, byte_ids, model.trainer_spec.model_type == 2, model.SerializeToString())
+
+    def word_pattern(self) -> str:
+        """Matches one word after the other: spaces, then characters that pieces hold together."""
+        leader: dict[str, str] = {}
+
+        def first(c: str) -> str:
+            while leader.setdefault(c, c) != c:
+                c = leader[c]
+            return c
+
+        for piece in (p.lstrip(SPACE) for p, *_ in self.pieces):
+            for a, b in zip(piece, piece[1:]):
+                leader[first(a)] = first(b)
+        groups = defaultdict(list)
+        for c in leader:
+            groups[first(c)].append(c)
+        runs = [f"[{re.escape(''.join(g))}]+" for g in sorted(groups.values(), key=len, reverse=True)]
+        return f"{SPACE}*(?:{'|'.join([*runs, f'[^{SPACE}]'])})|{SPACE}+"
+
+    def late_pieces(self) -> list[str]:
+        """Pieces that are not yet in two parts when it is their turn, after all merges into better pieces.
+
+        Any other piece is merged at its turn or never, so one pass over the edges, best first, makes all merges.
+        """
+        score = {p: s for p, _, s in self.pieces}
+        late = []
+        for piece, own in score.items() if self.merges else ():
+            parts = list(piece)
+            while better := [(-score[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if score.get(a + b, own) > own]:
+                i = min(better)[1]
+                parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            if len(parts) > 2:
+                late.append(piece)
+        return late
+
+
+def split_words(text: bytes, pattern: str) -> list[bytes]:
+    """A text's words by ``word_pattern``, with the model's mark for spaces, one of which it puts before the text."""
+    marked = SPACE + text.decode().replace(" ", SPACE)
+    return " ".join(re.findall(pattern, marked)).encode().split(b" ") if text else []
 
 
 def encoded_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """(part, word, ids): the piece ids of each row of ``words`` (part, word), of up to LONGEST_WORD characters."""
+    """(part, word, ids): the piece ids of each row of ``words`` (part, word), of 1 to LONGEST_WORD characters and without late pieces."""
     spark = words.sparkSession
     longest = max((len(p) for p, *_ in model.pieces), default=1)
     # Every word also meets the empty piece, so that words without any other edge stay.
     pieces = F.broadcast(spark.createDataFrame([*model.pieces, ("", -1, 0.0)], "piece string, id int, score double"))
-    spans = f"""flatten(transform(sequence(0, length(marked) - 1), a -> transform(sequence(1, least({longest}, length(marked) - a)),
-        n -> struct(substring(marked, a + 1, n) as piece, a as start, a + n as stop))))"""
-    spans = F.expr(f"array_append({spans}, struct('' as piece, 0 as start, 0 as stop))")
-    marked = words.withColumn("marked", F.concat(F.lit(SPACE), "word"))
-    edges = marked.select("part", "word", F.inline(spans)).join(pieces, "piece").withColumns({
-        "ends": F.expr("shiftleft(1L, start) | shiftleft(1L, stop)"),
-        "inside": F.expr("shiftleft(1L, stop) - shiftleft(1L, start + 1)"),
+    starts = words.select("part", "word", F.explode(F.expr("sequence(0, length(word) - 1)")).alias("start"))
+    spans = starts.select("*", F.explode(F.expr(f"sequence(if(start = 0, 0, 1), least({longest}, length(word) - start))")).alias("size"))
+    edges = spans.withColumn("piece", F.expr("substring(word, start + 1, size)")).join(pieces, "piece").withColumns({
+        "stop": F.expr("start + size"),
+        "ends": F.expr("shiftleft(1L, start) | shiftleft(1L, start + size)"),
+        "inside": F.expr("shiftleft(1L, start + size) - shiftleft(1L, start + 1)"),
     })
     # Best pieces first, and of equal ones the leftmost.
     edge = F.struct((-F.col("score")).alias("cost"), "start", "stop", "id", "ends", "inside")
-    lattice = edges.groupBy("part", "word").agg(F.sort_array(F.collect_list(edge)).alias("edges")).withColumns({"marked": F.concat(F.lit(SPACE), "word"), "edges": F.filter("edges", lambda e: e["id"] >= 0)})
-    # Only edges over several characters can be merges.
-    lattice = lattice.withColumn("merges", F.filter("edges", lambda e: e["inside"] != 0))
+    lattice = edges.groupBy("part", "word").agg(F.sort_array(F.collect_list(edge)).alias("edges")).withColumn("edges", F.filter("edges", lambda e: e["id"] >= 0))
     # A path is a long whose set bits are the places where a piece starts or ends.
     return lattice.withColumn("path", F.expr(_merged_path() if model.merges else _best_path(min((s for *_, s in model.pieces), default=0.0)))).select("part", "word", _path_ids(model.byte_ids).alias("ids"))
 
 
 def _merged_path() -> str:
-    """Starts from single characters and makes the best possible merge until none is left."""
-    joins = "(path & e.ends) = e.ends and bit_count(path & e.inside) = 1"
-    return f"""aggregate(sequence(1, length(marked)), shiftleft(1L, length(marked) + 1) - 1L,
-        (path, i) -> coalesce(path & ~get(filter(merges, e -> {joins}), 0).inside, path))"""
+    """Starts from single characters and makes each merge, best first, whose two parts are there at its turn."""
+    return """aggregate(edges, shiftleft(1L, length(word) + 1) - 1L,
+        (path, e) -> if((path & e.ends) = e.ends and bit_count(path & e.inside) = 1, path & ~e.inside, path))"""
 
 
 def _best_path(lowest: float) -> str:
     """Viterbi: for each place the best total score of a path from the start, and that path."""
     unknown = f"struct(done[i - 1].score - {UNKNOWN_PENALTY - lowest}D as score, done[i - 1].path | shiftleft(1L, i) as path)"
     known = "transform(filter(edges, e -> e.stop = i), e -> struct(done[e.start].score - e.cost as score, done[e.start].path | shiftleft(1L, i) as path))"
-    return f"""aggregate(sequence(1, length(marked)), array(struct(0D as score, 1L as path)),
+    return f"""aggregate(sequence(1, length(word)), array(struct(0D as score, 1L as path)),
         (done, i) -> array_append(done, array_max(array_append({known}, {unknown}))), done -> element_at(done, -1).path)"""
 
 
 def _path_ids(byte_ids: list[int]) -> Column:
     """The ids of a path's pieces; a character without a piece gives those of its bytes."""
-    code = "cast(conv(substring(hex(encode(substring(marked, a + 1, 1), 'UTF-8')), 2 * k - 1, 2), 16, 10) as int)"
-    bytes_ = f"transform(sequence(1, octet_length(substring(marked, a + 1, 1))), k -> element_at(array({', '.join(map(str, byte_ids))}), 1 + {code}))"
+    code = "cast(conv(substring(hex(encode(substring(word, a + 1, 1), 'UTF-8')), 2 * k - 1, 2), 16, 10) as int)"
+    bytes_ = f"transform(sequence(1, octet_length(substring(word, a + 1, 1))), k -> element_at(array({', '.join(map(str, byte_ids))}), 1 + {code}))"
     taken = "sort_array(transform(filter(edges, e -> (path & e.ends) = e.ends and (path & e.inside) = 0), e -> struct(e.start as start, e.id as id)))"
     found = "transform(filter(taken, e -> e.start = a), e -> e.id)"
-    starts = "filter(sequence(0, length(marked) - 1), a -> getbit(path, a) = 1)"
+    starts = "filter(sequence(0, length(word) - 1), a -> getbit(path, a) = 1)"
     every = f"flatten(transform({starts}, a -> transform(array({found}), x -> if(size(x) = 0, {bytes_}, x))[0]))"
     return F.expr(f"transform(array({taken}), taken -> if(size(taken) = bit_count(path) - 1, transform(taken, e -> e.id), {every}))[0]")
 
 
-def _long_words(frames, proto):
+def _by_library(frames, proto):
     model = SentencePieceProcessor(model_proto=proto)
     for words in frames:
-        texts = words["word"].str.replace(SPACE, " ")
-        yield pd.DataFrame({"part": words["part"], "word": words["word"], "ids": model.encode(texts.tolist(), num_threads=1)})
+        yield words.assign(ids=model.encode(words["word"].tolist(), num_threads=1))
 
 
 def decoded(ids: np.ndarray, pieces: list[bytes]) -> bytes:
@@ -160,12 +189,15 @@ def _documents(ids, sizes, codes, lengths, values, pieces):
 
 def encoded(docs: DataFrame, model: PieceModel) -> DataFrame:
     """doc_id, n_pieces, pieces (ids) and the CRC-32 of the decoded text, for every row of ``docs`` (doc_id, text)."""
-    store = word_store(docs.select("doc_id", "text", F.lit(True).alias("counts")), spaced_words)
+    store = word_store(docs.select("doc_id", "text", F.lit(True).alias("counts")), partial(split_words, pattern=model.word_pattern()))
     words = saved(vocabulary(store).select("part", "word"), "vocabulary")
     # Parts stay together from here on, so that a word's edges are grouped without a shuffle.
     words = words.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "part")
-    long = words.where(F.length("word") >= LONGEST_WORD).mapInPandas(partial(_long_words, proto=model.proto), "part int, word string, ids array<int>")
-    found = encoded_words(words.where(F.length("word") < LONGEST_WORD), model).union(long)
+    special = F.length("word") > LONGEST_WORD
+    if late := model.late_pieces():
+        special |= F.col("word").rlike("|".join(map(re.escape, late)))
+    rest = words.where(special).mapInPandas(partial(_by_library, proto=model.proto), "part int, word string, ids array<int>")
+    found = encoded_words(words.where(~special), model).union(rest)
     value = F.unhex(F.array_join(F.transform("ids", lambda i: F.lpad(F.hex(i), 8, "0")), ""))
     facts = saved(found.select("part", "word", value.alias("value")), "word-pieces")
     return with_word_facts(store, facts, partial(_documents, pieces=piece_bytes(model)), "doc_id long, n_pieces long, pieces array<int>, decoded_crc32 long")

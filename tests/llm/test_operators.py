@@ -116,7 +116,7 @@ def test_unigram_words_take_the_best_path(spark):
     table = {p: float(-random.integers(1, 90) / 8 - 1) for n in (1, 2, 3) for p in map("".join, {tuple(random.choice(list("▁abc"), n)) for _ in range(30)})}
     table |= {c: -12.0 for c in "▁abc"}
     model = pieces.PieceModel([(p, i, s) for i, (p, s) in enumerate(table.items())], list(range(1000, 1256)), False, b"")
-    words = ["".join(random.choice(list("abc"), n)) for n in (1, 2, 4, 6, 8)]
+    words = ["▁" + "".join(random.choice(list("abc"), n)) for n in (1, 2, 4, 6, 8)]
 
     def best(text):
         cuts = (c for n in range(len(text)) for c in combinations(range(1, len(text)), n))
@@ -127,8 +127,8 @@ def test_unigram_words_take_the_best_path(spark):
     names, scores = list(table), list(table.values())
     assert len(got) == len(set(words))
     for r in got:
-        assert "".join(names[i] for i in r.ids) == "▁" + r.word
-        assert sum(scores[i] for i in r.ids) == pytest.approx(best("▁" + r.word))
+        assert "".join(names[i] for i in r.ids) == r.word
+        assert sum(scores[i] for i in r.ids) == pytest.approx(best(r.word))
 
 
 def test_conversations_read_back(spark):
