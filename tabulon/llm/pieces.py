@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from tabulon.llm.storage import saved, table
+from tabulon.llm.storage import saved, setting, table
 from tabulon.llm.words import vocabulary, with_word_facts, word_store
 
 MODEL = "piece_bpe_32k.model"
@@ -199,7 +199,9 @@ def encoded(docs: DataFrame, model: PieceModel) -> DataFrame:
     rest = words.where(special).mapInPandas(partial(_by_library, proto=model.proto), "part int, word string, ids array<int>")
     found = encoded_words(words.where(~special), model).union(rest)
     value = F.unhex(F.array_join(F.transform("ids", lambda i: F.lpad(F.hex(i), 8, "0")), ""))
-    facts = saved(found.select("part", "word", value.alias("value")), "word-pieces")
+    # A part has far more words than a hash aggregate keeps apart before it sorts after all.
+    with setting(docs.sparkSession, "spark.sql.execution.useObjectHashAggregateExec", "false"):
+        facts = saved(found.select("part", "word", value.alias("value")), "word-pieces")
     return with_word_facts(store, facts, partial(_documents, pieces=piece_bytes(model)), "doc_id long, n_pieces long, pieces array<int>, decoded_crc32 long")
 
 
