@@ -21,6 +21,11 @@ from tabulon.session import ship_package
 _TINY = 1e-300
 _EPS = 1e-15
 _lgamma = np.frompyfunc(math.lgamma, 1, 1)
+#: Beyond so many degrees of freedom the tails are taken from the chi-square distribution, to
+#: which they tend: there the fraction needs too many steps and loses digits.
+LARGE_DOF = 1e7
+#: Most numerator degrees of freedom for which that is exact to about ten digits.
+SMALL_DOF = 100
 
 
 def _continued_fraction(a: np.ndarray, b: np.ndarray, x: np.ndarray) -> np.ndarray:
@@ -76,23 +81,37 @@ def betainc(a, b, x) -> np.ndarray:
     return out
 
 
+def _chi2_upper(dof: float, u: float) -> float:
+    """Upper tail probability at ``2 u`` of the chi-square distribution with a whole number of degrees of freedom."""
+    if u <= 0:
+        return 1.0
+    if math.isinf(u):
+        return 0.0
+    b, p = (0.5, math.erfc(math.sqrt(u))) if dof % 2 else (1.0, math.exp(-u))
+    while b < dof / 2:
+        p += math.exp(b * math.log(u) - u - math.lgamma(b + 1.0))
+        b += 1.0
+    return min(p, 1.0)
+
+
+_chi2_upper_all = np.frompyfunc(_chi2_upper, 2, 1)
+
+
 def t_two_sided_p(t, dof) -> np.ndarray:
-    """Two-sided tail probability of Student's t: ``I_{v/(v+t^2)}(v/2, 1/2)``."""
-    t = np.asarray(t, dtype="float64")
-    v = np.asarray(dof, dtype="float64")
-    with np.errstate(invalid="ignore", divide="ignore"):
-        x = np.where(np.isinf(t), 0.0, v / (v + t * t))
-        return betainc(v / 2.0, 0.5, x)
+    """Two-sided tail probability of Student's t, which is the upper tail of F at ``t^2`` with (1, dof)."""
+    return f_upper_p(np.square(np.asarray(t, dtype="float64")), 1.0, dof)
 
 
 def f_upper_p(f, d1, d2) -> np.ndarray:
     """Upper tail probability of the F distribution: ``I_{d2/(d2+d1 f)}(d2/2, d1/2)``."""
-    f = np.asarray(f, dtype="float64")
-    d1 = np.asarray(d1, dtype="float64")
-    d2 = np.asarray(d2, dtype="float64")
+    f, d1, d2 = (np.asarray(v, dtype="float64") for v in np.broadcast_arrays(f, d1, d2))
     with np.errstate(invalid="ignore", divide="ignore"):
+        large = np.isfinite(d2) & (d2 > LARGE_DOF) & (d1 >= 1) & (d1 <= SMALL_DOF) & (d1 % 1 == 0) & ~np.isnan(f)
         x = np.where(np.isinf(f), 0.0, d2 / (d2 + d1 * f))
-        return betainc(d2 / 2.0, d1 / 2.0, x)
+        p = betainc(np.where(large, np.nan, d2 / 2.0), d1 / 2.0, x)
+        u = (d2 / 2.0 + (d1 / 2.0 - 1.0) / 2.0) * np.log1p(d1 * f / d2)
+    p[large] = _chi2_upper_all(d1[large], u[large]).astype("float64")
+    return p
 
 
 @F.pandas_udf(T.DoubleType())

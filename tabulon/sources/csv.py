@@ -17,11 +17,13 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = True) -> DataFrame:
     """Read a headed CSV folder, with a declared schema or inferring column types.
 
     Inference costs an extra pass over the files; prefer a schema for large extracts.
+    With ``multi_line`` a value may span lines, but each file is read by one task; switch it
+    off for large files whose values hold no line breaks, so that they are split among tasks.
     """
-    reader = spark.read.options(**CSV_READ_OPTIONS)
+    reader = spark.read.options(**CSV_READ_OPTIONS | {"multiLine": str(multi_line).lower()})
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     return reader.csv(path)

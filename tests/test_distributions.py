@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from tabulon.functions.distributions import f_upper_p, t_two_sided_p
 from tabulon.operators import distributions
 
 
@@ -55,3 +56,12 @@ def test_kde_matches_formula(spark):
     dens = np.exp(-(((g[:, None] - v[None]) / h) ** 2) / 2).sum(1) / (n * h * math.sqrt(2 * math.pi))
     assert [r["density"] for r in rows] == pytest.approx(list(dens), rel=1e-9)
     assert rows[0]["x"] == pytest.approx(10 ** g[0])
+
+
+@pytest.mark.parametrize("dof", [5.0, 1e6, 1e8, 1e12, 1e15])
+def test_tail_probabilities_hold_for_any_number_of_rows(dof):
+    # With 4 numerator degrees of freedom the tail of F has a closed form.
+    exact = math.exp(-dof / 2 * math.log1p(12 / dof)) * (1 + dof / 2 * 12 / (dof + 12))
+    assert float(f_upper_p(3.0, 4, dof)) == pytest.approx(exact, rel=1e-8)
+    if dof > 1e7:
+        assert float(t_two_sided_p(2.0, dof)) == pytest.approx(math.erfc(math.sqrt(2)), rel=1e-6)

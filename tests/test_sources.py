@@ -34,6 +34,20 @@ def test_csv_round_trip_is_exact(spark):
     assert [f.dataType.simpleString() for f in inferred.schema.fields] == ["bigint", "string", "double", "int"]
 
 
+def test_csv_without_line_breaks_is_split_among_tasks(spark):
+    path = fresh_shared_path(spark, "test-csv-split")
+    df = spark.range(200_000).withColumn("s", F.lit("with, comma"))
+    write_csv(df.coalesce(1), path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    try:
+        split = read_csv(spark, path, df.schema, multi_line=False)
+        assert split.rdd.getNumPartitions() > read_csv(spark, path, df.schema).rdd.getNumPartitions() == 1
+        assert split.agg(F.count_distinct("id"), F.sum("id")).first() == (200_000, sum(range(200_000)))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_extract_cache_reuses_and_rebuilds(spark):
     path = fresh_shared_path(spark, "test-extract")
     calls = []
