@@ -223,15 +223,18 @@ def boxplot_stats(df: DataFrame, value: str, group: str, whisker: float = 1.5) -
     )
 
 
-def scatter_density(df: DataFrame, x: str, y: str, hue: str | None, bins: int = 50) -> DataFrame:
-    """Counts of the non-empty (hue, x_bin, y_bin) cells of an equal-width grid over both present axes."""
+def scatter_density(df: DataFrame, x: str, y: str, hue: str | None, bins: int = 50, facet: str | None = None) -> DataFrame:
+    """Counts of the non-empty (facet, hue, x_bin, y_bin) cells of an equal-width grid over both present axes.
+
+    All facets share one grid, so that their panels can be compared.
+    """
+    keys = [c for c in (facet, hue) if c]
     data = df.select(
-        *([F.col(hue)] if hue else []),
+        *keys,
         clean(df, x).cast("double").alias("_x"),
         clean(df, y).cast("double").alias("_y"),
     ).where(F.col("_x").isNotNull() & F.col("_y").isNotNull())
     r = data.agg(F.min("_x").alias("xl"), F.max("_x").alias("xh"), F.min("_y").alias("yl"), F.max("_y").alias("yh")).first()
-    keys = [hue] if hue else []
     if r["xl"] is None:
         return data.select(*keys, F.lit(0).alias("x_bin"), F.lit(0).alias("y_bin"), F.lit(0).cast("long").alias("count")).where(F.lit(False))
     xl, xh = _widen(r["xl"], r["xh"])

@@ -65,3 +65,10 @@ def test_tail_probabilities_hold_for_any_number_of_rows(dof):
     assert float(f_upper_p(3.0, 4, dof)) == pytest.approx(exact, rel=1e-8)
     if dof > 1e7:
         assert float(t_two_sided_p(2.0, dof)) == pytest.approx(math.erfc(math.sqrt(2)), rel=1e-6)
+
+
+def test_scatter_density_facets_share_one_grid(spark):
+    rows = [("a", "u", 0.0, 0.0), ("a", "v", 10.0, 10.0), ("b", "u", 4.0, 9.0), ("b", "u", 4.0, 9.0), ("c", "u", None, 1.0)]
+    df = spark.createDataFrame(rows, "panel string, hue string, x double, y double")
+    got = distributions.scatter_density(df, "x", "y", "hue", bins=2, facet="panel")
+    assert {tuple(r) for r in got.collect()} == {("a", "u", 0, 0, 1), ("a", "v", 1, 1, 1), ("b", "u", 0, 1, 2)}
