@@ -18,6 +18,7 @@ attempts that Spark commits are listed in the manifest, so a lost executor leave
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import partial
 from uuid import uuid4
@@ -38,7 +39,7 @@ TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 #: Stems whose ids a Python worker remembers at a time.
 REMEMBERED_STEMS = 1_500_000
-MARKS = tuple(bytes([m]) for m in b".,;:!?")
+MARK = re.compile(rb"(?<=[a-z])[.,;:!?](?!\S)")
 #: Documents of a block at most, and ids after which a block ends.
 BLOCK_DOCS, BLOCK_IDS = 4096, 1 << 22
 #: Stands for a missing document id in the files.
@@ -69,37 +70,34 @@ def decode(control: bytes, data: bytes, n: int) -> np.ndarray:
 def word_ids(texts: list[bytes], tokenizer_json: str) -> Iterator[np.ndarray]:
     """The tokenizer's ids of each text.
 
-    The tokenizer drops white space and never joins what it separates, nor a letter with a mark after it, and
-    takes A-Z as a-z. So each distinct stem is encoded once and remembered.
+    The tokenizer drops white space and never joins what it separates, so each distinct word is encoded once
+    and remembered.
     """
     if tokenizer_json not in _known:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         _known[tokenizer_json] = Tokenizer.from_str(tokenizer_json), {}
     tokenizer, known = _known[tokenizer_json]
-    split = [t.split() for t in texts]
-    parts = {word: stem_and_mark(word) for word in set().union(*split)}
-    stems = {s for pair in parts.values() for s in pair}
-    if len(known) + len(stems) > REMEMBERED_STEMS:
+    split = [stems(t) for t in texts]
+    words = set().union(*split)
+    if len(known) + len(words) > REMEMBERED_STEMS:
         known.clear()
-    new = list(stems.difference(known))
+    new = list(words.difference(known))
     for start in range(0, len(new), 10_000):
         some = new[start : start + 10_000]
-        for stem, found in zip(some, tokenizer.encode_batch([w.decode() for w in some], add_special_tokens=False)):
-            known[stem] = np.array(found.ids, "<u4").tobytes()
-    ids = {word: known[stem] + known[mark] for word, (stem, mark) in parts.items()}
+        for word, found in zip(some, tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)):
+            known[word] = np.array(found.ids, "<u4").tobytes()
     for words in split:
-        yield np.frombuffer(b"".join(map(ids.__getitem__, words)), "<u4")
+        yield np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4")
 
 
-def stem_and_mark(word: bytes) -> tuple[bytes, bytes]:
-    """A word in lower case, parted from a single punctuation mark that follows its last letter.
+def stems(text: bytes) -> list[bytes]:
+    """The words of a text in lower case, each parted from a single punctuation mark that follows its last letter.
 
-    Words that may hold the name of a special token stay as they are.
+    The tokenizer takes A-Z as a-z and never joins a letter with a mark after it, so the ids stay the same, and
+    there are fewer distinct words. Texts that may hold the name of a special token, where case counts, are
+    only split.
     """
-    if b"<|" in word:
-        return word, b""
-    word = word.lower()
-    return (word[:-1], word[-1:]) if word[-1:] in MARKS and word[-2:-1].isalpha() else (word, b"")
+    return (text if b"<|" in text else MARK.sub(rb" \g<0>", text.lower())).split()
 
 
 def write_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int = END_ID) -> DataFrame:
