@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from tabulon.functions.bins import equal_width_index
 from tabulon.functions.missing import clean
-from tabulon.operators.order_stats import profile_pass, exact_quantiles, quantile_fractions
+from tabulon.operators.order_stats import exact_quantiles, grouped_quantiles, profile_pass, quantile_fractions
 
 IQR_QS = (0.25, 0.75)
 
@@ -186,47 +186,35 @@ def kde_curve(df: DataFrame, column: str, points: int = 200, log10: bool = True)
     )
 
 
-def boxplot_stats(df: DataFrame, value: str, group: str, whisker: float = 1.5) -> DataFrame:
-    """Per group: n, quartiles, whiskers (furthest values within ``whisker`` IQR of the box) and flier count."""
+def boxplot_stats(df: DataFrame, value: str, group: str, whisker: float = 1.5, slack: float = 0.0) -> DataFrame:
+    """Per group: n, quartiles, whiskers (furthest values within ``whisker`` IQR of the box) and flier count.
+
+    A value less than ``slack`` beyond a whisker's limit counts as inside. Rows without a group or value take no part.
+    """
     data = df.select(F.col(group).alias("g"), clean(df, value).cast("double").alias("v")).where(
         F.col("g").isNotNull() & F.col("v").isNotNull()
     )
-    quart = exact_quantiles(data, "v", (0.25, 0.5, 0.75), group="g")
-    schema = T.StructType(
-        [T.StructField(group, df.schema[group].dataType), T.StructField("n", T.LongType())]
-        + [T.StructField(c, T.DoubleType()) for c in ("q1", "median", "q3", "whisker_low", "whisker_high")]
-        + [T.StructField("n_fliers", T.LongType())]
-    )
-    if not quart:
-        return df.sparkSession.createDataFrame([], schema)
-    groups = list(quart)
-    fences = {g: (quart[g][0.25] - whisker * (quart[g][0.75] - quart[g][0.25]), quart[g][0.75] + whisker * (quart[g][0.75] - quart[g][0.25])) for g in groups}
-    low = F.element_at(F.array(*[F.lit(fences[g][0]) for g in groups]), F.col("_i"))
-    high = F.element_at(F.array(*[F.lit(fences[g][1]) for g in groups]), F.col("_i"))
-    inside = (F.col("v") >= low) & (F.col("v") <= high)
-    agg = (
-        data.withColumn("_i", F.array_position(F.array(*[F.lit(g) for g in groups]), F.col("g")).cast("int"))
-        .groupBy("g")
+    counted = data.groupBy("g", "v").agg(F.count(F.lit(1)).alias("c"))
+    box = grouped_quantiles(counted, {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    reach = whisker * (F.col("q3") - F.col("q1")) + slack
+    low, high = F.col("q1") - reach, F.col("q3") + reach
+    inside = (F.col("v") > low) & (F.col("v") < high) if slack else F.col("v").between(low, high)
+    return (
+        counted.join(box, "g")
+        .groupBy(F.col("g").alias(group), "n", "q1", "median", "q3")
         .agg(
-            F.count(F.lit(1)).alias("n"),
             F.min(F.when(inside, F.col("v"))).alias("whisker_low"),
             F.max(F.when(inside, F.col("v"))).alias("whisker_high"),
-            F.count_if(~inside).alias("n_fliers"),
+            F.sum(F.when(inside, 0).otherwise(F.col("c"))).alias("n_fliers"),
         )
     )
-    qrows = df.sparkSession.createDataFrame(
-        [(g, quart[g][0.25], quart[g][0.5], quart[g][0.75]) for g in groups],
-        T.StructType([T.StructField("g", df.schema[group].dataType)] + [T.StructField(c, T.DoubleType()) for c in ("q1", "median", "q3")]),
-    )
-    return agg.join(F.broadcast(qrows), "g").select(
-        F.col("g").alias(group), "n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_fliers"
-    )
 
 
-def scatter_density(df: DataFrame, x: str, y: str, hue: str | None, bins: int = 50, facet: str | None = None) -> DataFrame:
+def scatter_density(df: DataFrame, x: str, y: str, hue: str | None, bins: int = 50, facet: str | None = None, slack: float = 0.0) -> DataFrame:
     """Counts of the non-empty (facet, hue, x_bin, y_bin) cells of an equal-width grid over both present axes.
 
-    All facets share one grid, so that their panels can be compared.
+    All facets share one grid, so that their panels can be compared. A value less than ``slack`` below
+    an edge counts as on it, which keeps rounded measurements in the bin that their edge opens.
     """
     keys = [c for c in (facet, hue) if c]
     data = df.select(
@@ -240,8 +228,8 @@ def scatter_density(df: DataFrame, x: str, y: str, hue: str | None, bins: int =
     xl, xh = _widen(r["xl"], r["xh"])
     yl, yh = _widen(r["yl"], r["yh"])
     return (
-        data.withColumn("x_bin", equal_width_index(F.col("_x"), xl, xh, bins))
-        .withColumn("y_bin", equal_width_index(F.col("_y"), yl, yh, bins))
+        data.withColumn("x_bin", equal_width_index(F.col("_x") + slack, xl, xh, bins))
+        .withColumn("y_bin", equal_width_index(F.col("_y") + slack, yl, yh, bins))
         .groupBy(*keys, "x_bin", "y_bin")
         .agg(F.count(F.lit(1)).alias("count"))
     )

@@ -37,7 +37,7 @@ from collections.abc import Hashable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -380,6 +380,33 @@ def exact_quantiles(
     return out
 
 
+def grouped_quantiles(counted: DataFrame, quantiles: dict[str, float]) -> DataFrame:
+    """Exact, linearly interpolated quantiles of any number of groups, as one row per group.
+
+    ``counted`` has the columns g (group), v (a distinct value of it, a double) and c (its number of rows). The result has g, n
+    and a column for each entry of ``quantiles``. Each group's range is cut into ``BUCKETS`` parts
+    that are ordered on their own, so a large group spreads over many tasks.
+    """
+    spans = counted.groupBy("g").agg(F.min("v").alias("_lo"), F.max("v").alias("_hi"), F.sum("c").alias("n"))
+    width = F.col("_hi") - F.col("_lo")
+    bucket = F.when(width > 0, F.floor((F.col("v") - F.col("_lo")) / width * BUCKETS)).otherwise(0)
+    placed = counted.join(spans, "g").select("g", "v", "c", "n", bucket.alias("_b"))
+    before = Window.partitionBy("g").orderBy("_b")
+    starts = placed.groupBy("g", "_b").agg(F.sum("c").alias("_c")).select("g", "_b", (F.sum("_c").over(before) - F.col("_c")).alias("_start"))
+    within = Window.partitionBy("g", "_b").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = placed.join(starts, ["g", "_b"]).withColumn("_upto", F.col("_start") + F.sum("c").over(within))
+
+    def at(place: Column) -> Column:
+        return F.max(F.when((F.col("_upto") - F.col("c") <= place) & (place < F.col("_upto")), F.col("v")))
+
+    found = {}
+    for name, q in quantiles.items():
+        place = (F.col("n") - 1) * F.lit(q)
+        found[name] = F.struct(at(F.floor(place)).alias("a"), at(F.ceil(place)).alias("b"), F.max(place - F.floor(place)).alias("f"))
+    rows = ranked.groupBy("g", "n").agg(*[c.alias(name) for name, c in found.items()])
+    return rows.select("g", "n", *[(F.col(f"{q}.a") + (F.col(f"{q}.b") - F.col(f"{q}.a")) * F.col(f"{q}.f")).alias(q) for q in quantiles])
+
+
 def _stacked(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return (
         df.select(

@@ -111,6 +111,21 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
     return ranked.select("value", "count", F.col("rank").cast("int").alias("rank"))
 
 
+def label_counts(df: DataFrame, labels: dict[str, Sequence[str]]) -> DataFrame:
+    """Rows per label of each labelled column, unused labels included, ranked by count, ties to the earlier label.
+
+    ``labels`` maps a column to its labels in order; other values and NULL are not counted.
+    """
+    listed = [(c, i, label) for c, names in labels.items() for i, label in enumerate(names)]
+    grid = _spark(df).createDataFrame(listed, "column string, _i int, label string")
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("label")) for c in labels]))
+    counts = df.select(pairs.alias("_p")).groupBy("_p.column", "_p.label").agg(F.count(F.lit(1)).alias("count"))
+    # As many rows as there are labels, so ordering a column's labels in one task is cheap.
+    rank = F.row_number().over(Window.partitionBy("column").orderBy(F.desc("count"), "_i"))
+    filled = grid.join(counts, ["column", "label"], "left").withColumn("count", F.coalesce("count", F.lit(0).cast("long")))
+    return filled.select("column", "label", "count", rank.alias("rank"))
+
+
 def _numeric_stats(df: DataFrame, columns: Sequence[str]) -> dict[str, dict]:
     """count, mean, std, min, max and quartiles of present values for each column (bounded results)."""
     if not columns:

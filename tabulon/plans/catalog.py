@@ -19,6 +19,7 @@ _MODULES = {
         "drop_sparse_rows", "handle_missing_values", "select_columns", "drop_columns", "filter_in_list",
         "filter_null_tolerant", "attach_columns", "group_mean", "approx_unique_counts", "pearson_test",
         "county_pearson", "zip_logerror_ttest", "county_logerror_anova", "logerror_age_partial_correlation", "data_prep",
+        "extract_exclusions", "zip_logerror_boxplot", "binned_value_counts", "housing_cluster_logerror",
     ],
     transactions: [
         "filter_required_cutoff", "group_max", "dedup_by_key", "global_mean", "approx_quantiles",
@@ -29,12 +30,12 @@ _MODULES = {
         "summary_info", "iqr_outlier_rows", "upper_outlier_excess", "add_outlier_columns", "outlier_summary",
         "shopper_outlier_report", "binary_flag", "split_train_validate_test", "minmax_scale_splits",
         "minmax_scale", "standard_scale", "exploration_data", "modeling_data", "faceted_histogram",
-        "cluster_scaling_comparison", "shopper_kmeans_report",
+        "cluster_scaling_comparison", "shopper_kmeans_report", "impute_missing",
     ],
     flowers: [
         "rename_columns", "kmeans_fit", "kmeans_assign", "kmeans_centroids", "cluster_profile",
         "kmeans_elbow", "kmeans_multi_k_labels", "cluster_category_crosstab", "kmeans_lloyd_from_centres",
-        "flower_kmeans_report",
+        "flower_kmeans_report", "flower_facet_density",
     ],
 }
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabulon.functions.missing import clean, present
-from tabulon.operators import aggregates, distributions, features, joins, profile, relational, sparse, stats
+from tabulon.operators import aggregates, distributions, features, joins, kmeans, profile, relational, scaling, sparse, stats
 from tabulon.operators.aggregates import first_by_order, group_max
 from tabulon.operators.relational import filter_required_cutoff
 from tabulon.session import fresh_shared_path, shared_path
@@ -38,6 +38,7 @@ from tabulon.sources.tables import read_table, read_tables, table_path
 
 # The last transaction counted is on or before this date.
 CUTOFF = "2017-12-31"
+KMEANS_SEED = 123
 # Bump when the extract's definition changes, so old saved extracts are not reused.
 EXTRACT_VERSION = "1"
 
@@ -95,6 +96,21 @@ def housing_query(tables: dict[str, DataFrame], cutoff: str = CUTOFF) -> DataFra
     return joins.join_lookups(joined, lookup_specs(tables))
 
 
+def excluded_parcels(properties: DataFrame, predictions: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
+    """Every parcel of either table that :func:`latest_enriched` leaves out, with the first reason that applies."""
+    located = present(properties, "latitude") & present(properties, "longitude")
+    records = properties.groupBy("parcelid").agg(F.max(located).alias("located"))
+    in_time = F.coalesce(F.col("transactiondate") <= F.lit(cutoff).cast("date"), F.lit(False))
+    sales = transaction_groups(predictions).groupBy("parcelid").agg(F.max(in_time).alias("in_time"))
+    reason = (
+        F.when(F.col("located").isNull(), "no property record")
+        .when(~F.col("located"), "no location")
+        .when(F.col("in_time").isNull(), "no transaction")
+        .when(~F.col("in_time"), "outside the cut-off")
+    )
+    return records.join(sales, "parcelid", "full_outer").select("parcelid", reason.alias("reason")).where("reason is not null")
+
+
 def extract_path(spark: SparkSession, data_dir: str) -> str:
     """Default location of the housing extract built from the files that ``data_dir`` holds now."""
     files = files_state(spark, *[table_path(data_dir, t) for t in HOUSING_TABLES])
@@ -254,6 +270,15 @@ def cast_to_int(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.cast_to_int(df.where(present(df, "regionidzip")), "regionidzip")
 
 
+def extract_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parcels that the housing extract leaves out, with the reason; the number per reason is saved beside them."""
+    folder = fresh_shared_path(spark, "extract-exclusions")
+    save_reports(folder, {"parcels": excluded_parcels(properties(spark, data_dir), predictions(spark, data_dir))})
+    parcels = spark.read.parquet(f"{folder}/parcels")
+    save_reports(folder, {"reasons": parcels.groupBy("reason").agg(F.count(F.lit(1)).alias("n"))})
+    return parcels
+
+
 def attach_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per parcel: property-record count and transaction count side by side (parcels of either table)."""
     t = read_tables(spark, data_dir, "properties", "predictions")
@@ -295,6 +320,22 @@ def scatter_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.scatter_density(df, "calculatedfinishedsquarefeet", "logerror", "county_code_bin", 50)
 
 
+def zip_logerror_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot numbers of logerror per zip code."""
+    return distributions.boxplot_stats(_zip(housing_extract(spark, data_dir)), "logerror", "regionidzip", slack=1e-9)
+
+
+def binned_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Homes per county, home-size, bedroom and bathroom bin, empty bins included."""
+    labels = {
+        "county_code_bin": features.COUNTY_LABELS,
+        "home_sizes": features.HOME_SIZE_LABELS,
+        "bedroom_bins": features.BEDROOM_LABELS,
+        "bathroom_bins": features.BATHROOM_LABELS,
+    }
+    return profile.label_counts(features.data_prep(housing_extract(spark, data_dir)), labels)
+
+
 def _zip(df: DataFrame) -> DataFrame:
     """Rows with a zip code, the code truncated to a whole number."""
     return features.cast_to_int(df.where(present(df, "regionidzip")), "regionidzip")
@@ -332,6 +373,27 @@ def logerror_age_partial_correlation(spark: SparkSession, data_dir: str) -> Data
     return stats.partial_correlation(df, "logerror", "yearbuilt", "calculatedfinishedsquarefeet")
 
 
+CLUSTER_FEATURES = ["latitude", "longitude", "calculatedfinishedsquarefeet"]
+
+
+def housing_cluster_logerror(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three clusters of single-unit homes by location and size, with the mean logerror of each.
+
+    The homes' labels and a one-way analysis of variance of logerror between the clusters are saved as report tables.
+    """
+    homes = single_unit_filter(spark, data_dir)
+    scaler = scaling.fit_minmax(homes, CLUSTER_FEATURES)
+    scaled = scaler.transform(homes.select("parcelid", "logerror", *CLUSTER_FEATURES, F.struct(*CLUSTER_FEATURES).alias("home")))
+    model = kmeans.fit_kmeans(scaled, CLUSTER_FEATURES, 3, seed=KMEANS_SEED)
+    folder = fresh_shared_path(spark, "housing-clusters")
+    save_reports(folder, {"labels": model.transform(scaled).select("parcelid", "cluster", "home.*", clean(scaled, "logerror").alias("logerror"))})
+    labels = spark.read.parquet(f"{folder}/labels")
+    save_reports(folder, {"anova": stats.one_way_anova(labels, "logerror", "cluster")})
+    return labels.groupBy("cluster").agg(
+        *[F.avg(c).alias(c) for c in CLUSTER_FEATURES], F.count(F.lit(1)).alias("n"), F.avg("logerror").alias("mean_logerror")
+    )
+
+
 def housing_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the extract, keep single-unit homes, drop sparse columns then rows, profile again.
 
@@ -397,7 +459,7 @@ def read_housing_query(spark: SparkSession, url: str, properties: dict[str, str]
 
 
 # Columns the full preparation drops from the extract before handling missing values.
-PREP_DROP_WITH_DESCRIPTIONS = [*PREP_DROP[:5], "heatingorsystemdesc", PREP_DROP[5]]
+PREP_DROP_WITH_DESCRIPTIONS = [*PREP_DROP, "heatingorsystemdesc"]
 
 
 def data_prep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.functions.missing import clean
-from tabulon.operators import distributions, features, kmeans, outliers, profile, relational, scaling, split
+from tabulon.operators import distributions, features, impute, kmeans, outliers, profile, relational, scaling, split
 from tabulon.operators.order_stats import column_quantiles
 from tabulon.plans.housing import save_reports
-from tabulon.session import shared_path
+from tabulon.session import fresh_shared_path, shared_path
 from tabulon.sources.extract import input_digest
 from tabulon.sources.tables import read_table
 
@@ -136,6 +136,14 @@ def modeling_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling_frame(shoppers(spark, data_dir), scale=True)
 
 
+def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split shoppers with missing measures filled by the train split's medians; a report of the fills is saved."""
+    labelled = split.split_train_validate_test(shoppers(spark, data_dir), seed=SEED)
+    values = impute.fill_values(split.take_split(labelled, "train"), SCALED)
+    save_reports(fresh_shared_path(spark, "shopper-fills"), {"fills": impute.fill_report(labelled, values)})
+    return impute.fill_missing(labelled, values)
+
+
 def faceted_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.faceted_histogram(shoppers(spark, data_dir), MEASURES)
 
