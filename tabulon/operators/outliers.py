@@ -47,9 +47,12 @@ def excess_expr(df: DataFrame, column: str, fence: Fence):
     return F.when(x.isNotNull(), F.greatest(x - F.lit(fence.upper), F.lit(0.0)))
 
 
-def iqr_outlier_rows(df: DataFrame, column: str, k: float = 1.5) -> DataFrame:
-    """Rows whose ``column`` is strictly above its upper fence; missing values are not outliers."""
-    fence = upper_fences(df, [column], k)[column]
+def iqr_outlier_rows(df: DataFrame, column: str, k: float = 1.5, fences: dict[str, Fence] | None = None) -> DataFrame:
+    """Rows whose ``column`` is strictly above its upper fence; missing values are not outliers.
+
+    Here and below, ``fences`` takes those that :func:`upper_fences` already found for ``df``.
+    """
+    fence = (fences or upper_fences(df, [column], k))[column]
     if fence.upper is None:
         return df.where(F.lit(False))
     return df.where(clean(df, column) > F.lit(fence.upper))
@@ -65,10 +68,10 @@ def outlier_target_columns(df: DataFrame) -> list[str]:
     return [c for c in numeric_columns(df) if not c.endswith(SUFFIX)]
 
 
-def add_outlier_columns(df: DataFrame, k: float = 1.5) -> DataFrame:
+def add_outlier_columns(df: DataFrame, k: float = 1.5, fences: dict[str, Fence] | None = None) -> DataFrame:
     """Add ``<c>_outliers`` for every numeric column ``c`` (columns already ending in the suffix get none)."""
     cols = outlier_target_columns(df)
-    fences = upper_fences(df, cols, k)
+    fences = fences or upper_fences(df, cols, k)
     return df.withColumns({c + SUFFIX: excess_expr(df, c, fences[c]) for c in cols})
 
 
@@ -89,10 +92,10 @@ OUTLIER_REPORT_SCHEMA = T.StructType(
 )
 
 
-def outlier_report(df: DataFrame, k: float = 1.5) -> DataFrame:
+def outlier_report(df: DataFrame, k: float = 1.5, fences: dict[str, Fence] | None = None) -> DataFrame:
     """Per numeric column: quartiles, IQR, upper fence, outlier count and largest excess."""
     cols = outlier_target_columns(df)
-    fences = upper_fences(df, cols, k)
+    fences = fences or upper_fences(df, cols, k)
     aggs = []
     for i, c in enumerate(cols):
         f = fences[c]

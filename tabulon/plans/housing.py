@@ -13,7 +13,7 @@ cut-off date and to seven code lookups:
 * the two one-row-per-parcel sides meet in one join: a broadcast while the
   planner's size estimate of the transaction side is small, otherwise a
   sort-merge join on parcelid with both sides already hash-partitioned by it;
-  the lookups are broadcast after a row-count check.
+  the planner broadcasts the lookups by their size.
 """
 
 from __future__ import annotations

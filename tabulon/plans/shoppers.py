@@ -76,17 +76,18 @@ def shopper_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fences, outlier counts and largest excess per numeric column, with the supporting report tables saved."""
     df = shoppers(spark, data_dir)
     folder = shared_path(spark, "reports", f"shopper-outliers-{input_digest(data_dir)}")
-    with_excess = outliers.add_outlier_columns(df)
+    fences = outliers.upper_fences(df, outliers.outlier_target_columns(df))
+    with_excess = outliers.add_outlier_columns(df, fences=fences)
     save_reports(
         folder,
         {
             "summary_info": profile.summary_info(df),
-            "income_outlier_rows": outliers.iqr_outlier_rows(df, "annual_income"),
+            "income_outlier_rows": outliers.iqr_outlier_rows(df, "annual_income", fences=fences),
             "with_outlier_columns": with_excess,
             "outlier_summary": outliers.outlier_summary(with_excess),
         },
     )
-    return outliers.outlier_report(df)
+    return outliers.outlier_report(df, fences=fences)
 
 
 def binary_flag(spark: SparkSession, data_dir: str) -> DataFrame:
