@@ -19,7 +19,7 @@ from tabulon.llm.storage import saved
 #: Bytes of text that a task holds as words at a time; a longer text is held alone.
 CHUNK_BYTES = 4 << 20
 
-STORE = "batch long, part int, ids array<long>, sizes array<int>, codes binary, words string, counts array<int>"
+STORE = "batch long, part int, ids array<long>, sizes array<int>, codes binary, words string, counts array<int>, counted binary"
 
 
 def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, ...]]:
@@ -95,7 +95,7 @@ def word_store(docs: DataFrame, split: Callable[[bytes], list[bytes]]) -> DataFr
 
 
 def _store(batches, split, parts):
-    schema = pa.schema([("batch", pa.int64()), ("part", pa.int32()), ("ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())), ("codes", pa.binary()), ("words", pa.string()), ("counts", pa.list_(pa.int32()))])
+    schema = pa.schema([("batch", pa.int64()), ("part", pa.int32()), ("ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())), ("codes", pa.binary()), ("words", pa.string()), ("counts", pa.list_(pa.int32())), ("counted", pa.binary())])
     first = TaskContext.get().partitionId() << 32
     for i, (ids, texts, counted) in enumerate(chunks(batches)):
         words, sizes, codes = coded(texts, split)
@@ -104,9 +104,9 @@ def _store(batches, split, parts):
         order = np.argsort(part, kind="stable")
         place = np.empty(len(words), np.uint32)
         place[order] = np.arange(len(words), dtype=np.uint32)
-        rows = [(first + i, -1, ids, sizes.tolist(), planes(place[codes]), None, None)]
+        rows = [(first + i, -1, ids, sizes.tolist(), planes(place[codes]), None, None, np.array(counted, bool).tobytes())]
         for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if words else []:
-            rows.append((first + i, int(part[own[0]]), None, None, None, b" ".join([words[j] for j in own]).decode(), counts[own].tolist()))
+            rows.append((first + i, int(part[own[0]]), None, None, None, b" ".join([words[j] for j in own]).decode(), counts[own].tolist(), None))
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
 
 
@@ -126,16 +126,17 @@ def vocabulary(store: DataFrame) -> DataFrame:
     return words.select("part", F.inline(F.arrays_zip(F.split("words", " ").alias("word"), F.col("counts").alias("n")))).groupBy("part", "word").agg(F.sum("n").alias("n"))
 
 
-def with_word_facts(store: DataFrame, facts: DataFrame, use: Callable[..., pa.Table], schema: str) -> DataFrame:
+def with_word_facts(store: DataFrame, facts: DataFrame, use: Callable[..., pa.Table], schema: str, numbered: bool = False) -> DataFrame:
     """``use(ids, sizes, codes, lengths, values)`` for every chunk of documents.
 
     ``facts`` (part, word, value binary) covers the vocabulary. lengths has the bytes of each
-    code's value, values all of them joined in the order of the codes.
+    code's value, values all of them joined in the order of the codes. If ``numbered``, ``use`` also gets
+    the chunk's number (``batch``) and whether each document counts (``counted``).
     """
     asked = store.where("part >= 0").select("batch", "part", "words")
     found = asked.groupBy("part").cogroup(facts.select("part", "word", "value").groupBy("part")).applyInArrow(_look_up, "batch long, part int, lengths binary, values binary")
-    bodies = store.where("part = -1").select("batch", "ids", "sizes", "codes")
-    return bodies.groupBy("batch").cogroup(found.groupBy("batch")).applyInArrow(partial(_assemble, use=use), schema)
+    bodies = store.where("part = -1").select("batch", "ids", "sizes", "codes", "counted")
+    return bodies.groupBy("batch").cogroup(found.groupBy("batch")).applyInArrow(partial(_assemble, use=use, numbered=numbered), schema)
 
 
 def _look_up(asked: pa.Table, facts: pa.Table) -> pa.Table:
@@ -148,8 +149,10 @@ def _look_up(asked: pa.Table, facts: pa.Table) -> pa.Table:
     return pa.table({"batch": asked["batch"], "part": asked["part"], "lengths": pa.array(lengths, pa.binary()), "values": pa.array(values, pa.binary())})
 
 
-def _assemble(body: pa.Table, found: pa.Table, use) -> pa.Table:
+def _assemble(body: pa.Table, found: pa.Table, use, numbered) -> pa.Table:
     found = found.sort_by("part")
     lengths = np.frombuffer(b"".join(found["lengths"].to_pylist()), "<u4").astype(np.int64)
     ids, sizes, codes = (body[c][0] for c in ("ids", "sizes", "codes"))
+    if numbered:
+        use = partial(use, batch=body["batch"][0].as_py(), counted=np.frombuffer(body["counted"][0].as_py(), bool))
     return use(ids.values, np.array(sizes.as_py(), np.int64), from_planes(codes.as_py()), lengths, b"".join(found["values"].to_pylist()))

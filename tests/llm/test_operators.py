@@ -211,6 +211,19 @@ def test_base_scores_equal_counts(docs):
     assert log_bilinear.scored(empty(docs), held_out).count() == 0
 
 
+def test_less_frequent_words_are_predicted_from_each_other(spark):
+    # Made up for the test: frequent words fill the list; every less frequent first word has a second one that follows it.
+    random = np.random.default_rng(10)
+    frequent = " ".join(f"often{i}" for i in range(log_bilinear.LISTED))
+    pairs = [f"first{i} second{i}" for i in range(40)]
+    learned = [frequent] * 160 + [" ".join(random.permutation(pairs)) for _ in range(150)]
+    asked = [" ".join(pairs), " ".join(f"first{i} second{(i + 7) % 40}" for i in range(40))]
+    df = spark.createDataFrame(list(enumerate(asked + learned)), "doc_id long, text string").repartition(2)
+    true, false = log_bilinear.scored(df, F.col("doc_id") < 2).where("held_out").orderBy("doc_id").collect()
+    assert true.base_score == pytest.approx(false.base_score)
+    assert true.score > false.score + 5 and true.score > true.base_score
+
+
 def test_fingerprints_and_all_near_pairs(spark, docs):
     prints = simhash.fingerprints(docs, fingerprint="text")
     by_id = {r.doc_id: r.fingerprint for r in prints.collect()}
