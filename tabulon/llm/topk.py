@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tabulon.llm.storage import saved, table
 
-#: Vectors of a block, and queries that are sent to a block together.
+#: Vectors or queries of a block, and queries that share steps.
 BLOCK_ROWS, QUERY_ROWS = 16384, 1024
 BEST = 5
 RESULT = "query_id long, vec_id long, score long"
@@ -40,12 +40,17 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = BEST, block_rows: int =
     Every block of vectors meets every block of queries once; each pair gives k rows per query at most.
     """
     vectors = saved(vectors.withColumn("dims", F.size("v")), "vectors")
-    counts = {r.dims: r["count"] for r in vectors.groupBy("dims").count().collect()}
-    blocks = F.create_map(*[F.lit(x) for d, n in counts.items() for x in (d, -(-n // block_rows))]) if counts else F.lit(None)
-    own = vectors.withColumns({"blocks": blocks[F.col("dims")] if counts else F.lit(1)}).withColumn("block", F.pmod(F.xxhash64("vec_id", "v"), "blocks").cast("int"))
-    asked = own.where(is_query).withColumn("part", F.expr(f"cast(pmod(xxhash64(v, vec_id), 1 + blocks * {block_rows} div {50 * QUERY_ROWS}) as int)"))
-    asked = asked.select("dims", F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1)).alias("block"), "part", "vec_id", "v")
-    found = own.select("dims", "block", "vec_id", "v").groupBy("dims", "block").cogroup(asked.groupBy("dims", "block")).applyInArrow(partial(_block_top, k=k), RESULT)
+    sizes = vectors.groupBy("dims").agg(F.count("*").alias("n"), F.count_if(is_query).alias("asked")).where("asked > 0")
+    sizes = sizes.select("dims", *(F.ceil(F.col(c) / block_rows).cast("int").alias(name) for c, name in (("n", "blocks"), ("asked", "parts"))))
+    own = vectors.join(F.broadcast(sizes), "dims")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    dealt = lambda n: F.pmod(F.xxhash64("vec_id", "v"), n).cast("int")
+    blocks = own.select("dims", dealt("blocks").alias("block"), each("parts").alias("part"), "vec_id", "v")
+    # Named anew, so that Spark can tell the two sides' columns apart.
+    dims, vec_id, v = (F.col(c).alias(c) for c in ("dims", "vec_id", "v"))
+    asked = own.where(is_query).select(dims, each("blocks").alias("block"), dealt("parts").alias("part"), vec_id, v)
+    key = ["dims", "block", "part"]
+    found = blocks.groupBy(*key).cogroup(asked.groupBy(*key)).applyInArrow(partial(_block_top, k=k), RESULT)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -7,6 +7,7 @@ from itertools import combinations
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -92,6 +93,16 @@ def test_top_k_equals_brute_force(spark, k):
     assert topk.top_k(topk.quantised(df.where("false")), F.lit(True)).count() == 0
 
 
+def test_queries_are_dealt_in_blocks(spark, monkeypatch):
+    def sizes(block, asked, k):
+        return pa.table({"query_id": [len(asked)], "vec_id": [len(block)], "score": [0]})
+
+    monkeypatch.setattr(topk, "_block_top", sizes)
+    vectors = spark.range(1000).selectExpr("id as vec_id", "array(double(id), 1D) as v")
+    rows = topk.top_k(vectors, F.lit(True), block_rows=100).collect()
+    assert rows and max(max(r.query_id, r.vec_id) for r in rows) < 200
+
+
 def test_threshold_search_stops_early():
     random = np.random.default_rng(2)
     vectors = random.exponential(1, (5000, 2)).round(2) * 100
