@@ -194,7 +194,8 @@ def _large_groups(sets: DataFrame, limit: int, percent: int) -> DataFrame:
     blocks = named.select("group", "block", "alone").distinct()
     others = blocks.select("group", F.col("block").alias("other"), F.col("alone").alias("other_alone"))
     pairs = blocks.join(others, "group").where("block <= other and not (alone <=> other_alone and alone is not null)")
-    pairs = pairs.withColumn("lot", F.xxhash64("block", "other"))
+    # Blocks have the same numbers in every group.
+    pairs = pairs.withColumn("lot", F.xxhash64("group", "block", "other"))
     pairs = pairs.select("group", "lot", F.explode(F.array_distinct(F.array("block", "other"))).alias("block"))
     rest = _joined_groups(named.join(pairs, ["group", "block"]).withColumn("group", F.col("lot")), percent)
     return clusters(edges.union(saved(rest, "pair-links"))).withColumnRenamed("cluster", "root")

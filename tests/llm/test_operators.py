@@ -69,6 +69,23 @@ def test_linked_documents_equal_all_pairs(docs, group_shingles):
     assert Counter(map(tuple, got)) == want
 
 
+def test_candidate_groups_share_no_lot(spark, monkeypatch):
+    lots, joined = [], near_duplicates._joined_groups
+
+    def noted(sets, percent):
+        lots.append({(r.lot, r.set_key) for r in sets.select("lot", "set_key").collect()})
+        return joined(sets, percent)
+
+    monkeypatch.setattr(near_duplicates, "_joined_groups", noted)
+    # Two candidate groups made up for the test, whose sets are alike but not linked.
+    rows = [(100 * g + i, g, 60, 6, np.array([1000 * g, *range(1000 * g + 10 * i + 1, 1000 * g + 10 * i + 6)], "<i8").tobytes(), np.full(6, 2, "<u4").tobytes()) for g in (1, 2) for i in range(10)]
+    sets = spark.createDataFrame(rows, "set_key long, group long, group_size long, n long, shingles binary, counts binary")
+    sets = sets.withColumns({"n_shared": F.lit(6), "cluster": F.col("set_key")})
+    near_duplicates._large_groups(sets, 20, 80).collect()
+    for lot in {lot for lot, _ in lots[-1]}:
+        assert len({key // 100 for own, key in lots[-1] if own == lot}) == 1
+
+
 def test_one_document_of_each_class_stays(docs):
     kept = near_duplicates.without_near_duplicates(docs)
     assert kept.columns == docs.columns
