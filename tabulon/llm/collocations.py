@@ -23,14 +23,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabulon.llm.filters import filter_of, passes
 from tabulon.llm.storage import saved, table
 from tabulon.llm.words import chunks, coded, mixed
 
 MOST_WORDS = 5
-#: Bits of the filter of frequent fingerprints, 16 MB whatever the input: chance hits only cost time.
-FILTER_BITS = 27
-#: The filter's bits are set in so many parts.
-SLICES = 64
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes that part pieces become full stops, tabs become spaces, A-Z become lower case.
 TO_PIECES = bytes(46 if i in b".,;:!?\n\v\f\r" else 32 if i == 9 else i + 32 if 65 <= i <= 90 else i for i in range(256))
@@ -70,16 +67,11 @@ class Phrases:
         return mixed((self.sums[at + n] - self.sums[at]) * self.back[at] + self.seed[self.lang[at]] + np.uint64(n))
 
 
-def _passes(bits: np.ndarray, prints: np.ndarray) -> np.ndarray:
-    place = prints >> np.uint64(64 - FILTER_BITS)
-    return bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
-
-
-def _frequent_starts(phrases: Phrases, n: int, bits: np.ndarray, width: int) -> np.ndarray:
+def _frequent_starts(phrases: Phrases, n: int, known: Broadcast, width: int) -> np.ndarray:
     """Starts of the phrases of ``n`` words all of whose parts of ``width`` words pass the filter."""
     at = phrases.starts(width)
     able = np.zeros(len(phrases.codes), bool)
-    able[at] = _passes(bits, phrases.fingerprints(at, width))
+    able[at] = passes(known, phrases.fingerprints(at, width))
     at = phrases.starts(n)
     for i in range(n - width + 1):
         at = at[able[at + i]]
@@ -92,40 +84,14 @@ def _texts(batches):
 
 
 def _count(batches, lengths, known):
-    bits = np.frombuffer(known.value, np.uint8) if known else None
     for phrases in _texts(batches):
-        found = [phrases.fingerprints(phrases.starts(n) if bits is None else _frequent_starts(phrases, n, bits, min(lengths) - 1), n) for n in lengths]
+        found = [phrases.fingerprints(phrases.starts(n) if known is None else _frequent_starts(phrases, n, known, min(lengths) - 1), n) for n in lengths]
         prints, counts = np.unique(np.concatenate(found), return_counts=True)
         yield pa.RecordBatch.from_pydict({"print": pa.array(prints.view(np.int64)), "n": pa.array(counts)})
 
 
-def _slices(batches):
-    """The filter's bits of the slices whose fingerprints a task gets."""
-    bits = {}
-    for batch in batches:
-        prints = batch.column(0).to_numpy().view(np.uint64)
-        place = (prints >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-        size = (1 << FILTER_BITS) // SLICES
-        for i in np.unique(place // size).tolist():
-            bits.setdefault(i, np.zeros(size, bool))[place[place // size == i] % size] = True
-    for i, own in bits.items():
-        yield pa.RecordBatch.from_pydict({"slice": pa.array([i]), "bits": pa.array([np.packbits(own, bitorder="little").tobytes()], pa.binary())})
-
-
-def _filter(frequent: DataFrame) -> Broadcast:
-    """A bit for each frequent fingerprint, in 2 ** FILTER_BITS places."""
-    part = F.shiftrightunsigned("print", 64 - SLICES.bit_length() + 1)
-    rows = frequent.select("print").repartition(SLICES, part).mapInArrow(_slices, "slice long, bits binary").collect()
-    size = (1 << FILTER_BITS) // SLICES // 8
-    bits = np.zeros((SLICES, size), np.uint8)
-    for r in rows:
-        bits[r.slice] |= np.frombuffer(r.bits, np.uint8)
-    return frequent.sparkSession.sparkContext.broadcast(bits.tobytes())
-
-
 def _phrases(batches, known):
     """Frequent phrases as texts, with their counts; a null phrase counts all words of a language."""
-    bits = np.frombuffer(known.value, np.uint8)
     for phrases in _texts(batches):
         words = np.array([w.decode() for w in phrases.words], object)
         n_words = np.bincount(phrases.lang[phrases.starts(1)], minlength=len(phrases.langs))
@@ -133,7 +99,7 @@ def _phrases(batches, known):
         for n in range(1, MOST_WORDS + 1):
             at = phrases.starts(n)
             prints = phrases.fingerprints(at, n)
-            able = _passes(bits, prints)
+            able = passes(known, prints)
             at, (_, first, place) = at[able], np.unique(prints[able], return_index=True, return_inverse=True)
             # Every occurrence is compared with the first one of its fingerprint; others stand for themselves.
             same = phrases.lang[at] == phrases.lang[at[first[place]]]
@@ -157,9 +123,9 @@ def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
 
         found = docs.mapInArrow(count, "print long, n long").groupBy("print").agg(F.sum("n").alias("n"))
         found = saved(found.where(F.col("n") >= least).select("print"), "frequent-fingerprints")
-        known = _filter(found)
+        known = filter_of(found)
         frequent = found if frequent is None else frequent.union(found)
-    known = _filter(frequent)
+    known = filter_of(frequent)
 
     def phrases(batches):
         return _phrases(batches, known)

@@ -27,6 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulon.llm.blocks import joined_in_blocks
 from tabulon.llm.components import connected_components
 from tabulon.llm.storage import per_group, saved, table
 from tabulon.llm.words import chunks, shingle_hashes
@@ -69,7 +70,7 @@ def _shared_shingles(docs: DataFrame, percent: int, width: int) -> DataFrame:
     lists = "bucket int, keys binary, sizes binary, lengths binary, shingles binary, counts binary"
     dealt = docs.select("text").mapInArrow(partial(_deal, width=width, buckets=buckets), lists)
     counted = dealt.groupBy("bucket").applyInArrow(per_group(_count, buckets=buckets), lists)
-    shape = "set_key long, n long, n_shared long, shingles binary, counts binary, rarest array<long>"
+    shape = "set_key long, n long, weight long, shingles binary, counts binary, rarest array<long>"
     return saved(counted.groupBy("bucket").applyInArrow(per_group(_gather, percent=percent), shape), "shared-shingles")
 
 
@@ -145,7 +146,7 @@ def _gather(rows: pa.Table, percent: int) -> pa.Table:
     for own in np.split(np.arange(len(owner)), np.flatnonzero(np.diff(owner)) + 1) if len(owner) else []:
         i = owner[own[0]]
         out.append((keys[i], sizes[i], len(own), shingles[own].tobytes(), counts[own].astype("<u4").tobytes(), shingles[own[least[i] - 1 :]]))
-    names = ("set_key", "n", "n_shared", "shingles", "counts", "rarest")
+    names = ("set_key", "n", "weight", "shingles", "counts", "rarest")
     types = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()))
     return pa.table({n: pa.array([r[i] for r in out], t) for i, (n, t) in enumerate(zip(names, types))})
 
@@ -156,16 +157,7 @@ def _links(sets: DataFrame, group_shingles: int, percent: int) -> DataFrame:
     hubs = keys.groupBy("shingle").agg(F.min("set_key").alias("hub"), F.count("*").alias("sets")).where("sets > 1")
     groups = connected_components(keys.join(hubs, "shingle").select(F.col("set_key").alias("a"), F.col("hub").alias("b")).distinct())
     sets = sets.drop("rarest").join(groups.withColumnsRenamed({"node": "set_key", "component": "group"}), "set_key")
-    size = sets.groupBy("group").agg(F.sum("n_shared").alias("group_size"))
-    sets = saved(sets.join(size, "group").withColumn("cluster", F.col("set_key")), "candidate-groups")
-    small = sets.where(F.col("group_size") <= group_shingles)
-    lots = 1 + (small.agg(F.sum("n_shared")).first()[0] or 0) // (group_shingles // 4 + 1)
-    lots = max(lots, int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    found = _joined_groups(small.withColumn("lot", F.pmod(F.xxhash64("group"), F.lit(lots))), percent)
-    large = sets.where(F.col("group_size") > group_shingles)
-    if not large.isEmpty():
-        found = found.union(_large_groups(large, group_shingles, percent))
-    return found
+    return joined_in_blocks(sets, group_shingles, partial(_joined_groups, percent=percent))
 
 
 def _joined_groups(sets: DataFrame, percent: int) -> DataFrame:
@@ -174,33 +166,6 @@ def _joined_groups(sets: DataFrame, percent: int) -> DataFrame:
     return sets.select(*columns).groupBy("lot").applyInArrow(per_group(_join_lot, percent=percent), "set_key long, root long")
 
 
-def _large_groups(sets: DataFrame, limit: int, percent: int) -> DataFrame:
-    clusters = lambda edges: connected_components(edges.select(F.col("set_key").alias("a"), F.col("root").alias("b"))).withColumnsRenamed({"node": "set_key", "component": "cluster"})
-    cut = lambda size: F.pmod(F.xxhash64("set_key"), F.expr(f"1 + {size} div {limit}"))
-    blocks = sets.withColumn("group", F.xxhash64("group", cut("group_size")))
-    edges = saved(_joined_groups(blocks.withColumn("lot", F.col("group")), percent), "block-links")
-    # A cluster is named by one of its sets, which stands for it against the other blocks' clusters.
-    named = saved(sets.drop("cluster").join(clusters(edges), "set_key"), "clusters")
-    leaders = named.where("cluster = set_key")
-    size = leaders.groupBy("group").agg(F.sum("n_shared").alias("leaders_size"))
-    leaders = leaders.join(size, "group").withColumn("group", F.xxhash64("group", cut("leaders_size")))
-    edges = edges.union(saved(_joined_groups(leaders.withColumn("lot", F.col("group")), percent), "leader-links"))
-    named = saved(sets.drop("cluster").join(clusters(edges), "set_key"), "clusters")
-    # Blocks anew: large clusters have their own, which need no look at each other.
-    size = named.groupBy("cluster").agg(F.sum("n_shared").alias("cluster_size"))
-    alone = F.when(F.col("cluster_size") > limit, F.col("cluster"))
-    named = named.join(size, "cluster").withColumns({"alone": alone, "block": F.xxhash64(F.coalesce(alone, F.lit(0)), F.when(alone.isNull(), cut("group_size")).otherwise(cut("cluster_size")))})
-    named = saved(named, "clusters")
-    blocks = named.select("group", "block", "alone").distinct()
-    others = blocks.select("group", F.col("block").alias("other"), F.col("alone").alias("other_alone"))
-    pairs = blocks.join(others, "group").where("block <= other and not (alone <=> other_alone and alone is not null)")
-    # Blocks have the same numbers in every group.
-    pairs = pairs.withColumn("lot", F.xxhash64("group", "block", "other"))
-    pairs = pairs.select("group", "lot", F.explode(F.array_distinct(F.array("block", "other"))).alias("block"))
-    rest = _joined_groups(named.join(pairs, ["group", "block"]).withColumn("group", F.col("lot")), percent)
-    return clusters(edges.union(saved(rest, "pair-links"))).withColumnRenamed("cluster", "root")
-
-
 def _join_lot(lot: pa.Table, percent: int) -> pa.Table:
     keys, roots = [], []
     lot = lot.sort_by([("group", "ascending"), ("n", "ascending"), ("set_key", "ascending")])

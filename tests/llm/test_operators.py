@@ -13,7 +13,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tabulon.llm import chat, log_bilinear, mixing, near_duplicates, pieces, quality, sharding, simhash, token_files, topk
+from tabulon.llm import blocks, chat, log_bilinear, minhash, mixing, near_duplicates, pieces, quality, sharding, simhash, token_files, topk
 from tabulon.session import fresh_shared_path, ship_package
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa la mu nu xi omicron pi rho sigma tau".split()
@@ -46,14 +46,14 @@ def empty(docs):
     return docs.where("false")
 
 
-def shingles(text):
+def shingles(text, width):
     words = (text or "").encode().lower().split()
-    return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+    return {tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
 
 
-@pytest.mark.parametrize("group_shingles", [4_000_000, 150])
-def test_linked_documents_equal_all_pairs(docs, group_shingles):
-    rows = [(r.doc_id, shingles(r.text)) for r in docs.collect()]
+def all_pairs_classes(docs, width):
+    """How many rows have each (doc_id, set size, class), by comparing all pairs."""
+    rows = [(r.doc_id, shingles(r.text, width)) for r in docs.collect()]
     top = list(range(len(rows)))
     find = lambda i: i if top[i] == i else find(top[i])
     for i, j in combinations(range(len(rows)), 2):
@@ -64,24 +64,35 @@ def test_linked_documents_equal_all_pairs(docs, group_shingles):
     for i, (doc_id, _) in enumerate(rows):
         classes.setdefault(find(i), []).append(doc_id)
     least = {k: min((x for x in v if x is not None), default=None) for k, v in classes.items()}
-    want = Counter((doc_id, len(s), least[find(i)]) for i, (doc_id, s) in enumerate(rows))
+    return Counter((doc_id, len(s), least[find(i)]) for i, (doc_id, s) in enumerate(rows))
+
+
+@pytest.mark.parametrize("group_shingles", [4_000_000, 150])
+def test_prefix_trees_find_all_pairs(docs, group_shingles):
     got = near_duplicates.linked_documents(docs, group_shingles=group_shingles).collect()
-    assert Counter(map(tuple, got)) == want
+    assert Counter(map(tuple, got)) == all_pairs_classes(docs, 5)
+
+
+@pytest.mark.parametrize("bucket_sets, group_shingles", [(10_000, 2_000_000), (1, 150)])
+def test_signatures_find_all_pairs(docs, bucket_sets, group_shingles):
+    got = minhash.linked_documents(docs, bucket_sets=bucket_sets, group_shingles=group_shingles).collect()
+    assert Counter(tuple(r)[:3] for r in got) == all_pairs_classes(docs, 4)
+    assert all(r.kept == (r.doc_id == r.component_id) for r in got)
+    assert minhash.linked_documents(empty(docs)).count() == 0
 
 
-def test_candidate_groups_share_no_lot(spark, monkeypatch):
-    lots, joined = [], near_duplicates._joined_groups
+def test_candidate_groups_share_no_lot(spark):
+    lots = []
 
-    def noted(sets, percent):
+    def noted(sets):
         lots.append({(r.lot, r.set_key) for r in sets.select("lot", "set_key").collect()})
-        return joined(sets, percent)
+        return near_duplicates._joined_groups(sets, 80)
 
-    monkeypatch.setattr(near_duplicates, "_joined_groups", noted)
     # Two candidate groups made up for the test, whose sets are alike but not linked.
     rows = [(100 * g + i, g, 60, 6, np.array([1000 * g, *range(1000 * g + 10 * i + 1, 1000 * g + 10 * i + 6)], "<i8").tobytes(), np.full(6, 2, "<u4").tobytes()) for g in (1, 2) for i in range(10)]
     sets = spark.createDataFrame(rows, "set_key long, group long, group_size long, n long, shingles binary, counts binary")
-    sets = sets.withColumns({"n_shared": F.lit(6), "cluster": F.col("set_key")})
-    near_duplicates._large_groups(sets, 20, 80).collect()
+    sets = sets.withColumns({"weight": F.lit(6), "cluster": F.col("set_key")})
+    blocks.large_groups(sets, 20, noted).collect()
     for lot in {lot for lot, _ in lots[-1]}:
         assert len({key // 100 for own, key in lots[-1] if own == lot}) == 1
 
