@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabulon.plans import flowers, housing, shoppers, transactions
+from tabulon.plans import flowers, homes, housing, shoppers, transactions
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -21,6 +21,7 @@ _MODULES = {
         "county_pearson", "zip_logerror_ttest", "county_logerror_anova", "logerror_age_partial_correlation", "data_prep",
         "extract_exclusions", "zip_logerror_boxplot", "binned_value_counts", "housing_cluster_logerror",
     ],
+    homes: ["housing_exploration_data", "housing_modeling_data", "logerror_regression", "housing_exploration_report"],
     transactions: [
         "filter_required_cutoff", "group_max", "dedup_by_key", "global_mean", "approx_quantiles",
         "log_histogram", "kde_curve",
@@ -30,12 +31,12 @@ _MODULES = {
         "summary_info", "iqr_outlier_rows", "upper_outlier_excess", "add_outlier_columns", "outlier_summary",
         "shopper_outlier_report", "binary_flag", "split_train_validate_test", "minmax_scale_splits",
         "minmax_scale", "standard_scale", "exploration_data", "modeling_data", "faceted_histogram",
-        "cluster_scaling_comparison", "shopper_kmeans_report", "impute_missing",
+        "cluster_scaling_comparison", "shopper_kmeans_report", "impute_missing", "shopper_segmentation",
     ],
     flowers: [
         "rename_columns", "kmeans_fit", "kmeans_assign", "kmeans_centroids", "cluster_profile",
         "kmeans_elbow", "kmeans_multi_k_labels", "cluster_category_crosstab", "kmeans_lloyd_from_centres",
-        "flower_kmeans_report", "flower_facet_density",
+        "flower_kmeans_report", "flower_facet_density", "kmeans_silhouette",
     ],
 }
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.functions.missing import clean
-from tabulon.operators import distributions, features, impute, kmeans, outliers, profile, relational, scaling, split
+from tabulon.operators import distributions, features, impute, kmeans, outliers, profile, relational, scaling, segments, split
 from tabulon.operators.order_stats import column_quantiles
 from tabulon.plans.housing import save_reports
 from tabulon.session import fresh_shared_path, shared_path
@@ -145,6 +145,20 @@ def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     return impute.fill_missing(labelled, values)
 
 
+def shopper_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three segments learned from the train shoppers; every shopper is labelled by the saved model.
+
+    The model, and its centres in the measures' own units, stay in the shared folder.
+    """
+    labelled = split.split_train_validate_test(shoppers(spark, data_dir), seed=SEED)
+    model = segments.fit_segments(split.take_split(labelled, "train"), CLUSTER_FEATURES, 3, seed=KMEANS_SEED)
+    folder = fresh_shared_path(spark, "shopper-segments")
+    model.save(spark, f"{folder}/model")
+    save_reports(folder, {"centres": model.centres_in_units(spark)})
+    encoded = features.binary_flag(labelled, "gender", "Female", "is_female")
+    return segments.SegmentModel.load(spark, f"{folder}/model").label(encoded).select("customer_id", "is_female", *SCALED, "split", "cluster")
+
+
 def faceted_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.faceted_histogram(shoppers(spark, data_dir), MEASURES)
 
