@@ -28,6 +28,8 @@ from tabulon.llm.storage import saved, table
 from tabulon.llm.words import chunks, coded, mixed
 
 MOST_WORDS = 5
+#: Parts of a language's phrases that are ranked on their own.
+RANKED_PARTS = 64
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes that part pieces become full stops, tabs become spaces, A-Z become lower case.
 TO_PIECES = bytes(46 if i in b".,;:!?\n\v\f\r" else 32 if i == 9 else i + 32 if 65 <= i <= 90 else i for i in range(256))
@@ -157,8 +159,11 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFram
     exact = "cast(1000 * cast(a as decimal(16, 0)) * cast(n as decimal(16, 0)) as decimal(38, 0)) div (cast(l as decimal(16, 0)) * cast(r as decimal(16, 0)))"
     cuts = cuts.join(total, "lang").withColumn("score", F.expr(exact).cast("long"))
     weakest = cuts.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    found = weakest.select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    found = weakest.select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    # Parts of a language are ranked first, so that the task that ranks all of it gets the best of each part alone.
+    for groups in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS))], ["lang"]):
+        order = Window.partitionBy(*groups).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        found = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     return found.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
