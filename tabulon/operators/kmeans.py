@@ -47,7 +47,7 @@ from tabulon.session import ship_package
 # Passes of Lloyd's iterations from given centres; fits have no limit and end at a fixed point.
 MAX_ITER = 300
 N_INIT = 5
-# Passes without a lower inertia after which only rounding moves points between equally near centres.
+# Passes without a lower inertia after which, in fits without a limit, only rounding moves points between equally near centres.
 STALLED = 5
 
 
@@ -443,7 +443,7 @@ def _iterate(points: DataFrame, d: int, runs: list[_Run], max_iter: int | None)
             run.counts = counts
             run.stalled = 0 if run.inertia < run.lowest else run.stalled + 1
             run.lowest = min(run.lowest, run.inertia)
-            if run.iterations > 1 and (changed == 0 or run.stalled >= STALLED):
+            if run.iterations > 1 and (changed == 0 or (max_iter is None and run.stalled >= STALLED)):
                 run.centres = new
                 run.converged = True
                 continue
