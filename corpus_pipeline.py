@@ -19,7 +19,10 @@ from tabulon.llm.storage import saved, table
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops the documents that the quality classifier rejects."""
     model = quality.fitted(docs, table(spark, data_dir, "labels"))
-    return quality.scored(docs, model).where(F.col("_quality") >= quality.KEEP_FROM).select(docs.columns)
+    # Columns that are named like the scores wait under other names.
+    own = {c: f"{c} of the input" for c in docs.columns if c in quality.SCORES}
+    kept = quality.scored(docs.withColumnsRenamed(own), model).where(F.col("_quality") >= quality.KEEP_FROM)
+    return kept.select(*[F.col(own.get(c, c)).alias(c) for c in docs.columns])
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

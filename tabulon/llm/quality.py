@@ -31,6 +31,8 @@ ROUNDS = 3
 #: A view is confident from this probability on, for either class.
 CONFIDENT = 0.98
 #: Documents with a lower combined probability of good quality are rejected.
+#: Columns that scoring adds.
+SCORES = ("_text_score", "_page_score", "_quality")
 KEEP_FROM = 0.5
 TRIGRAMS, FACTS = 1024, 64
 STEPS, RATE, SHRINK = 300, 0.05, 1e-4
@@ -143,13 +145,13 @@ def _score(batches, model):
             text, page = (view @ model[k] for view, k in zip(_views(columns), ("text", "page")))
             (a, b), (c, d), both = model["text_odds"], model["page_odds"], model["both"]
             scores = [chance(text * a + b), chance(page * c + d), chance(np.column_stack([text, page]) @ both[:2] + both[2])]
-        yield pa.RecordBatch.from_arrays([*part.columns, *map(pa.array, (s.astype(np.float64) for s in scores))], names=[*part.schema.names, "_text_score", "_page_score", "_quality"])
+        yield pa.RecordBatch.from_arrays([*part.columns, *map(pa.array, (s.astype(np.float64) for s in scores))], names=[*part.schema.names, *SCORES])
 
 
 def scored(docs: DataFrame, model: dict[str, np.ndarray] | None) -> DataFrame:
     """``docs`` with _text_score, _page_score and their combination _quality, the probabilities
     of good quality. Columns of these names are replaced."""
-    added = ("_text_score", "_page_score", "_quality")
+    added = SCORES
     docs = docs.drop(*added)
     shape = StructType([*docs.schema, *(StructField(c, DoubleType()) for c in added)])
     return docs.mapInArrow(partial(_score, model=model), shape)
