@@ -21,7 +21,7 @@ _MODULES = {
         "county_pearson", "zip_logerror_ttest", "county_logerror_anova", "logerror_age_partial_correlation", "data_prep",
         "extract_exclusions", "zip_logerror_boxplot", "binned_value_counts", "housing_cluster_logerror",
     ],
-    homes: ["housing_exploration_data", "housing_modeling_data", "logerror_regression", "housing_exploration_report"],
+    homes: ["housing_exploration_data", "housing_modeling_data", "logerror_regression", "housing_exploration_report", "neighbour_logerror"],
     transactions: [
         "filter_required_cutoff", "group_max", "dedup_by_key", "global_mean", "approx_quantiles",
         "log_histogram", "kde_curve",

@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.operators import aggregates, distributions, regression, relational, scaling, split, stats
-from tabulon.plans.housing import data_prep, save_reports
+from tabulon.functions.missing import clean
+from tabulon.operators import aggregates, distributions, neighbours, regression, relational, scaling, split, stats
+from tabulon.plans.housing import data_prep, save_reports, single_unit_filter
 from tabulon.session import fresh_shared_path
 from tabulon.sources.extract import materialised
 
@@ -86,3 +87,17 @@ def housing_exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for more in answers[1:]:
         out = out.unionByName(more)
     return out
+
+
+def neighbour_logerror(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each single-unit home's logerror beside the mean of its five nearest homes that have one.
+
+    Whether errors cluster in space is tested by the correlation of the two, which is saved as a report table.
+    """
+    homes = single_unit_filter(spark, data_dir)
+    # A degree of longitude is 0.83 as long as one of latitude here; whole factors keep distances exact.
+    places = homes.select(F.col("parcelid").alias("key"), (F.col("longitude") * 83).alias("x"), (F.col("latitude") * 100).alias("y"), clean(homes, "logerror").alias("value"))
+    means = neighbours.nearest_means(places).select(F.col("key").alias("parcelid"), F.col("mean").alias("neighbour_logerror"))
+    out = materialised(homes.select("parcelid", "logerror").join(means, "parcelid"), "neighbour-logerror")
+    save_reports(fresh_shared_path(spark, "neighbour-correlation"), {"correlation": stats.pearson_test(out, "logerror", "neighbour_logerror")})
+    return out

@@ -71,6 +71,42 @@ def merge_into_current(
     return True
 
 
+def rebuild_from_current(
+    spark: SparkSession,
+    table_dir: str,
+    sources: dict[str, tuple[str, T.StructType]],
+    build: Callable[[dict[str, DataFrame]], DataFrame],
+    key: str,
+) -> int:
+    """Bring a table that is built from current tables up to date; returns the number of buckets rebuilt.
+
+    ``sources`` gives each current table's folder and schema; all have the same key and number of buckets. ``build`` makes the rows from
+    the sources' rows in the buckets that have changed. Each version notes the folders it was built from, which tells what is behind.
+    """
+    version, state = _newest_version(spark, table_dir)
+    states = {name: _newest_version(spark, folder)[1] for name, (folder, _) in sources.items()}
+    counts = {s["buckets"] for s in states.values() if s["buckets"]}
+    if len(counts) > 1:
+        raise ValueError(f"the sources of {table_dir} differ in their number of buckets: {sorted(counts)}")
+    built_from = {b: [s["folders"].get(b) for s in states.values()] for s in states.values() for b in s["folders"]}
+    behind = sorted(b for b, folders in built_from.items() if state.get("built_from", {}).get(b) != folders)
+    if not behind:
+        return 0
+    changed = {}
+    for name, (_, schema) in sources.items():
+        folders = [states[name]["folders"][b] for b in behind if b in states[name]["folders"]]
+        changed[name] = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+    rows = build(changed).withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(counts.pop())).cast("int"))
+    folder = f"{table_dir}/data/{uuid.uuid4().hex}"
+    rows.repartition(len(behind), BUCKET).write.partitionBy(BUCKET).parquet(folder)
+    for b in behind:
+        state["folders"].pop(b, None)
+        if path_exists(spark, f"{folder}/{BUCKET}={b}"):
+            state["folders"][b] = f"{folder}/{BUCKET}={b}"
+    _publish(spark, table_dir, version + 1, state | {"built_from": built_from})
+    return len(behind)
+
+
 def _newest_version(spark: SparkSession, table_dir: str) -> tuple[int, dict]:
     versions = f"{table_dir}/versions"
     if not path_exists(spark, versions):
@@ -97,5 +133,7 @@ def _publish(spark: SparkSession, table_dir: str, version: int, state: dict) ->
 def read_current(spark: SparkSession, table_dir: str, schema: T.StructType | None = None) -> DataFrame:
     """The current table (columns in ``schema`` order when given)."""
     _, state = _newest_version(spark, table_dir)
+    if schema is not None and not state["folders"]:
+        return spark.createDataFrame([], schema)
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(*state["folders"].values())
