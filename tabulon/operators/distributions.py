@@ -11,6 +11,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -149,8 +151,8 @@ def kde_curve(df: DataFrame, column: str, points: int = 200, log10: bool = True)
     """Gaussian kernel density (Scott's bandwidth) on an evenly spaced grid from min to max.
 
     Values are first collapsed to (value, multiplicity), so the kernel sum costs
-    distinct values x grid points rather than rows x grid points; each task
-    pre-sums its share per grid point before the small shuffle.
+    distinct values x grid points rather than rows x grid points. Each task
+    adds up its values in one vector and gives one row per grid point.
     """
     x = clean(df, column).cast("double")
     base = df.select(x.alias("x")).where(F.col("x").isNotNull())
@@ -170,16 +172,20 @@ def kde_curve(df: DataFrame, column: str, points: int = 200, log10: bool = True)
         return df.sparkSession.createDataFrame([], schema)
     h = s * n ** (-0.2)
     weighted = base.groupBy("x").agg(F.count(F.lit(1)).alias("w"))
-    grid = F.lit(lo) + F.col("point") * F.lit(hi - lo) / F.lit(points - 1)
-    z = (grid - F.col("x")) / F.lit(h)
-    sums = (
-        weighted.select("x", "w", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-        .groupBy("point")
-        .agg(F.sum(F.col("w") * F.exp(-0.5 * z * z)).alias("k"))
-    )
+    grid = lo + np.arange(points) * (hi - lo) / (points - 1)
+
+    def kernel_sums(batches):
+        sums = np.zeros(points)
+        for batch in batches:
+            x, w = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            for i in range(0, len(x), 4096):
+                sums += np.exp(-0.5 * ((grid[:, None] - x[i : i + 4096]) / h) ** 2) @ w[i : i + 4096]
+        yield pa.RecordBatch.from_pydict({"point": pa.array(range(points), pa.int32()), "k": pa.array(sums)})
+
+    sums = weighted.mapInArrow(kernel_sums, "point int, k double").groupBy("point").agg(F.sum("k").alias("k"))
     g = F.lit(lo) + F.col("point") * F.lit(hi - lo) / F.lit(points - 1)
     return sums.select(
-        F.col("point").cast("int"),
+        "point",
         g.alias(schema.fieldNames()[1]),
         (F.pow(F.lit(10.0), g) if log10 else g).alias("x"),
         (F.col("k") / F.lit(n * h * math.sqrt(2 * math.pi))).alias("density"),
