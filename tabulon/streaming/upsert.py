@@ -64,7 +64,7 @@ def merge_into_current(
         merged = keyed.unionByName(current.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(state["buckets"])).cast("int")))
     folder = f"{table_dir}/data/{uuid.uuid4().hex}"
     rows = (keep or newest_row(key, order_col))(merged)
-    rows.repartition(max(1, len(touched)), BUCKET).write.partitionBy(BUCKET).parquet(folder)
+    _write_buckets(rows, folder)
     state["folders"] |= {str(b): f"{folder}/{BUCKET}={b}" for b in touched}
     state["batches"] += [batch_id] if batch_id else []
     _publish(spark, table_dir, version + 1, state)
@@ -107,6 +107,11 @@ def rebuild_from_current(
     return len(behind)
 
 
+def _write_buckets(rows: DataFrame, folder: str) -> None:
+    """Writes each bucket to a folder of its own; a large bucket is shared out among several tasks, which write a file each."""
+    rows.hint("rebalance", F.col(BUCKET)).write.partitionBy(BUCKET).parquet(folder)
+
+
 def _newest_version(spark: SparkSession, table_dir: str) -> tuple[int, dict]:
     versions = f"{table_dir}/versions"
     if not path_exists(spark, versions):

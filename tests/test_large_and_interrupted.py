@@ -46,6 +46,24 @@ def test_a_stopped_merge_changes_nothing_and_can_be_retried(spark, monkeypatch):
     assert got == want == [(1, 5, "b"), (2, 7, "c"), (3, 6, "b")]
 
 
+def test_a_large_bucket_is_written_by_several_tasks(spark):
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k"}
+    before = {name: spark.conf.get(name) for name in settings}
+    table = fresh_shared_path(spark, "large-bucket")
+    rows = spark.range(50_000).select(F.col("id").alias("parcelid"), "id", F.sha2(F.col("id").cast("string"), 256).alias("v"))
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        upsert.merge_into_current(spark, table, rows, "first", buckets=1)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    for written in (table,):
+        current = upsert.read_current(spark, written)
+        assert len(current.inputFiles()) > 1
+        assert current.count() == current.select("parcelid").distinct().count() == 50_000
+
+
 def test_iterations_go_on_to_the_fixed_point(spark):
     # The second centre starts far off and moves over by a few points in each pass.
     df = spark.range(4000).select(F.pow(F.col("id") / 4000, 3).alias("x"))
