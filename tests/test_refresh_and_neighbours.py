@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tabulon.operators import neighbours
 from tabulon.plans import homes, housing
 from tabulon.session import fresh_shared_path
+from tabulon.sources.extract import materialised
 from tabulon.sources.schemas import LOOKUPS
 from tabulon.sources.tables import read_table, read_tables
 from tabulon.streaming import extract_refresh, monthly
@@ -43,6 +44,20 @@ def test_nearest_means(spark, monkeypatch):
         same_means(spark.createDataFrame(few, schema), few, 5)
 
 
+def test_pairs_of_points_are_not_joined_or_sorted(spark, monkeypatch):
+    plans = []
+
+    def noted(df, name):
+        plans.append((name, df._jdf.queryExecution().optimizedPlan().toString()))
+        return materialised(df, name)
+
+    monkeypatch.setattr(neighbours, "materialised", noted)
+    rows = [(i, float(i % 20), float(i // 20), float(i)) for i in range(400)]
+    same_means(spark.createDataFrame(rows, "key long, x double, y double, value double"), rows, 5)
+    first = next(plan for name, plan in plans if name == "neighbours")
+    assert "Join" not in first and "Window" not in first
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_neighbour_logerror(spark, data_root, scale):
     got = {r.parcelid: r for r in homes.neighbour_logerror(spark, f"{data_root}/{scale}").collect()}
