@@ -55,10 +55,11 @@ def test_a_large_bucket_is_written_by_several_tasks(spark):
         for name, value in settings.items():
             spark.conf.set(name, value)
         upsert.merge_into_current(spark, table, rows, "first", buckets=1)
+        upsert.rebuild_from_current(spark, f"{table}/built", {"rows": (table, rows.schema)}, lambda changed: changed["rows"].repartition(8), "parcelid")
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
-    for written in (table,):
+    for written in (table, f"{table}/built"):
         current = upsert.read_current(spark, written)
         assert len(current.inputFiles()) > 1
         assert current.count() == current.select("parcelid").distinct().count() == 50_000
