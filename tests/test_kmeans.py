@@ -87,3 +87,9 @@ def test_scaled_space_fit(spark):
     spec = kmeans.FitSpec("s", 3, ["a", "b"], offset=list(map(float, lo)), scale=list(map(float, hi - lo)))
     m = kmeans.fit_kmeans_specs(df, [spec], seed=4)["s"]
     assert _fixed_point((x - lo) / (hi - lo), np.array(m.centres))
+
+
+def test_rows_go_to_the_nearest_centre_and_ties_to_the_lower_number():
+    x = np.asfortranarray([[0.0, 0.0], [1.0, 0.0], [2.0, 0.0], [5.0, 1.0]])
+    number, distance = kmeans._assign(x, np.array([[0.0, 0.0], [2.0, 0.0], [2.0, 0.0]]))
+    assert number.tolist() == [0, 0, 1, 1] and distance.tolist() == [0.0, 1.0, 0.0, 10.0]
