@@ -18,9 +18,9 @@ attempts that Spark commits are listed in the manifest, so a lost executor leave
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import partial
+from struct import pack
 from uuid import uuid4
 from zlib import crc32
 
@@ -30,6 +30,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tabulon.llm.storage import saved, table
 from tabulon.llm.words import chunks
@@ -39,14 +40,16 @@ TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 #: Stems whose ids a Python worker remembers at a time.
 REMEMBERED_STEMS = 1_500_000
-MARK = re.compile(rb"(?<=[a-z])[.,;:!?](?!\S)")
+MARKS = b".,;:!?"
+#: The small letters up to U+00FF beyond ASCII, in the form in which the tokenizer's merges know their bytes.
+LETTERS = {ord(c): ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(c)[0][0] for c in "ªµºßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"}
 #: Documents of a block at most, and ids after which a block ends.
 BLOCK_DOCS, BLOCK_IDS = 4096, 1 << 22
 #: Stands for a missing document id in the files.
 NO_ID = -(1 << 63)
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
-_known: dict[str, tuple[Tokenizer, dict[bytes, bytes]]] = {}
+_known: dict[str, StemIds] = {}
 
 
 def encode(ranks: np.ndarray) -> tuple[bytes, bytes]:
@@ -67,6 +70,31 @@ def decode(control: bytes, data: bytes, n: int) -> np.ndarray:
     return out.view("<u4").ravel()
 
 
+class StemIds(dict):
+    """The tokenizer's ids of stems (words in lower case) as bytes; a stem is encoded when it is first asked for."""
+
+    def __init__(self, tokenizer_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
+
+    def __missing__(self, stem: bytes) -> bytes:
+        # The tokenizer never joins a letter with a mark after it, so there is no need to remember both as one.
+        if len(stem) > 1 and stem[-1] in MARKS and 97 <= stem[-2] <= 122:
+            return self[stem[:-1]] + self[stem[-1:]]
+        if stem.isalpha() and stem.islower():
+            # Nothing to normalise or to split: the merges alone make the ids of a-z.
+            ids = [t.id for t in self.model.tokenize(stem.decode())]
+        else:
+            word = stem.decode()
+            if word.isalpha() and word.islower() and max(word) <= "ÿ":
+                ids = [t.id for t in self.model.tokenize(word.translate(LETTERS))]
+            else:
+                ids = self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids
+        found = self[stem] = pack(f"<{len(ids)}I", *ids)
+        return found
+
+
 def word_ids(texts: list[bytes], tokenizer_json: str) -> Iterator[np.ndarray]:
     """The tokenizer's ids of each text.
 
@@ -74,30 +102,21 @@ def word_ids(texts: list[bytes], tokenizer_json: str) -> Iterator[np.ndarray]:
     and remembered.
     """
     if tokenizer_json not in _known:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        _known[tokenizer_json] = Tokenizer.from_str(tokenizer_json), {}
-    tokenizer, known = _known[tokenizer_json]
-    split = [stems(t) for t in texts]
-    words = set().union(*split)
-    if len(known) + len(words) > REMEMBERED_STEMS:
-        known.clear()
-    new = list(words.difference(known))
-    for start in range(0, len(new), 10_000):
-        some = new[start : start + 10_000]
-        for word, found in zip(some, tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)):
-            known[word] = np.array(found.ids, "<u4").tobytes()
-    for words in split:
-        yield np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4")
+        _known[tokenizer_json] = StemIds(tokenizer_json)
+    known = _known[tokenizer_json]
+    for text in texts:
+        if len(known) > REMEMBERED_STEMS:
+            known.clear()
+        yield np.frombuffer(b"".join(map(known.__getitem__, stems(text))), "<u4")
 
 
 def stems(text: bytes) -> list[bytes]:
-    """The words of a text in lower case, each parted from a single punctuation mark that follows its last letter.
+    """The words of a text in lower case.
 
-    The tokenizer takes A-Z as a-z and never joins a letter with a mark after it, so the ids stay the same, and
-    there are fewer distinct words. Texts that may hold the name of a special token, where case counts, are
-    only split.
+    The tokenizer takes A-Z as a-z, so the ids stay the same, and there are fewer distinct words. Texts that may
+    hold the name of a special token, where case counts, are only split.
     """
-    return (text if b"<|" in text else MARK.sub(rb" \g<0>", text.lower())).split()
+    return (text if b"<|" in text else text.lower()).split()
 
 
 def write_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id: int = END_ID) -> DataFrame:

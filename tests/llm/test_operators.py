@@ -203,6 +203,21 @@ def test_token_files_hold_the_tokenizers_ids(spark, docs):
     assert token_files.read_files(token_files.write_files(empty(docs), folder, text), folder).count() == 0
 
 
+def test_plain_words_are_encoded_by_merges_alone():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER)) as f:
+        text = f.read()
+    tokenizer, known = Tokenizer.from_str(text), token_files.StemIds(text)
+    expected = lambda word: np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+    odd = ["it's.", "a,b", "...", "x.,", "ab1c", "e\u0301t\u00e9", "\u0142\u00f3d\u017a", "<|endoftext|>a.", "Ab;", "7"]
+    assert [known[w.encode()] for w in odd] == [*map(expected, odd)]
+    plain = ["a", "stra\u00dfe", "\u00e0\u00ed\u00ff\u00b5", "unaccountably"]
+    marked = [w + m for w in plain[::3] for m in ".,;:!?"]
+    marks = [known[m.encode()] for m in ".,;:!?"]
+    known.tokenizer = None
+    assert [known[w.encode()] for w in plain + marked] == [*map(expected, plain + marked)]
+    assert all(marks) and not any(w.encode() in known for w in marked)
+
+
 def test_mix_reaches_its_targets(spark, docs):
     assert mixing.target_sizes([10, 100, 100], [5, 2, 1]) == [30.0, 120.0, 60.0]
     path = fresh_shared_path(spark, "mix")
