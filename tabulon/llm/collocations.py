@@ -2,11 +2,11 @@
 
 1. The words of a task's texts become numbers, and prefix sums of a polynomial over them give the Rabin-Karp fingerprint of
    every phrase in a few numpy steps. Spark adds up the counts by fingerprint: first of words, then of pairs of frequent words, then
-   of longer phrases all of whose pairs are frequent.
-2. Fingerprints that are frequent leave a bit in a filter of fixed size. In the last reading a phrase that the filter lets through is
-   looked up at its first occurrence in the task's texts, and all other occurrences are compared with that one.
-3. Only these phrases become text. Their counts are added up by text, so neither equal fingerprints of different
-   phrases nor the filter's chance hits can change a result.
+   of longer phrases all of whose pairs are frequent. A fingerprint has 80 bits, the last 16 from a second polynomial over other hashes
+   of the words, so that different phrases are not taken for one.
+2. With its count each fingerprint keeps one of the shares that texts fall into by their content, in which its phrase occurs.
+3. The last reading turns a frequent phrase into text only where it meets it in that share, not in all texts that have it. Filters of fixed
+   size tell which phrases these are; a join with the frequent fingerprints drops the filters' chance hits.
 4. Each frequent phrase is cut in two wherever it can be, and scored by how much more often it occurs than its parts would
    meet by chance; its weakest cut counts.
 
@@ -30,6 +30,8 @@ from tabulon.llm.words import chunks, coded, mixed
 MOST_WORDS = 5
 #: Parts of a language's phrases that are ranked on their own.
 RANKED_PARTS = 64
+#: Shares of the texts, by their content; a number of 8 bits.
+SHARES = 256
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes that part pieces become full stops, tabs become spaces, A-Z become lower case.
 TO_PIECES = bytes(46 if i in b".,;:!?\n\v\f\r" else 32 if i == 9 else i + 32 if 65 <= i <= 90 else i for i in range(256))
@@ -49,25 +51,37 @@ class Phrases:
         known = {lang: i for i, lang in enumerate(dict.fromkeys(langs))}
         self.langs = list(known)
         self.lang = np.repeat([known[x] for x in langs], sizes)
-        value = np.fromiter(map(xxhash.xxh3_64_intdigest, self.words), np.uint64, len(self.words))[self.codes]
+        self.share = np.repeat(np.array([xxhash.xxh3_64_intdigest(t) % SHARES for t in texts], np.uint8), sizes)
+        values = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, self.words)), ">u8").astype(np.uint64).reshape(-1, 2)
         stop = self.codes == self.words.index(STOP)
         #: Words until the piece ends.
         ends = np.flatnonzero(stop)
         self.left = np.repeat(ends, np.diff(ends, prepend=-1)) - np.arange(len(stop))
-        powers = np.cumprod(np.full(len(value) + 1, BASE))
-        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(value * powers[:-1])])
+        powers = np.cumprod(np.full(len(stop), BASE))
+        self.sums, self.check_sums = (np.concatenate([np.zeros(1, np.uint64), np.cumsum(v[self.codes] * powers)]) for v in values.T)
         # BASE is odd and so has an inverse among the 64-bit numbers.
-        self.back = np.cumprod(np.full(len(value), np.uint64(pow(int(BASE), -1, 1 << 64))))
+        self.back = np.cumprod(np.full(len(stop), np.uint64(pow(int(BASE), -1, 1 << 64))))
         self.seed = np.fromiter((xxhash.xxh3_64_intdigest(x or "") for x in self.langs), np.uint64, len(self.langs))
 
     def starts(self, n: int) -> np.ndarray:
-        """Where phrases of ``n`` words start."""
-        return np.flatnonzero(self.left >= n)
+        """Where phrases of ``n`` words start; one of no words stands before every word."""
+        return np.flatnonzero(self.left >= max(n, 1))
 
     def fingerprints(self, at: np.ndarray, n: int) -> np.ndarray:
         """Fingerprints of the phrases of ``n`` words that start at ``at``; languages and lengths have their own."""
         return mixed((self.sums[at + n] - self.sums[at]) * self.back[at] + self.seed[self.lang[at]] + np.uint64(n))
 
+    def distinct(self, at: np.ndarray, n: int) -> tuple[np.ndarray, ...]:
+        """Of the phrases of ``n`` words that start at ``at``: both parts of each fingerprint, one of its places, and its count."""
+        checks = ((self.check_sums[at + n] - self.check_sums[at]) * self.back[at] >> np.uint64(48)).astype(np.uint16)
+        prints = self.fingerprints(at, n)
+        order = np.argsort(prints)
+        prints, checks = prints[order], checks[order]
+        new = np.ones(len(at), bool)
+        new[1:] = (prints[1:] != prints[:-1]) | (checks[1:] != checks[:-1])
+        first = np.flatnonzero(new)
+        return prints[first].view(np.int64), checks[first].view(np.int16), at[order[first]], np.diff(first, append=len(at))
+
 
 def _frequent_starts(phrases: Phrases, n: int, known: Broadcast, width: int) -> np.ndarray:
     """Starts of the phrases of ``n`` words all of whose parts of ``width`` words pass the filter."""
@@ -87,53 +101,53 @@ def _texts(batches):
 
 def _count(batches, lengths, known):
     for phrases in _texts(batches):
-        found = [phrases.fingerprints(phrases.starts(n) if known is None else _frequent_starts(phrases, n, known, min(lengths) - 1), n) for n in lengths]
-        prints, counts = np.unique(np.concatenate(found), return_counts=True)
-        yield pa.RecordBatch.from_pydict({"print": pa.array(prints.view(np.int64)), "n": pa.array(counts)})
+        for n in lengths:
+            at = phrases.starts(n) if known is None else _frequent_starts(phrases, n, known, min(lengths) - 1)
+            prints, checks, at, counts = phrases.distinct(at, n)
+            yield pa.RecordBatch.from_pydict({"print": prints, "check": checks, "share": phrases.share[at].astype(np.int16), "n": counts})
 
 
-def _phrases(batches, known):
-    """Frequent phrases as texts, with their counts; a null phrase counts all words of a language."""
+def _phrases(batches, known, places):
+    """The phrases that ``known`` lets through, as texts, where ``places`` lets them through with the share of the text."""
     for phrases in _texts(batches):
         words = np.array([w.decode() for w in phrases.words], object)
-        n_words = np.bincount(phrases.lang[phrases.starts(1)], minlength=len(phrases.langs))
-        langs, texts, counts = list(phrases.langs), [None] * len(phrases.langs), n_words.tolist()
-        for n in range(1, MOST_WORDS + 1):
+        for n in range(MOST_WORDS + 1):
             at = phrases.starts(n)
-            prints = phrases.fingerprints(at, n)
-            able = passes(known, prints)
-            at, (_, first, place) = at[able], np.unique(prints[able], return_index=True, return_inverse=True)
-            # Every occurrence is compared with the first one of its fingerprint; others stand for themselves.
-            same = phrases.lang[at] == phrases.lang[at[first[place]]]
-            for i in range(n):
-                same &= phrases.codes[at + i] == phrases.codes[at[first[place]] + i]
-            shown = np.concatenate([at[first], at[~same]])
-            counts += [*np.bincount(place[same], minlength=len(first)).tolist(), *[1] * int((~same).sum())]
-            langs += [phrases.langs[i] for i in phrases.lang[shown].tolist()]
-            texts += map(" ".join, words[phrases.codes[shown[:, None] + np.arange(n)]].tolist())
-        yield pa.RecordBatch.from_pydict({"lang": pa.array(langs, pa.string()), "phrase": pa.array(texts, pa.string()), "f": pa.array(counts, pa.int64())})
+            at = at[passes(known, phrases.fingerprints(at, n))]
+            at = at[passes(places, phrases.fingerprints(at, n) ^ (phrases.share[at].astype(np.uint64) << np.uint64(56)))]
+            prints, checks, at, _ = phrases.distinct(at, n)
+            langs = [phrases.langs[i] for i in phrases.lang[at].tolist()]
+            texts = [" ".join(x) for x in words[phrases.codes[at[:, None] + np.arange(n)]].tolist()]
+            yield pa.RecordBatch.from_pydict({"print": prints, "check": checks, "lang": pa.array(langs, pa.string()), "phrase": pa.array(texts, pa.string())})
+
+
+def phrase_texts(docs: DataFrame, frequent: DataFrame) -> DataFrame:
+    """(print, check, lang, phrase) for all of ``frequent`` (print, check, share), about once each, and a few others."""
+    # The share changes the top bits, by which a filter tells hashes apart.
+    known = filter_of(frequent.select("print"))
+    places = filter_of(frequent.select(F.col("print").bitwiseXOR(F.shiftleft(F.col("share").cast("long"), 56)).alias("place")))
+
+    def phrases(batches):
+        return _phrases(batches, known, places)
+
+    return docs.mapInArrow(phrases, "print long, check short, lang string, phrase string")
 
 
 def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
-    """(lang, phrase, f): phrases of up to MOST_WORDS words that occur ``least`` times or more in a language; null stands for all words."""
+    """(lang, phrase, f): phrases of up to MOST_WORDS words that occur ``least`` times or more in a language; an empty one stands for all words."""
     docs = docs.select(F.lit(0).alias("id"), "text", "lang")
     frequent, known = None, None
-    for lengths in ((1,), (2,), tuple(range(3, MOST_WORDS + 1))):
+    for lengths in ((0, 1), (2,), tuple(range(3, MOST_WORDS + 1))):
 
         def count(batches, lengths=lengths, known=known):
             return _count(batches, lengths, known)
 
-        found = docs.mapInArrow(count, "print long, n long").groupBy("print").agg(F.sum("n").alias("n"))
-        found = saved(found.where(F.col("n") >= least).select("print"), "frequent-fingerprints")
-        known = filter_of(found)
+        found = docs.mapInArrow(count, "print long, check short, share short, n long").groupBy("print", "check").agg(F.min("share").alias("share"), F.sum("n").alias("f"))
+        found = saved(found.where(F.col("f") >= least), "frequent-fingerprints")
+        known = filter_of(found.select("print"))
         frequent = found if frequent is None else frequent.union(found)
-    known = filter_of(frequent)
-
-    def phrases(batches):
-        return _phrases(batches, known)
-
-    found = docs.mapInArrow(phrases, "lang string, phrase string, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
-    return saved(found.where((F.col("f") >= least) | F.col("phrase").isNull()), "frequent-phrases")
+    found = phrase_texts(docs, frequent).join(frequent.drop("share"), ["print", "check"])
+    return saved(found.select("lang", "phrase", "f").distinct(), "frequent-phrases")
 
 
 def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFrame:
@@ -143,8 +157,8 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFram
     down. A phrase that only ever occurs inside a longer one is left out.
     """
     counts = frequent_phrases(docs, least)
-    total = counts.where("phrase is null").select("lang", F.col("f").alias("n"))
-    counts = counts.where("phrase is not null")
+    total = counts.where("phrase = ''").select("lang", F.col("f").alias("n"))
+    counts = counts.where("phrase != ''")
     words = F.split("phrase", " ")
     long = counts.withColumns({"words": words, "size": F.size(words)}).where("size > 1")
     part = lambda start, size: F.array_join(F.slice("words", start, size), " ")

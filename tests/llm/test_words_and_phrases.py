@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tabulon.llm import collocations, spelling
@@ -88,3 +89,29 @@ def test_collocations(spark):
     assert got.columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
     assert sorted(map(tuple, got.collect())) == sorted(phrases(rows, 5, 60))
     assert collocations.collocations(docs.where("false")).count() == 0
+
+
+def test_frequent_phrases_become_text_about_once(spark):
+    # Made up for the test: 40 texts, each read by a task of its own, say the same and a word of their own.
+    same = " ".join(f"word{i}" for i in range(50))
+    docs = spark.createDataFrame([(i, f"{same} own{i}", "en") for i in range(40)], "id long, text string, lang string").repartition(40, "id")
+    made = []
+    found = collocations.phrase_texts
+
+    def noted(docs, frequent):
+        made.append(found(docs, frequent).count())
+        return found(docs, frequent)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(collocations, "phrase_texts", noted)
+        got = collocations.frequent_phrases(docs, 40).collect()
+    # 50 words, then phrases of two to five words, and the number of all words.
+    assert len(got) == 50 + 49 + 48 + 47 + 46 + 1 and {r.f for r in got} == {40, 40 * 51}
+    assert made[0] < 2 * len(got)
+
+
+def test_phrases_with_one_fingerprint_are_told_apart(monkeypatch):
+    monkeypatch.setattr(collocations, "mixed", lambda x: x & np.uint64(0))
+    texts = pa.RecordBatch.from_pydict({"id": [0, 0], "text": ["a b c a", "a c"], "lang": ["en", None]})
+    rows = pa.Table.from_batches(collocations._count([texts], (1,), None)).group_by("check").aggregate([("n", "sum")])
+    assert sorted(rows["n_sum"].to_pylist()) == [1, 2, 3]
