@@ -17,26 +17,37 @@ from __future__ import annotations
 import os
 import re
 from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from zlib import crc32
+from itertools import chain
+from zlib import compress, crc32, decompress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import fs, parquet
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from tabulon.llm.storage import saved, setting, table
-from tabulon.llm.words import vocabulary, with_word_facts, word_store
+from tabulon.llm.storage import per_group, saved, setting, table
+from tabulon.llm.words import chunks, coded, from_planes, planes
+from tabulon.session import fresh_shared_path
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
+MARK = SPACE.encode()
 #: Characters of the longest word whose lattice is worked out in Spark: a path is the set bits of a long.
 #: The model's library encodes longer words, and those with late pieces (runs of spaces, as a rule).
 LONGEST_WORD = 60
 #: What the path loses for a character that no piece has, beyond the lowest score.
 UNKNOWN_PENALTY = 10.0
+#: Bytes of text whose words are looked up together: the more, the fewer words are asked for twice.
+CHUNK_BYTES = 16 << 20
+
+STORE = "batch long, part int, words binary, ids array<long>, sizes array<int>, codes binary"
 
 
 @dataclass
@@ -102,10 +113,17 @@ class PieceModel:
         return late
 
 
-def split_words(text: bytes, pattern: str) -> list[bytes]:
-    """A text's words by ``word_pattern``, with the model's mark for spaces, one of which it puts before the text."""
-    marked = SPACE + text.decode().replace(" ", SPACE)
-    return " ".join(re.findall(pattern, marked)).encode().split(b" ") if text else []
+def stretches(text: bytes) -> list[bytes]:
+    """A text's spaces, by the model's mark, each run with what follows up to the next; one space goes before the text."""
+    if b"  " in text or MARK in text or text[:1] == b" " or text[-1:] == b" ":
+        marked = SPACE + text.decode().replace(" ", SPACE)
+        return " ".join(re.findall(f"{SPACE}+[^{SPACE}]*", marked)).encode().split(b" ")
+    return (MARK + text.replace(b" ", b" " + MARK)).split(b" ") if text else []
+
+
+def split_words(found: Iterable[bytes], pattern: str) -> Iterator[list[str]]:
+    """The words of each stretch by ``word_pattern``."""
+    return map(re.compile(pattern).findall, map(bytes.decode, found))
 
 
 def encoded_words(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -173,36 +191,104 @@ def piece_bytes(model: PieceModel) -> list[bytes]:
     return out
 
 
-def _documents(ids, sizes, codes, lengths, values, pieces):
-    """Joins the ids of each document's words, and checks them by decoding."""
-    lengths, flat = lengths // 4, np.frombuffer(values, ">u4").astype(np.int32)
-    starts = np.cumsum(lengths) - lengths
+def _in_parts(words: Iterable[str], parts: int) -> tuple[list[bytes], np.ndarray]:
+    """Distinct words as bytes, in order of part and bytes; and the part of each."""
+    words = sorted(map(str.encode, words))
+    part = np.fromiter((crc32(w) % parts for w in words), np.int32, len(words))
+    order = np.argsort(part, kind="stable")
+    return [words[i] for i in order.tolist()], part[order]
+
+
+def _store(batches, pattern, parts):
+    """For each chunk its documents as places in its vocabulary; and that vocabulary, part by part."""
+    schema = pa.schema([("batch", pa.int64()), ("part", pa.int32()), ("words", pa.binary()), ("ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())), ("codes", pa.binary())])
+    first = TaskContext.get().partitionId() << 32
+    for batch, (ids, texts) in enumerate(chunks(batches, CHUNK_BYTES), first):
+        found, sizes, codes = coded(texts, stretches)
+        split = list(split_words(found, pattern))
+        words, part = _in_parts(set(chain.from_iterable(split)), parts)
+        place = {w.decode(): i for i, w in enumerate(words)}
+        flat, lengths = np.fromiter(map(place.__getitem__, chain.from_iterable(split)), np.uint32), np.fromiter(map(len, split), np.int64, len(split))
+        sums = np.append(0, np.cumsum(lengths[codes]))
+        sizes = np.diff(sums[np.append(0, np.cumsum(sizes))])
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(words)]
+        # A chunk without words still asks, for none.
+        rows = [(batch, int(part[a]) if words else 0, compress(b" ".join(words[a:b])), None, None, None) for a, b in zip(edges, edges[1:])]
+        rows.append((batch, -1, None, ids, sizes.tolist(), planes(_gathered(flat, (np.cumsum(lengths) - lengths)[codes], lengths[codes]))))
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
+
+
+def _merged(rows: pa.Table) -> pa.Table:
+    """A part's vocabulary in order, as a row without a chunk; and for each chunk the places of its words there, as steps."""
+    lists = [text.split(b" ") if text else [] for text in map(decompress, rows["words"].to_pylist())]
+    words = sorted(set().union(*lists))
+    place = {w: i for i, w in enumerate(words)}
+    steps = [planes(np.diff(np.fromiter(map(place.__getitem__, own), np.int64, len(own)), prepend=0)) for own in lists]
+    batches = [*rows["batch"].to_pylist(), None]
+    return pa.table({"part": pa.array([rows["part"][0].as_py()] * len(batches), pa.int32()), "batch": pa.array(batches, pa.int64()), "steps": pa.array([*steps, None], pa.binary()), "words": pa.array([None] * len(steps) + [b" ".join(words).decode()])})
+
+
+def _gathered(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The runs of ``flat`` with these starts and lengths, one after the other."""
+    return flat[np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(int(lengths.sum()))]
+
+
+def _look_up(asked: pa.Table, facts: pa.Table) -> pa.Table:
+    """The piece ids of each chunk's words of a part."""
+    ids = facts["ids"].combine_chunks().take(pc.sort_indices(facts["word"]))
+    lengths, flat = ids.value_lengths().to_numpy(), ids.flatten().to_numpy()
+    starts, found = np.cumsum(lengths) - lengths, []
+    for steps in asked["steps"].to_pylist():
+        own = np.cumsum(from_planes(steps), dtype=np.int64)
+        found.append((compress(planes(lengths[own])), compress(planes(_gathered(flat, starts[own], lengths[own])))))
+    return pa.table({"batch": asked["batch"], "part": asked["part"], "lengths": pa.array([x[0] for x in found], pa.binary()), "ids": pa.array([x[1] for x in found], pa.binary())})
+
+
+def _documents(rows: pa.Table, folder: str, pieces: list[bytes]) -> pa.Table:
+    """Joins the ids of each document's words, for a chunk that is read from the folder, and checks them by decoding."""
+    rows = rows.sort_by("part")
+    lengths, flat = (np.concatenate([from_planes(decompress(x)) for x in rows[c].to_pylist()]).astype(kind) for c, kind in (("lengths", np.int64), ("ids", np.int32)))
+    system, root = fs.FileSystem.from_uri(folder)
+    chunk = parquet.read_table(f"{root}/batch={rows['batch'][0].as_py()}", filesystem=system, partitioning=None, columns=["ids", "sizes", "codes"], filters=[("part", "=", -1)])
+    starts, codes = np.cumsum(lengths) - lengths, from_planes(chunk["codes"][0].as_py())
     out, sums, end = [], [], 0
-    for size in sizes.tolist():
+    for size in chunk["sizes"][0].as_py():
         own = codes[end : end + size]
-        end, n = end + size, lengths[own]
-        at = np.repeat(starts[own] - (np.cumsum(n) - n), n) + np.arange(int(n.sum()))
-        out.append(flat[at])
+        end += size
+        out.append(_gathered(flat, starts[own], lengths[own]))
         sums.append(crc32(decoded(out[-1], pieces)))
-    return pa.table({"doc_id": ids, "n_pieces": pa.array([len(x) for x in out], pa.int64()), "pieces": pa.array(out, pa.list_(pa.int32())), "decoded_crc32": pa.array(sums, pa.int64())})
+    sizes = np.array([len(x) for x in out], np.int64)
+    lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(np.concatenate(out)))
+    return pa.table({"doc_id": chunk["ids"][0].values, "n_pieces": pa.array(sizes), "pieces": lists, "decoded_crc32": pa.array(sums, pa.int64())})
 
 
 def encoded(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """doc_id, n_pieces, pieces (ids) and the CRC-32 of the decoded text, for every row of ``docs`` (doc_id, text)."""
-    store = word_store(docs.select("doc_id", "text", F.lit(True).alias("counts")), partial(split_words, pattern=model.word_pattern()))
-    words = saved(vocabulary(store).select("part", "word"), "vocabulary")
+    """doc_id, n_pieces, pieces (ids) and the CRC-32 of the decoded text, for every row of ``docs`` (doc_id, text).
+
+    Documents are saved once, as codes in chunks, and never move between tasks: whoever gets the ids of a chunk's
+    words reads the chunk from its file.
+    """
+    spark = docs.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), docs.rdd.getNumPartitions())
+    folder = fresh_shared_path(spark, "words")
+    store = docs.select("doc_id", "text").mapInArrow(partial(_store, pattern=model.word_pattern(), parts=4 * n), STORE)
+    store.write.option("compression", "zstd").partitionBy("batch").parquet(folder)
+    asked = spark.read.schema(STORE).parquet(folder).where("part >= 0").select("part", "batch", "words")
+    merged = saved(asked.groupBy("part").applyInArrow(per_group(_merged), "part int, batch long, steps binary, words string"), "vocabulary")
     # Parts stay together from here on, so that a word's edges are grouped without a shuffle.
-    words = words.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "part")
+    words = merged.where("batch is null and words != ''").select("part", "words").repartition(n, "part").select("part", F.explode(F.split("words", " ")).alias("word"))
     special = F.length("word") > LONGEST_WORD
     if late := model.late_pieces():
         special |= F.col("word").rlike("|".join(map(re.escape, late)))
     rest = words.where(special).mapInPandas(partial(_by_library, proto=model.proto), "part int, word string, ids array<int>")
-    found = encoded_words(words.where(~special), model).union(rest)
-    value = F.unhex(F.array_join(F.transform("ids", lambda i: F.lpad(F.hex(i), 8, "0")), ""))
+    facts = encoded_words(words.where(~special), model).union(rest)
+    places = merged.where("batch is not null").selectExpr("part as part", "batch", "steps")
+    found = places.groupBy("part").cogroup(facts.groupBy("part")).applyInArrow(_look_up, "batch long, part int, lengths binary, ids binary")
     # A part has far more words than a hash aggregate keeps apart before it sorts after all.
-    with setting(docs.sparkSession, "spark.sql.execution.useObjectHashAggregateExec", "false"):
-        facts = saved(found.select("part", "word", value.alias("value")), "word-pieces")
-    return with_word_facts(store, facts, partial(_documents, pieces=piece_bytes(model)), "doc_id long, n_pieces long, pieces array<int>, decoded_crc32 long")
+    with setting(spark, "spark.sql.execution.useObjectHashAggregateExec", "false"):
+        found = saved(found, "word-pieces")
+    folder = folder if ":/" in folder else f"file://{folder}"
+    return found.groupBy("batch").applyInArrow(per_group(_documents, folder=folder, pieces=piece_bytes(model)), "doc_id long, n_pieces long, pieces array<int>, decoded_crc32 long")
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -22,15 +22,15 @@ CHUNK_BYTES = 4 << 20
 STORE = "batch long, part int, ids array<long>, sizes array<int>, codes binary, words string, counts array<int>, counted binary"
 
 
-def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, ...]]:
-    """The rows' columns as lists, the text (second column) as UTF-8 bytes with null as empty, up to CHUNK_BYTES at a time."""
+def chunks(batches: Iterator[pa.RecordBatch], most: int = CHUNK_BYTES) -> Iterator[tuple[list, ...]]:
+    """The rows' columns as lists, the text (second column) as UTF-8 bytes with null as empty, up to ``most`` bytes of text at a time."""
     rows, size = [], 0
     for batch in batches:
         columns = [c.cast(pa.binary()) if i == 1 else c for i, c in enumerate(batch.columns)]
         for start in range(0, batch.num_rows, 256):
             for row in zip(*(c.slice(start, 256).to_pylist() for c in columns)):
                 row = (row[0], row[1] or b"", *row[2:])
-                if rows and size + len(row[1]) > CHUNK_BYTES:
+                if rows and size + len(row[1]) > most:
                     yield tuple(map(list, zip(*rows)))
                     rows, size = [], 0
                 rows.append(row)

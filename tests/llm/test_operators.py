@@ -150,6 +150,19 @@ def test_pieces_equal_the_library(docs):
     assert pieces.encoded(empty(docs), pieces.PieceModel.read(path)).count() == 0
 
 
+def test_documents_stay_in_place_while_their_pieces_are_found(docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL)
+    plan = pieces.encoded(docs, pieces.PieceModel.read(path))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "codes" not in plan
+
+
+def test_documents_without_words_have_no_pieces(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL)
+    rows = spark.createDataFrame([(1, None), (2, ""), (None, "")], "doc_id long, text string")
+    got = pieces.encoded(rows, pieces.PieceModel.read(path)).collect()
+    assert Counter((r.doc_id, r.n_pieces, tuple(r.pieces), r.decoded_crc32) for r in got) == Counter([(1, 0, (), 0), (2, 0, (), 0), (None, 0, (), 0)])
+
+
 def test_unigram_words_take_the_best_path(spark):
     random = np.random.default_rng(4)
     table = {p: float(-random.integers(1, 90) / 8 - 1) for n in (1, 2, 3) for p in map("".join, {tuple(random.choice(list("▁abc"), n)) for _ in range(30)})}
